@@ -208,16 +208,14 @@ def borough_yoy(bor_monthly: DataFrame) -> DataFrame:
 def rebase_index(df: DataFrame, cols: dict[str, str], order: str, digits: int = 2) -> DataFrame:
     """Divide each column by its own first non-null value (in ``order``) times 100.
 
-    The bases are one single-row aggregate (min_by over the non-null rows), joined
-    back as a broadcast: it has exactly one row whatever the input size.
+    Each base is a scalar subquery (a single-row min_by aggregate), which Spark
+    evaluates once and inlines as a value; no join is needed.
     """
-    bases = df.agg(*[
-        F.min_by(F.col(src), F.when(F.col(src).isNotNull(), F.col(order))).alias(f"_base_{src}")
-        for src in cols])
-    out = df.crossJoin(F.broadcast(bases))
+    out = df
     for src, dst in cols.items():
-        out = out.withColumn(dst, half_away_round(safe_ratio(src, f"_base_{src}") * F.lit(100.0), digits))
-    return out.drop(*[f"_base_{src}" for src in cols])
+        base = df.agg(F.min_by(F.col(src), F.when(F.col(src).isNotNull(), F.col(order)))).scalar()
+        out = out.withColumn(dst, half_away_round(safe_ratio(F.col(src), base) * F.lit(100.0), digits))
+    return out
 
 
 def citywide_vs_grid(city: DataFrame, monthly_load: DataFrame) -> DataFrame:
@@ -242,23 +240,22 @@ def citywide_vs_grid(city: DataFrame, monthly_load: DataFrame) -> DataFrame:
 
 def trailing_kpis(city: DataFrame, panel: DataFrame, months: int = 12) -> DataFrame:
     """Headline figures over the trailing and prior twelve months, plus developments ever billed."""
-    latest = city.agg(F.max("revenue_month").alias("latest_month"))
-    with_l = city.crossJoin(F.broadcast(latest))
-    lo1 = F.add_months("latest_month", -months)
-    lo2 = F.add_months("latest_month", -2 * months)
-    in_trailing = (F.col("revenue_month") > lo1) & (F.col("revenue_month") <= F.col("latest_month"))
+    latest = city.agg(F.max("revenue_month")).scalar()
+    lo1 = F.add_months(latest, -months)
+    lo2 = F.add_months(latest, -2 * months)
+    in_trailing = (F.col("revenue_month") > lo1) & (F.col("revenue_month") <= latest)
     in_prior = (F.col("revenue_month") > lo2) & (F.col("revenue_month") <= lo1)
-    sums = with_l.agg(
-        F.max("latest_month").alias("latest_month"),
+    devs = panel.agg(F.count_distinct("development_name")).scalar()
+    sums = city.agg(
+        F.max("revenue_month").alias("latest_month"),
         F.coalesce(F.sum(F.when(in_trailing, F.col("consumption_kwh"))), F.lit(0.0)).alias("trailing_kwh"),
         F.coalesce(F.sum(F.when(in_trailing, F.col("current_charges"))), F.lit(0.0)).alias("trailing_cost"),
         F.coalesce(F.sum(F.when(in_prior, F.col("consumption_kwh"))), F.lit(0.0)).alias("prior_kwh"),
     )
-    devs = panel.agg(F.count_distinct("development_name").alias("development_count"))
-    return sums.crossJoin(devs).select(
+    return sums.select(
         "latest_month", "trailing_kwh", "trailing_cost", "prior_kwh",
         pct_change("trailing_kwh", "prior_kwh", None).alias("yoy_pct"),
-        "development_count")
+        devs.cast("bigint").alias("development_count"))
 
 
 def bill_id_collisions(bills: DataFrame) -> DataFrame:

@@ -94,3 +94,63 @@ def run_checks(tables: dict[str, DataFrame], rules: list[tuple]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Declared checks of the library models: (table, column, check[, parent, field]).
+# Staging tables are named stg_<entity>; joined views and marts by their own names.
+LIBRARY_RULES = [
+    ("stg_playlists", "playlist_id", "unique"),
+    ("stg_playlists", "playlist_id", "not_null"),
+    ("stg_playlists", "playlist_name", "not_null"),
+    ("stg_playlist_tracks", "playlist_track_id", "unique"),
+    ("stg_playlist_tracks", "playlist_track_id", "not_null"),
+    ("stg_playlist_tracks", "playlist_id", "not_null"),
+    ("stg_playlist_tracks", "playlist_id", "relationships", "stg_playlists", "playlist_id"),
+    ("stg_playlist_tracks", "track_id", "not_null"),
+    ("stg_playlist_tracks", "track_id", "relationships", "stg_tracks", "track_id"),
+    ("stg_tracks", "track_id", "unique"),
+    ("stg_tracks", "track_id", "not_null"),
+    ("stg_tracks", "track_name", "not_null"),
+    ("stg_tracks", "album_id", "relationships", "stg_albums", "album_id"),
+    ("stg_artists", "artist_id", "unique"),
+    ("stg_artists", "artist_id", "not_null"),
+    ("stg_artists", "artist_name", "not_null"),
+    ("stg_albums", "album_id", "unique"),
+    ("stg_albums", "album_id", "not_null"),
+    ("stg_albums", "album_name", "not_null"),
+    ("stg_saved_tracks", "saved_track_id", "unique"),
+    ("stg_saved_tracks", "saved_track_id", "not_null"),
+    ("stg_saved_tracks", "track_id", "not_null"),
+    ("stg_saved_tracks", "track_id", "relationships", "stg_tracks", "track_id"),
+    ("stg_recently_played", "recently_played_id", "unique"),
+    ("stg_recently_played", "recently_played_id", "not_null"),
+    ("stg_recently_played", "track_id", "not_null"),
+    ("stg_recently_played", "track_id", "relationships", "stg_tracks", "track_id"),
+    ("track_artist_album", "track_id", "not_null"),
+    ("track_artist_album", "track_id", "relationships", "stg_tracks", "track_id"),
+    ("track_artist_album", "artist_id", "not_null"),
+    ("track_artist_album", "artist_id", "relationships", "stg_artists", "artist_id"),
+    ("playlist_tracks_enriched", "playlist_track_id", "unique"),
+    ("playlist_tracks_enriched", "playlist_track_id", "not_null"),
+    ("playlist_tracks_enriched", "playlist_id", "not_null"),
+    ("playlist_tracks_enriched", "playlist_id", "relationships", "stg_playlists", "playlist_id"),
+    ("library_summary", "playlist_count", "not_null"),
+    ("library_summary", "unique_track_count", "not_null"),
+    ("artist_concentration", "artist_id", "unique"),
+    ("artist_concentration", "artist_id", "not_null"),
+    ("artist_concentration", "artist_id", "relationships", "stg_artists", "artist_id"),
+    ("artist_concentration", "track_count", "not_null"),
+    ("playlist_similarity", "playlist_id_a", "not_null"),
+    ("playlist_similarity", "playlist_id_a", "relationships", "stg_playlists", "playlist_id"),
+    ("playlist_similarity", "playlist_id_b", "not_null"),
+    ("playlist_similarity", "playlist_id_b", "relationships", "stg_playlists", "playlist_id"),
+    ("playlist_similarity", "jaccard_similarity", "not_null"),
+    ("release_year_trends", "release_year", "unique"),
+    ("release_year_trends", "release_year", "not_null"),
+    ("release_year_trends", "track_count", "not_null"),
+    ("playlist_profile", "playlist_id", "unique"),
+    ("playlist_profile", "playlist_id", "not_null"),
+    ("playlist_profile", "playlist_id", "relationships", "stg_playlists", "playlist_id"),
+    ("playlist_profile", "track_count", "not_null"),
+    ("playlist_profile", "artist_diversity_ratio", "not_null"),
+]

@@ -108,12 +108,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, col: str, out: str, digits: int = 4) -> DataFrame:
-    """col / sum(col) over all rows, via a one-row total joined back (no global window)."""
-    total = df.agg(F.sum(col).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(out, half_away_round(F.try_divide(F.col(col).cast("double"),
-                                                          F.col("_total").cast("double")), digits))
-            .drop("_total"))
+    """col / sum(col) over all rows; the total is a scalar subquery (no global window)."""
+    total = df.agg(F.sum(col)).scalar()
+    return df.withColumn(out, half_away_round(
+        F.try_divide(F.col(col).cast("double"), total.cast("double")), digits))
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence, k: int = 1) -> DataFrame:
