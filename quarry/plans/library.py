@@ -205,3 +205,17 @@ def library_marts_build(spark: SparkSession, data_dir: str, out_root: str | None
         for name in MARTS:
             write_full_refresh(views[name], f"{out_root}/marts", name)
     return row_counts({name: views[name] for name in MARTS})
+
+
+def approx_playlist_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Highly overlapping playlist pairs found with MinHash LSH (no quadratic pair blow-up)."""
+    from quarry.operators.sketches import approx_similar_pairs
+    members = ops.memberships(playlist_tracks_enriched(spark, data_dir))
+    return approx_similar_pairs(members, "playlist_id", "track_id", threshold)
+
+
+def approx_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated playlists and tracks per primary artist (HyperLogLog sketches)."""
+    from quarry.operators.sketches import approx_reach
+    t = library_tables(spark, data_dir)
+    return approx_reach(t["track_artist_album"], t["playlist_tracks_enriched"], t["artist_concentration"])

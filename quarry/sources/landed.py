@@ -88,7 +88,18 @@ def landed_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table under ``root`` with its declared schema."""
+def read_landed(spark: SparkSession, root: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one landed table under ``root`` with its declared schema.
+
+    Parquet splits by row group, so a small landed file can arrive as a single
+    split and put all JSON parsing in one task.  When the scan has fewer splits
+    than ``min_partitions`` (default: the cluster's default parallelism) the
+    rows are dealt round-robin to that many partitions first.  Large inputs
+    already have many splits and are read as they are, with no extra shuffle.
+    """
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(landed_path(root, name))
+    df = spark.read.schema(schema).parquet(landed_path(root, name))
+    floor = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < floor:
+        df = df.repartition(floor)
+    return df

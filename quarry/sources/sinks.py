@@ -32,15 +32,28 @@ def _join(*parts: str) -> str:
 
 def write_full_refresh(df: DataFrame, root: str, name: str) -> str:
     """Replace table ``name`` under ``root`` whole; returns the version folder written."""
+    return write_version(df, root, name, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def write_version(df: DataFrame, root: str, name: str, version: str) -> str:
+    """Write ``df`` as version ``version`` of a table and commit it.
+
+    A version folder left by an interrupted earlier attempt (never committed) is
+    overwritten; a committed version is never written twice.
+    """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = _join(root, name, f"v={version}")
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("overwrite").parquet(target)
     fs, marker = _fs_path(spark, _join(root, name, COMMITS, version))
     fs.create(marker, False).close()
     return target
 
 
+def is_committed(spark: SparkSession, root: str, name: str, version: str) -> bool:
+    fs, marker = _fs_path(spark, _join(root, name, COMMITS, version))
+    return bool(fs.exists(marker))
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Newest committed version of a table, or None when it was never written."""
     fs, commits = _fs_path(spark, _join(root, name, COMMITS))
