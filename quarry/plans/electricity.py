@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import electricity as ops
 from quarry.operators import quality
-from quarry.session import work_path
+from quarry.session import cut_lineage, work_path
 from quarry.sources import read_landed, row_counts, write_full_refresh
 
 
@@ -136,7 +136,7 @@ def electricity_marts_build(spark: SparkSession, data_dir: str, out_root: str |
     from quarry.sources import read_table
     raw = read_table(spark, raw_root, "electric_bills")
     load = read_table(spark, raw_root, "monthly_load")
-    bills = ops.stage_bills(raw).checkpoint()
+    bills = cut_lineage(ops.stage_bills(raw))
     dm = ops.development_monthly(bills)
     bm = ops.borough_monthly(dm)
     city = ops.citywide_monthly(bm)

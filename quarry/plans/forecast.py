@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import forecast as ops
 from quarry.plans import electricity
-from quarry.session import checkpoint_dir, work_path
+from quarry.session import cut_lineage, work_path
 from quarry.sources import read_table, write_full_refresh
 from quarry.sources.sinks import current_version
 
@@ -23,9 +23,8 @@ def default_out_root(spark: SparkSession, data_dir: str) -> str:
 
 def split_features(spark: SparkSession, data_dir: str, with_inputs: bool = False) -> DataFrame:
     """Feature rows with their is_test flag, checkpointed: every fit reads them."""
-    checkpoint_dir(spark)
     feats = ops.forecast_features(electricity.development_panel(spark, data_dir), with_inputs)
-    return ops.holdout_split(feats).checkpoint()
+    return cut_lineage(ops.holdout_split(feats))
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +93,7 @@ def electricity_forecast_train(spark: SparkSession, data_dir: str, out_root: str
     for name in ops.REGISTRY:
         model, pred = fit_and_score(rows, name)
         models[name] = model
-        preds.append(pred.select(F.lit(name).alias("model_name"), *PRED_COLUMNS).checkpoint())
+        preds.append(cut_lineage(pred.select(F.lit(name).alias("model_name"), *PRED_COLUMNS)))
     all_preds = preds[0]
     for p in preds[1:]:
         all_preds = all_preds.unionByName(p)

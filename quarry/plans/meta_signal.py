@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import market as market_ops
 from quarry.operators import meta as ops
 from quarry.plans import market
-from quarry.session import checkpoint_dir, work_path
+from quarry.session import cut_lineage, work_path
 from quarry.sources import write_full_refresh
 
 
@@ -21,8 +21,7 @@ def default_out_root(spark: SparkSession, data_dir: str) -> str:
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table, checkpointed: labelling, training and scoring all read it."""
-    checkpoint_dir(spark)
-    return market.market_signal_features(spark, data_dir).checkpoint()
+    return cut_lineage(market.market_signal_features(spark, data_dir))
 
 
 def labelled_split(feats: DataFrame) -> DataFrame:
@@ -59,8 +58,8 @@ def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | Non
     out_root = out_root or default_out_root(spark, data_dir)
     feats = features(spark, data_dir)
     model = fitted_classifier(spark, data_dir, feats, out_root, refit=True)
-    scored = ops.score(feats, model).withColumn(
-        "strategy_returns", F.col("predicted_position") * F.col("returns")).checkpoint()
+    scored = cut_lineage(ops.score(feats, model).withColumn(
+        "strategy_returns", F.col("predicted_position") * F.col("returns")))
     perf = (market_ops.performance(scored, ["symbol"], market=None)
             .join(scored.groupBy("symbol").agg(F.count(F.lit(1)).alias("scored_rows")), "symbol")
             .select("symbol", "scored_rows", "total_return", "sharpe_ratio"))

@@ -60,3 +60,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for written intermediate tables."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder.
+
+    Used where one result feeds several later jobs (training sets, staged
+    tables): later stages read the written copy, and a lost executor does not
+    force a recomputation from the landed inputs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
