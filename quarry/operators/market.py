@@ -56,10 +56,14 @@ def clean_bars(bars: DataFrame, symbols: Sequence[str] | None = None,
             .select("symbol", "bar_ts", "b.*"))
 
 
-def weekly_bars(clean: DataFrame) -> DataFrame:
-    """One bar per symbol and Monday-started week."""
-    week = F.to_date(F.date_trunc("week", "bar_ts"))
-    return (clean.groupBy("symbol", week.alias("week_start"))
+def resample_bars(clean: DataFrame, unit: str = "week", out: str = "week_start") -> DataFrame:
+    """Coarser bars per symbol: first open, max high, min low, last close, summed volume.
+
+    ``unit`` is a date_trunc unit ('week' starts on Monday, 'month', 'quarter',
+    'year').  The last close is the latest bar's close even when it is NULL.
+    """
+    start = F.to_date(F.date_trunc(unit, "bar_ts"))
+    return (clean.groupBy("symbol", start.alias(out))
             .agg(F.min_by("open", "bar_ts").alias("open"),
                  F.max("high").alias("high"), F.min("low").alias("low"),
                  F.max_by("close", "bar_ts").alias("close"),
@@ -67,6 +71,72 @@ def weekly_bars(clean: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("bar_count")))
 
 
+def weekly_bars(clean: DataFrame) -> DataFrame:
+    """One bar per symbol and Monday-started week."""
+    return resample_bars(clean, "week", "week_start")
+
+
+# Look-back periods as a vendor states them, in days or months.
+PERIOD_DAYS = {"1d": 1, "5d": 5}
+PERIOD_MONTHS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24, "5y": 60, "10y": 120}
+# Bar sizes as a vendor states them, as date_trunc units.
+INTERVAL_UNITS = {"1d": None, "1wk": "week", "1mo": "month", "3mo": "quarter"}
+
+
+def equity_bars(bars: DataFrame, tickers: Sequence[str] | None, period: str = "1y", interval: str = "1d",
+                as_of: dt.datetime | None = None) -> DataFrame:
+    """Bars of some tickers over a look-back period ending at ``as_of``, at a bar size.
+
+    Deliveries are merged first (latest wins); 'max' keeps all history.  The
+    period is measured back from ``as_of`` (default: the latest bar).
+    """
+    clean = clean_bars(bars, tickers)
+    if period != "max":
+        end = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else clean.agg(F.max("bar_ts")).scalar()
+        if period in PERIOD_DAYS:
+            lo = F.timestamp_add("DAY", F.lit(-PERIOD_DAYS[period]), end)
+        elif period in PERIOD_MONTHS:
+            lo = F.timestamp_add("MONTH", F.lit(-PERIOD_MONTHS[period]), end)
+        else:
+            raise ValueError(f"unknown period {period!r}")
+        clean = clean.where((F.col("bar_ts") > lo) & (F.col("bar_ts") <= end))
+    if interval not in INTERVAL_UNITS:
+        raise ValueError(f"unknown interval {interval!r}")
+    unit = INTERVAL_UNITS[interval]
+    if unit is None:
+        return clean
+    return resample_bars(clean, unit, "bar_start")
+
+
+PRICE_CANDIDATES = ["close", "Close", "price"]
+
+
+def normalize_prices(df: DataFrame, sep: str = "|", symbol: str | None = None) -> DataFrame:
+    """Wide vendor frames to one long price table keyed by symbol.
+
+    Column names of the form ``field<sep>ticker`` (a two-level header) are
+    split; each ticker becomes rows tagged with ``symbol``.  The price column is
+    the first of close, Close, price that exists (else ValueError); names are
+    then lower-cased and NaN prices become NULL.
+    """
+    split = [c for c in df.columns if sep in c]
+    if split:
+        keep = [c for c in df.columns if sep not in c]
+        tickers = sorted({c.split(sep, 1)[1] for c in split})
+        fields = sorted({c.split(sep, 1)[0] for c in split})
+        rows = F.array(*[F.struct(F.lit(t).alias("symbol"), *[
+            (F.col(f"`{f}{sep}{t}`") if f"{f}{sep}{t}" in split else F.lit(None)).alias(f) for f in fields])
+            for t in tickers])
+        df = df.select(*keep, F.inline(rows))
+    elif symbol is not None:
+        df = df.withColumn("symbol", F.lit(symbol))
+    price = next((c for c in PRICE_CANDIDATES if c in df.columns), None)
+    if price is None:
+        raise ValueError(f"no price column among {PRICE_CANDIDATES}: {df.columns}")
+    lowered = [F.col(f"`{c}`").alias(c.lower()) for c in df.columns if c != price]
+    return df.select(*lowered, nan_to_null(F.col(price)).alias("close"))
+
+
 def trend_signals(df: DataFrame, price: str = "close", keys: Sequence[str] = ("symbol",),
                   order: str = "bar_ts") -> DataFrame:
     """Add sma_20, rsi_14 and momentum_10 of ``price`` per series."""
