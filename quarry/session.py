@@ -40,8 +40,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     A cluster names it in ``spark.checkpoint.dir``; that value always wins.  Only
-    when it is unset (a local session) a fresh scratch folder is created and
-    registered, so lineage cuts and stream checkpoints still have a home.
+    a local session may run without it: then a fresh scratch folder is created
+    and registered, so lineage cuts and stream checkpoints still have a home.
+    A cluster session without the setting is refused, since a machine-local
+    folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,14 +54,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current[len("file:"):] if current.startswith("file:") else current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
     current = sc.getCheckpointDir()
     return current[len("file:"):] if current.startswith("file:") else current
 
 
+# Layout version of the tables, models and stream checkpoints this package keeps
+# under the shared folder; a change of job plans bumps it so that old state is
+# never resumed by incompatible code.
+LAYOUT_VERSION = "quarry-v1"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for written intermediate tables."""
-    return os.path.join(checkpoint_dir(spark), *parts)
+    return os.path.join(checkpoint_dir(spark), LAYOUT_VERSION, *parts)
 
 
 def cut_lineage(df):
