@@ -160,3 +160,18 @@ def electricity_marts_build(spark: SparkSession, data_dir: str, out_root: str |
     elif raise_on_failure:
         raise ChecksFailed(f"{failed} electricity checks failed; marts left unchanged")
     return results
+
+
+def development_drilldown(spark: SparkSession, data_dir: str, developments: list[str] | None = None) -> DataFrame:
+    """Panel rows of chosen developments (default: the one with the most bill lines).
+
+    The default is found with a grouped count and a top-1 pick, so only one name
+    reaches the driver; the slice itself is an IN filter on the panel.
+    """
+    from quarry.operators.reports import filter_members
+    dm = development_monthly(spark, data_dir)
+    if developments is None:
+        top = (dm.groupBy("development_name").agg(F.sum("bill_count").alias("n"))
+               .orderBy(F.col("n").desc(), F.col("development_name").asc()).limit(1).collect())
+        developments = [r["development_name"] for r in top]
+    return filter_members(ops.development_panel(dm), "development_name", developments)

@@ -113,3 +113,9 @@ def crypto_rule_backtest(spark: SparkSession, data_dir: str, rsi_low: float = 40
 
 def macro_series_values(spark: SparkSession, data_dir: str, series_id: str | None = None) -> DataFrame:
     return ops.macro_values(read_landed(spark, data_dir, "macro_points"), series_id)
+
+
+def monthly_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
+                 period: str = "max") -> DataFrame:
+    """One bar per symbol and calendar month over a vendor-style look-back period."""
+    return ops.equity_bars(read_landed(spark, data_dir, "price_bars"), symbols, period, "1mo")
