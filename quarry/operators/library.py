@@ -154,14 +154,31 @@ def credited_artist_ids(tracks: DataFrame) -> DataFrame:
             .where(F.col("artist_id").isNotNull()).distinct())
 
 
+def library_core(playlists: DataFrame, entries: DataFrame, saved: DataFrame, played: DataFrame,
+                 materialise: bool = True) -> dict[str, DataFrame]:
+    """Parsed feed items and the deduplicated tracks and albums they embed.
+
+    The deduplicated tracks feed the track, album and credited-artist tables, so
+    they are materialised once (reliable checkpoint) instead of being
+    re-aggregated from every feed item by each consumer.
+    """
+    pl_items, sv_items, pd_items = playlist_items(entries), saved_items(saved), play_items(played)
+    tracks = dedupe_tracks(_ordered_tracks(playlists, pl_items, sv_items, pd_items))
+    if materialise:
+        from quarry.session import cut_lineage
+        tracks = cut_lineage(tracks)
+    return {"playlist_items": pl_items, "saved_items": sv_items, "play_items": pd_items,
+            "tracks": tracks, "albums": dedupe_albums(tracks), "artist_ids": credited_artist_ids(tracks)}
+
+
 def raw_library(playlists: DataFrame, entries: DataFrame, saved: DataFrame, played: DataFrame,
-                profiles: DataFrame, loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                profiles: DataFrame, loaded_at: dt.datetime | None = None,
+                core: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The seven raw envelope tables (id, data, loaded_at) of one library load."""
     ts = loaded_at_literal(loaded_at).alias("loaded_at")
-    pl_items, sv_items, pd_items = playlist_items(entries), saved_items(saved), play_items(played)
-    tracks = dedupe_tracks(_ordered_tracks(playlists, pl_items, sv_items, pd_items))
-    albums = dedupe_albums(tracks)
-    artist_ids = credited_artist_ids(tracks)
+    core = core or library_core(playlists, entries, saved, played)
+    pl_items, sv_items, pd_items = core["playlist_items"], core["saved_items"], core["play_items"]
+    tracks, albums, artist_ids = core["tracks"], core["albums"], core["artist_ids"]
 
     membership_data = F.to_json(F.struct(
         "playlist_id", "added_at", F.parse_json("added_by").alias("added_by"), "is_local",
@@ -190,6 +207,37 @@ def raw_library(playlists: DataFrame, entries: DataFrame, saved: DataFrame, play
     }
 
 
+def stage_feeds(playlists: DataFrame, entries: DataFrame, saved: DataFrame, played: DataFrame,
+                profiles: DataFrame) -> dict[str, DataFrame]:
+    """Staged tables straight from the feeds, equal to staging the raw envelopes.
+
+    Memberships, saved tracks and plays are typed from the parsed items without
+    writing them back to JSON first; tracks, albums and artists are staged from
+    the same object text the raw tables hold.
+    """
+    core = library_core(playlists, entries, saved, played)
+    track_id = F.from_json("track", TRACK_KEYS)["id"]
+    kept_pl = usable_playlist_items(core["playlist_items"])
+    added_by = F.from_json("added_by", T.StructType([T.StructField("id", S)]))["id"]
+    raw = raw_library(playlists, entries, saved, played, profiles, core=core)
+    return {
+        "playlists": stage_playlists(raw["playlists"]),
+        "playlist_tracks": kept_pl.select(
+            composite_key(F.col("playlist_id"), track_id, F.col("added_at")).alias("playlist_track_id"),
+            "playlist_id", track_id.alias("track_id"), _zoneless(F.col("added_at")).alias("added_at"),
+            added_by.alias("added_by_id")),
+        "saved_tracks": usable_items(core["saved_items"]).select(
+            track_id.alias("saved_track_id"), track_id.alias("track_id"),
+            _zoneless(F.col("added_at")).alias("added_at")),
+        "recently_played": usable_items(core["play_items"]).select(
+            composite_key(track_id, F.col("played_at")).alias("recently_played_id"), track_id.alias("track_id"),
+            _zoneless(F.col("played_at")).alias("played_at")),
+        "tracks": stage_tracks(raw["tracks"]),
+        "albums": stage_albums(raw["albums"]),
+        "artists": stage_artists(raw["artists"]),
+    }
+
+
 # --- staging -------------------------------------------------------------------
 
 def _zoneless(text: Column) -> Column:

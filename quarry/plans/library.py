@@ -51,8 +51,15 @@ def build_views(staged: dict[str, DataFrame], profiles: DataFrame | None = None)
     }
 
 
+def staged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Staged tables typed straight from the landed feeds."""
+    f = feeds(spark, data_dir)
+    return ops.stage_feeds(f["playlist_pages"], f["playlist_entries"], f["saved_entries"],
+                           f["play_entries"], f["artist_profiles"])
+
+
 def library_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    staged = ops.stage_library(raw_tables(spark, data_dir))
+    staged = staged_tables(spark, data_dir)
     out = {f"stg_{k}": v for k, v in staged.items()}
     out.update(build_views(staged))
     out["_staged"] = staged
@@ -60,7 +67,7 @@ def library_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _staged(spark, data_dir, name):
-    return ops.stage_library(raw_tables(spark, data_dir))[name]
+    return staged_tables(spark, data_dir)[name]
 
 
 def tracks_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +141,7 @@ def playlist_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def singleton_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = ops.stage_library(raw_tables(spark, data_dir))
+    st = staged_tables(spark, data_dir)
     return ops.singleton_albums(st["tracks"], st["albums"], st["artists"])
 
 
@@ -181,7 +188,7 @@ def library_checks_for(staged: dict[str, DataFrame], views: dict[str, DataFrame]
 
 
 def library_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = ops.stage_library(raw_tables(spark, data_dir))
+    staged = staged_tables(spark, data_dir)
     return library_checks_for(staged, build_views(staged))
 
 
