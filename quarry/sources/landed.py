@@ -84,6 +84,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Session setting overriding the scan parallelism floor of read_landed (0 turns it off).
+MIN_PARTITIONS_CONF = "spark.quarry.scan.minPartitions"
+
+
 def landed_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -99,7 +103,10 @@ def read_landed(spark: SparkSession, root: str, name: str, min_partitions: int |
     """
     schema = SCHEMAS[name]
     df = spark.read.schema(schema).parquet(landed_path(root, name))
-    floor = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+    if min_partitions is None:
+        setting = spark.conf.get(MIN_PARTITIONS_CONF, None)
+        min_partitions = int(setting) if setting else spark.sparkContext.defaultParallelism
+    floor = min_partitions
     if df.rdd.getNumPartitions() < floor:
         df = df.repartition(floor)
     return df
