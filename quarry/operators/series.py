@@ -84,17 +84,25 @@ def running_growth(r: Column, w) -> Column:
         w.rowsBetween(Window.unboundedPreceding, 0))
 
 
+# Rows per block of the blocked EMA scan: one block is the most any task holds.
+EMA_BLOCK_ROWS = 200_000
+
+
 def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str,
-             fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+             fast: int = 12, slow: int = 26, signal: int = 9, block_rows: int | None = None) -> DataFrame:
     """Add ema_{fast}, ema_{slow}, macd and macd_signal per series.
 
-    EMAs are recursive, so no window aggregate expresses them; each series is
-    handed to pandas once (Arrow batches, grouped by the series keys) and all
-    three recurrences run in that one pass.  A group is one series' history,
-    which grows with its length in time, not with the number of series.  If the
-    input is already partitioned by the keys (after the signal windows) the
-    grouping adds no shuffle.
+    EMAs are recursive, so no window aggregate expresses them.  When every
+    series fits in one block (the usual case for daily bars) each series is
+    handed to pandas once, grouped by its keys, and all three recurrences run
+    in that pass.  When some series is longer than a block (a hot instrument),
+    the blocked scan below is used instead, so no task ever holds more than
+    one block of a series.
     """
+    block_rows = block_rows or EMA_BLOCK_ROWS
+    longest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if longest > block_rows:
+        return add_macd_blocked(df, price, keys, order, fast, slow, signal, block_rows)
     fast_col, slow_col = f"ema_{fast}", f"ema_{slow}"
     out_schema = T.StructType(list(df.schema.fields) + [
         T.StructField(fast_col, T.DoubleType()), T.StructField(slow_col, T.DoubleType()),
@@ -122,3 +130,102 @@ def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str,
         return pdf
 
     return df.groupBy(*keys).applyInPandas(per_series, schema=out_schema)
+
+
+def add_ema_blocked(df: DataFrame, specs: dict[str, tuple[str, int]], keys: Sequence[str], order: str,
+                    block_rows: int = EMA_BLOCK_ROWS) -> DataFrame:
+    """EMAs of long series by a blocked affine scan; ``specs`` maps output -> (input, span).
+
+    Each row's update is an affine map y -> A*y + B: a missing value is the
+    identity, a series' first value sets y = x, and a value k rows after the
+    previous one gives A = b/(b+a), B = a*x/(b+a) with b = (1-a)^k.  Affine
+    maps compose associatively, so:
+
+    1. rows are numbered by windows (spillable, no group in memory) and cut
+       into blocks of ``block_rows``; each block composes its maps locally
+       (pandas, one block per task) giving every row (P, S) with
+       y = P * y_in + S for the state y_in entering the block;
+    2. the per-block totals (one row per block) are scanned per series to get
+       each block's entering state;
+    3. rows join their block's entering state (keys + block) and finish.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = df.withColumn("_rn", F.row_number().over(w))
+    for out, (src, _) in specs.items():
+        rows = (rows.withColumn(f"_gap_{out}", F.col("_rn") - F.last(
+                    F.when(F.col(src).isNotNull(), F.col("_rn")), ignorenulls=True).over(before))
+                .withColumn(f"_seen_{out}", F.count(src).over(upto) > 0))
+    rows = rows.withColumn("_blk", F.floor((F.col("_rn") - 1) / F.lit(block_rows)).cast("bigint"))
+
+    local_fields = [T.StructField("_rn", T.LongType())] + [
+        T.StructField(f"_{k}_{out}", T.DoubleType()) for out in specs for k in ("P", "S")]
+    key_fields = [f for f in rows.schema.fields if f.name in keys] + [T.StructField("_blk", T.LongType())]
+    local_schema = T.StructType(key_fields + local_fields)
+    spec_list = [(out, src, 2.0 / (span + 1.0)) for out, (src, span) in specs.items()]
+    key_names = list(keys) + ["_blk"]
+
+    def compose_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Shipped by value to Python workers; compose the block's maps in order.
+        import math
+
+        pdf = pdf.sort_values("_rn", kind="mergesort").reset_index(drop=True)
+        out = pdf[key_names + ["_rn"]].copy()
+        for name, src, a in spec_list:
+            xs = pdf[src].tolist()
+            gaps = pdf[f"_gap_{name}"].tolist()
+            p_col, s_col = [], []
+            p, s_ = 1.0, 0.0
+            for x, g in zip(xs, gaps):
+                if x is None or (isinstance(x, float) and math.isnan(x)):
+                    pass
+                elif g is None or (isinstance(g, float) and math.isnan(g)):
+                    p, s_ = 0.0, float(x)
+                else:
+                    b = (1.0 - a) ** int(g)
+                    c1, c2 = b / (b + a), a / (b + a)
+                    p, s_ = c1 * p, c1 * s_ + c2 * float(x)
+                p_col.append(p)
+                s_col.append(s_)
+            out[f"_P_{name}"] = p_col
+            out[f"_S_{name}"] = s_col
+        return out
+
+    needed = list(keys) + ["_blk", "_rn"] + [c for _, src, _ in spec_list for c in (src,)] + \
+        [f"_gap_{out}" for out in specs]
+    local = rows.select(*dict.fromkeys(needed)).groupBy(*key_names).applyInPandas(compose_block, local_schema)
+
+    totals = local.groupBy(*key_names).agg(F.max_by(
+        F.struct(*[F.col(f"_{k}_{out}") for out in specs for k in ("P", "S")]), F.col("_rn")).alias("t")) \
+        .select(*key_names, "t.*")
+    carry_fields = key_fields + [T.StructField(f"_in_{out}", T.DoubleType()) for out in specs]
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Entering state of each block: fold the block totals of the series in order.
+        pdf = pdf.sort_values("_blk", kind="mergesort").reset_index(drop=True)
+        out = pdf[key_names].copy()
+        for name, _, _ in spec_list:
+            y, ins = 0.0, []
+            for p, s_ in zip(pdf[f"_P_{name}"].tolist(), pdf[f"_S_{name}"].tolist()):
+                ins.append(y)
+                y = p * y + s_
+            out[f"_in_{name}"] = ins
+        return out
+
+    entering = totals.groupBy(*keys).applyInPandas(carry, T.StructType(carry_fields))
+    done = rows.join(local, list(keys) + ["_blk", "_rn"]).join(entering, key_names)
+    for out in specs:
+        value = F.col(f"_P_{out}") * F.col(f"_in_{out}") + F.col(f"_S_{out}")
+        done = done.withColumn(out, F.when(F.col(f"_seen_{out}"), value))
+    helper = [c for c in done.columns if c.startswith("_")]
+    return done.drop(*helper)
+
+
+def add_macd_blocked(df: DataFrame, price: str, keys: Sequence[str], order: str, fast: int = 12,
+                     slow: int = 26, signal: int = 9, block_rows: int = EMA_BLOCK_ROWS) -> DataFrame:
+    """MACD of long series with the blocked scan: two EMAs, their difference, its EMA."""
+    fast_col, slow_col = f"ema_{fast}", f"ema_{slow}"
+    emas = add_ema_blocked(df, {fast_col: (price, fast), slow_col: (price, slow)}, keys, order, block_rows)
+    line = emas.withColumn("macd", F.col(fast_col) - F.col(slow_col))
+    return add_ema_blocked(line, {"macd_signal": ("macd", signal)}, keys, order, block_rows)

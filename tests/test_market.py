@@ -185,3 +185,19 @@ def test_random_split_share_and_report_laws(spark):
     assert rep["1"]["recall"] == pytest.approx(tp / (pdf.target == 1).sum())
     assert rep["0"]["support"] + rep["1"]["support"] == 5000 == rep["accuracy"]["support"]
     assert rep["accuracy"]["precision"] == pytest.approx((pdf.target == pdf.predicted).mean())
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 50])
+def test_blocked_macd_equals_per_series_macd(spark, data_root, block_rows):
+    from quarry.operators.series import add_macd_blocked
+    from quarry.plans import market as jobs
+    clean = jobs.price_bars_clean(spark, f"{data_root}/odd").select("symbol", "bar_ts", "close")
+    clean = clean.unionByName(_series(spark, [None, 3.0, None, None, 4.0, 5.0], "ZZZZ"))
+    want = {(r["symbol"], r["bar_ts"]): r for r in
+            add_macd(clean, "close", ["symbol"], "bar_ts", block_rows=10**9).collect()}
+    got = add_macd_blocked(clean, "close", ["symbol"], "bar_ts", block_rows=block_rows).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r["symbol"], r["bar_ts"])]
+        for c in ("ema_12", "ema_26", "macd", "macd_signal"):
+            assert (r[c] is None and w[c] is None) or math.isclose(r[c], w[c], rel_tol=1e-9, abs_tol=1e-9), c
