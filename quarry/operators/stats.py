@@ -20,18 +20,46 @@ def long_values(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataF
         list(ids), list(cols), "column_name", "value")
 
 
+def exact_quantiles(long: DataFrame, group: Sequence[str], levels: Sequence[float],
+                    names: Sequence[str]) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics at q * (n - 1).
+
+    Values are ranked by a window partitioned by the group (sort-based and
+    spillable, so a huge group is never held in memory); only the two order
+    statistics around each level are kept and interpolated.
+    """
+    vals = long.where(F.col("value").isNotNull())
+    w = Window.partitionBy(*group).orderBy("value")
+    counted = vals.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*group))) \
+                  .withColumn("_rn", F.row_number().over(w) - 1)
+    aggs = []
+    for q, name in zip(levels, names):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs += [F.max(F.when(F.col("_rn") == lo, F.col("value"))).alias(f"_{name}_lo"),
+                 F.max(F.when(F.col("_rn") == hi, F.col("value"))).alias(f"_{name}_hi"),
+                 F.max(pos - lo).alias(f"_{name}_f")]
+    keep = F.lit(False)
+    for q in levels:
+        pos = F.lit(q) * (F.col("_n") - 1)
+        keep = keep | (F.col("_rn") == F.floor(pos)) | (F.col("_rn") == F.ceil(pos))
+    picked = counted.where(keep).groupBy(*group).agg(*aggs)
+    return picked.select(*group, *[
+        (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_f")).alias(n)
+        for n in names])
+
+
 def describe_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per group and column."""
     long = long_values(df, ids, cols)
-    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long.groupBy(*ids, "column_name").agg(
+    group = [*ids, "column_name"]
+    moments = long.groupBy(*group).agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        q.alias("_q"), F.max("value").alias("max"))
-    return out.select(*ids, "column_name", "n", "mean",
-                      F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
-                      F.get("_q", 0).alias("p25"), F.get("_q", 1).alias("p50"),
-                      F.get("_q", 2).alias("p75"), "max")
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quarts = exact_quantiles(long, group, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    return (moments.join(quarts, group, "left")
+            .select(*ids, "column_name", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"),
+                    "min", "p25", "p50", "p75", "max"))
 
 
 def approx_quantiles(df: DataFrame, ids: Sequence[str], cols: Sequence[str],

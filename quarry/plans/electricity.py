@@ -73,8 +73,8 @@ def bill_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def electricity_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every model of the bill job as lazy DataFrames sharing one staging plan."""
-    bills = bills_staged(spark, data_dir)
+    """Every model of the bill job; the staged bills, read by every model, are materialised once."""
+    bills = cut_lineage(bills_staged(spark, data_dir))
     load = grid_monthly_load(spark, data_dir)
     dm = ops.development_monthly(bills)
     bm = ops.borough_monthly(dm)

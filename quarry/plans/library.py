@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import library as ops
 from quarry.operators import quality
-from quarry.session import work_path
+from quarry.session import cut_lineage, work_path
 from quarry.sources import read_landed, read_table, row_counts, write_full_refresh
 
 FEEDS = ["playlist_pages", "playlist_entries", "saved_entries", "play_entries", "artist_profiles"]
@@ -37,6 +37,12 @@ def build_views(staged: dict[str, DataFrame], profiles: DataFrame | None = None)
     """Joined views and marts from staged tables (all lazy)."""
     taa = ops.track_artist_album(staged["tracks"], staged["albums"], staged["artists"])
     enriched = ops.playlist_tracks_enriched(staged["playlist_tracks"], staged["playlists"], taa)
+    return build_views_from(staged, {"track_artist_album": taa, "playlist_tracks_enriched": enriched})
+
+
+def build_views_from(staged: dict[str, DataFrame], joined: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Marts over given joined views (track_artist_album, playlist_tracks_enriched)."""
+    taa, enriched = joined["track_artist_album"], joined["playlist_tracks_enriched"]
     similarity = ops.playlist_similarity(enriched, staged["playlists"])
     profile = ops.playlist_profile(enriched, staged["playlists"])
     concentration = ops.artist_concentration(taa, enriched, staged["artists"])
@@ -187,9 +193,22 @@ def library_checks_for(staged: dict[str, DataFrame], views: dict[str, DataFrame]
     return quality.run_checks(tables, quality.LIBRARY_RULES)
 
 
+def materialised(staged: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Staged tables and joined views written once to the checkpoint folder.
+
+    The declared checks read every staged table and view several times (54
+    rules) and the marts read them again; materialising them cuts all of that
+    back to one pass over the feeds.
+    """
+    staged = {k: cut_lineage(v) for k, v in staged.items()}
+    taa = cut_lineage(ops.track_artist_album(staged["tracks"], staged["albums"], staged["artists"]))
+    enriched = cut_lineage(ops.playlist_tracks_enriched(staged["playlist_tracks"], staged["playlists"], taa))
+    return staged, build_views_from(staged, {"track_artist_album": taa, "playlist_tracks_enriched": enriched})
+
+
 def library_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staged_tables(spark, data_dir)
-    return library_checks_for(staged, build_views(staged))
+    staged, views = materialised(staged_tables(spark, data_dir))
+    return library_checks_for(staged, views)
 
 
 def library_marts_build(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -204,8 +223,7 @@ def library_marts_build(spark: SparkSession, data_dir: str, out_root: str | None
     raw_root = f"{out_root}/raw"
     library_raw_load(spark, data_dir, raw_root)
     raw = {name: read_table(spark, raw_root, name) for name in RAW_TABLES}
-    staged = ops.stage_library(raw)
-    views = build_views(staged)
+    staged, views = materialised(ops.stage_library(raw))
     checks = library_checks_for(staged, views)
     failed = checks.where(~F.col("passed")).count()
     if failed == 0 or warn_only:
