@@ -28,13 +28,17 @@ TRADING_DAYS = 252
 
 
 def clean_bars(bars: DataFrame, symbols: Sequence[str] | None = None,
-               as_of: dt.datetime | None = None, period_days: int | None = None) -> DataFrame:
+               as_of: dt.datetime | None = None, period_days: int | None = None,
+               value_cols: Sequence[str] | None = None) -> DataFrame:
     """One current bar per (symbol, bar_ts): the latest delivery wins.
 
     Ties on ingested_at go to the larger close (NULL/NaN last).  NaN prices become
     NULL.  Implemented as a grouped max_by, so duplicates collapse in the
     map-side partial aggregate before the shuffle.  The optional symbol list and
-    look-back window are column filters pushed to the scan.
+    look-back window are column filters pushed to the scan.  ``value_cols``
+    narrows the bar to the columns a caller needs (close is always kept), so
+    the scan reads only those; the kept close is the same either way, since
+    the other columns only break ties between rows with equal close.
     """
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin(list(symbols)))
@@ -43,15 +47,17 @@ def clean_bars(bars: DataFrame, symbols: Sequence[str] | None = None,
         if period_days is not None:
             lo = as_of - dt.timedelta(days=period_days)
             bars = bars.where(F.col("bar_ts") > F.lit(lo).cast("timestamp_ntz"))
+    values = ["open", "high", "low", "close", "volume"]
+    if value_cols is not None:
+        values = [c for c in values if c in set(value_cols) | {"close"}]
     clean = bars.select(
         "symbol", "bar_ts",
-        *[nan_to_null(c).alias(c) for c in ("open", "high", "low", "close")],
-        "volume", "ingested_at")
-    rank = F.struct(
-        F.col("ingested_at"), F.col("close").isNotNull(), F.coalesce("close", F.lit(float("-inf"))),
-        F.coalesce("open", F.lit(float("-inf"))), F.coalesce("high", F.lit(float("-inf"))),
-        F.coalesce("low", F.lit(float("-inf"))), F.coalesce("volume", F.lit(-1).cast("bigint")))
-    row = F.struct(*[F.col(c) for c in ("open", "high", "low", "close", "volume", "ingested_at")])
+        *[nan_to_null(c).alias(c) if c != "volume" else F.col(c) for c in values], "ingested_at")
+    ties = [F.coalesce(c, F.lit(float("-inf"))) if c != "volume" else F.coalesce(c, F.lit(-1).cast("bigint"))
+            for c in values if c != "close"]
+    rank = F.struct(F.col("ingested_at"), F.col("close").isNotNull(),
+                    F.coalesce("close", F.lit(float("-inf"))), *ties)
+    row = F.struct(*[F.col(c) for c in values + ["ingested_at"]])
     return (clean.groupBy("symbol", "bar_ts").agg(F.max_by(row, rank).alias("b"))
             .select("symbol", "bar_ts", "b.*"))
 
@@ -158,6 +164,7 @@ def signal_table(df: DataFrame, price: str = "close", keys: Sequence[str] = ("sy
 
 
 def market_features(clean: DataFrame) -> DataFrame:
+    """The wide signal table (close, SMA, RSI, momentum, MACD, signal line, returns) per symbol and day."""
     return signal_table(clean.select("symbol", "bar_ts", "close")).select(*FEATURE_COLUMNS)
 
 

@@ -21,30 +21,36 @@ def price_bars_clean(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     return ops.clean_bars(read_landed(spark, data_dir, "price_bars"), symbols, as_of, period_days)
 
 
+def clean_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged bars narrowed to (symbol, bar_ts, close): the input of every signal."""
+    bars = read_landed(spark, data_dir, "price_bars").select("symbol", "bar_ts", "close", "ingested_at")
+    return ops.clean_bars(bars, value_cols=["close"]).select("symbol", "bar_ts", "close")
+
+
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.weekly_bars(price_bars_clean(spark, data_dir))
 
 
 def trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = price_bars_clean(spark, data_dir).select("symbol", "bar_ts", "close")
+    clean = clean_closes(spark, data_dir)
     return ops.trend_signals(clean).select("symbol", "bar_ts", "close", "sma_20", "rsi_14", "momentum_10")
 
 
 def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.series import add_macd
-    clean = price_bars_clean(spark, data_dir).select("symbol", "bar_ts", "close")
+    clean = clean_closes(spark, data_dir)
     return add_macd(clean, "close", ["symbol"], "bar_ts").select(
         "symbol", "bar_ts", "ema_12", "ema_26", "macd", "macd_signal")
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.series import simple_returns
-    clean = price_bars_clean(spark, data_dir).select("symbol", "bar_ts", "close")
+    clean = clean_closes(spark, data_dir)
     return simple_returns(clean, "close", ["symbol"], "bar_ts").select("symbol", "bar_ts", "returns")
 
 
 def market_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.market_features(price_bars_clean(spark, data_dir))
+    return ops.market_features(clean_closes(spark, data_dir))
 
 
 def write_market_signal_features(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
