@@ -411,8 +411,14 @@ def memberships(enriched: DataFrame) -> DataFrame:
 
 
 def playlist_similarity(enriched: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Every pair of playlists sharing a track, with overlap counts and Jaccard similarity."""
-    m = memberships(enriched)
+    """Every pair of playlists sharing a track, with overlap counts and Jaccard similarity.
+
+    The distinct memberships are read three times (set sizes, item counts and
+    the pair join), so this narrow two-column table is materialised once rather
+    than recomputed from the enriched memberships each time.
+    """
+    from quarry.session import cut_lineage
+    m = cut_lineage(memberships(enriched))
     sizes = m.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = shared_item_pairs(m, "playlist_id", "track_id")
     names = playlists.select("playlist_id", "playlist_name")
@@ -457,22 +463,31 @@ def release_year_trends(tracks: DataFrame, albums: DataFrame) -> DataFrame:
 
 
 def playlist_profile(enriched: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Per non-empty playlist: size, diversity, popularity, release year, explicit share, top artist."""
-    stats = enriched.groupBy("playlist_id").agg(
-        F.count(F.lit(1)).alias("track_count"),
-        F.count_distinct("artist_id").alias("unique_artist_count"),
-        F.avg("track_popularity").alias("_pop"), F.avg("release_year").alias("_year"),
-        F.avg(F.when(F.col("is_explicit"), 1.0).otherwise(0.0)).alias("_explicit"))
-    per_artist = enriched.groupBy("playlist_id", "artist_id", "artist_name").agg(F.count(F.lit(1)).alias("n"))
+    """Per non-empty playlist: size, diversity, popularity, release year, explicit share, top artist.
+
+    One shuffle of the memberships: rows are first reduced to one row per
+    (playlist, artist) with partial sums and counts, and every playlist figure
+    (including the top artist) is computed from those few rows per playlist.
+    """
+    per_artist = enriched.groupBy("playlist_id", "artist_id", "artist_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("track_popularity").alias("pop_sum"), F.count("track_popularity").alias("pop_n"),
+        F.sum("release_year").alias("year_sum"), F.count("release_year").alias("year_n"),
+        F.sum(F.when(F.col("is_explicit"), 1).otherwise(0)).alias("explicit_n"))
     # Largest (artist_id, artist_name) group; ties to the smallest artist id with
-    # the NULL artist last.  A grouped min_by keeps this a two-level aggregate.
-    top = per_artist.groupBy("playlist_id").agg(F.min_by(
-        F.struct("artist_name", "n"),
-        F.struct((-F.col("n")).alias("neg_n"), F.col("artist_id").isNull().alias("is_null"),
-                 F.col("artist_id"), F.col("artist_name"))).alias("top"))
-    return (stats.join(top.select("playlist_id", "top"), "playlist_id")
-            .join(playlists.select("playlist_id", "playlist_name", "is_public"), "playlist_id", "left")
-            .select("playlist_id", "playlist_name", "is_public", "track_count", "unique_artist_count",
+    # the NULL artist last.
+    top_key = F.struct((-F.col("n")).alias("neg_n"), F.col("artist_id").isNull().alias("is_null"),
+                       F.col("artist_id"), F.col("artist_name"))
+    stats = per_artist.groupBy("playlist_id").agg(
+        F.sum("n").alias("track_count"),
+        F.count_distinct("artist_id").alias("unique_artist_count"),
+        (F.sum("pop_sum") / F.sum("pop_n")).alias("_pop"),
+        (F.sum("year_sum").cast("double") / F.sum("year_n")).alias("_year"),
+        (F.sum("explicit_n").cast("double") / F.sum("n")).alias("_explicit"),
+        F.min_by(F.struct("artist_name", "n"), top_key).alias("top"))
+    return (stats.join(playlists.select("playlist_id", "playlist_name", "is_public"), "playlist_id", "left")
+            .select("playlist_id", "playlist_name", "is_public", F.col("track_count").cast("bigint").alias("track_count"),
+                    "unique_artist_count",
                     half_away_round(safe_ratio("unique_artist_count", "track_count"), 4).alias("artist_diversity_ratio"),
                     half_away_round(F.col("_pop"), 1).alias("avg_track_popularity"),
                     half_away_round(F.col("_year"), 0).alias("avg_release_year"),

@@ -65,6 +65,7 @@ def staged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def library_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Staged tables, the two joined views and the marts of one library (lazy)."""
     staged = staged_tables(spark, data_dir)
     out = {f"stg_{k}": v for k, v in staged.items()}
     out.update(build_views(staged))
