@@ -200,11 +200,12 @@ def performance(df: DataFrame, keys: Sequence[str], strategy: str = "strategy_re
 
 
 def cumulative_curves(positions: DataFrame, keys: Sequence[str] = ("symbol",),
-                      order: str = "bar_ts") -> DataFrame:
+                      order: str = "bar_ts", fill: bool = True) -> DataFrame:
+    """Growth-of-one curves of the strategy and of holding; ``fill=False`` leaves rows without a return NULL."""
     w = series_window(keys, order)
     return positions.select(*keys, order, "position", "strategy_returns",
-                            running_growth(F.col("strategy_returns"), w).alias("cum_strategy"),
-                            running_growth(F.col("returns"), w).alias("cum_market"))
+                            running_growth(F.col("strategy_returns"), w, fill).alias("cum_strategy"),
+                            running_growth(F.col("returns"), w, fill).alias("cum_market"))
 
 
 def parameter_sweep(features: DataFrame, lows: Sequence[int] = (30, 35, 40),

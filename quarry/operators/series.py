@@ -78,10 +78,15 @@ def simple_returns(df: DataFrame, price: str, keys: Sequence[str], order: str,
     return with_q.withColumn(out, ret).drop("_q")
 
 
-def running_growth(r: Column, w) -> Column:
-    """Running product of (1 + r), a NULL r counting as 0 (growth of one unit)."""
-    return F.product(F.lit(1.0) + F.coalesce(r, F.lit(0.0))).over(
+def running_growth(r: Column, w, fill: bool = True) -> Column:
+    """Running product of (1 + r) (growth of one unit).
+
+    With ``fill`` a NULL r counts as 0; without it the growth is still carried
+    through such rows but the row itself shows NULL.
+    """
+    growth = F.product(F.lit(1.0) + F.coalesce(r, F.lit(0.0))).over(
         w.rowsBetween(Window.unboundedPreceding, 0))
+    return growth if fill else F.when(r.isNotNull(), growth)
 
 
 # Rows per block of the blocked EMA scan: one block is the most any task holds.

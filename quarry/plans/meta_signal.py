@@ -49,17 +49,22 @@ def fitted_classifier(spark: SparkSession, data_dir: str, feats: DataFrame | Non
     return model
 
 
-def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         delay: int = 0) -> DataFrame:
     """Train on labelled rows, score every bar, backtest the predicted positions per symbol.
 
-    As in the original notebook, positions are not delayed: a prediction made
-    from a bar's close earns that bar's return (look-ahead by design).
+    By default positions are not delayed: a prediction made from a bar's close
+    earns that same bar's return, which looks ahead.  ``delay=1`` holds each
+    position from the next bar instead, as the rule strategy does.
     """
     out_root = out_root or default_out_root(spark, data_dir)
     feats = features(spark, data_dir)
     model = fitted_classifier(spark, data_dir, feats, out_root, refit=True)
-    scored = cut_lineage(ops.score(feats, model).withColumn(
-        "strategy_returns", F.col("predicted_position") * F.col("returns")))
+    from pyspark.sql import Window
+    position = F.col("predicted_position")
+    if delay:
+        position = F.lag("predicted_position", delay).over(Window.partitionBy("symbol").orderBy("bar_ts"))
+    scored = cut_lineage(ops.score(feats, model).withColumn("strategy_returns", position * F.col("returns")))
     perf = (market_ops.performance(scored, ["symbol"], market=None)
             .join(scored.groupBy("symbol").agg(F.count(F.lit(1)).alias("scored_rows")), "symbol")
             .select("symbol", "scored_rows", "total_return", "sharpe_ratio"))

@@ -201,3 +201,15 @@ def test_blocked_macd_equals_per_series_macd(spark, data_root, block_rows):
         w = want[(r["symbol"], r["bar_ts"])]
         for c in ("ema_12", "ema_26", "macd", "macd_signal"):
             assert (r[c] is None and w[c] is None) or math.isclose(r[c], w[c], rel_tol=1e-9, abs_tol=1e-9), c
+
+
+def test_growth_curves_with_and_without_fill(spark):
+    df = _series(spark, [1.0, 1.1, None, 1.21]).withColumn("r", F.lit(None).cast("double"))
+    from quarry.operators.series import running_growth, series_window
+    w = series_window(["symbol"], "bar_ts")
+    rets = market.simple_returns(df, "close", ["symbol"], "bar_ts", fill=False)
+    rows = rets.select("bar_ts", "returns", running_growth(F.col("returns"), w).alias("g"),
+                       running_growth(F.col("returns"), w, fill=False).alias("h")).orderBy("bar_ts").collect()
+    assert [r["returns"] is None for r in rows] == [True, False, True, True]
+    assert [round(r["g"], 10) for r in rows] == [1.0, 1.1, 1.1, 1.1]
+    assert [r["h"] if r["h"] is None else round(r["h"], 10) for r in rows] == [None, 1.1, None, None]
