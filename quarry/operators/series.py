@@ -27,20 +27,6 @@ def sma(price: Column, w, n: int = 20) -> Column:
     return F.when(F.count(price).over(frame) == n, F.avg(price).over(frame))
 
 
-def rsi(price: Column, w, n: int = 14) -> Column:
-    """Simple-mean RSI: 100 - 100 / (1 + G / (L + 1e-10)) over n rows.
-
-    A missing delta (first row or a missing price on either side) counts as 0,
-    so the first value appears on row n.  A flat series gives 0.
-    """
-    delta = F.coalesce(price - F.lag(price, 1).over(w), F.lit(0.0))
-    frame = w.rowsBetween(-(n - 1), 0)
-    gain = F.avg(F.greatest(delta, F.lit(0.0))).over(frame)
-    loss = F.avg(F.greatest(-delta, F.lit(0.0))).over(frame)
-    value = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(1e-10)))
-    return F.when(F.row_number().over(w) >= n, value)
-
-
 def rsi_columns(df: DataFrame, price: str, keys: Sequence[str], order: str, n: int = 14,
                 out: str | None = None) -> DataFrame:
     """Add an RSI column; the delta is materialised first so the window nests cleanly."""
