@@ -52,3 +52,17 @@ def test_declared_rule_counts():
     assert len(quality.ELECTRICITY_RULES) == 22
     kinds = [r[2] for r in quality.LIBRARY_RULES]
     assert (len(kinds), kinds.count("unique"), kinds.count("not_null"), kinds.count("relationships")) == (54, 11, 31, 12)
+
+
+def test_electricity_marts_written_only_when_checks_pass(spark, data_root, scratch):
+    import os
+
+    from quarry.plans import electricity
+    d = os.path.join(data_root, "sf0.001")
+    checks = electricity.electricity_marts_build(spark, d, scratch).collect()
+    assert len(checks) == 22
+    written = os.path.exists(os.path.join(scratch, "marts", "borough_yoy"))
+    assert written == all(r["passed"] for r in checks)
+    electricity.electricity_marts_build(spark, d, scratch, warn_only=True)
+    assert read_table(spark, os.path.join(scratch, "marts"), "borough_yoy").count() == \
+        electricity.borough_yoy(spark, d).count()

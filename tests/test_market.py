@@ -213,3 +213,15 @@ def test_growth_curves_with_and_without_fill(spark):
     assert [r["returns"] is None for r in rows] == [True, False, True, True]
     assert [round(r["g"], 10) for r in rows] == [1.0, 1.1, 1.1, 1.1]
     assert [r["h"] if r["h"] is None else round(r["h"], 10) for r in rows] == [None, 1.1, None, None]
+
+
+def test_crypto_lookback_days(spark, data_root):
+    from quarry.plans import market as jobs
+    d = f"{data_root}/sf0.001"
+    full = jobs.crypto_price_series(spark, d)
+    recent = jobs.crypto_price_series(spark, d, days=2)
+    latest = {r["coin_id"]: r["m"] for r in full.groupBy("coin_id").agg(F.max("price_ts").alias("m")).collect()}
+    rows = recent.collect()
+    assert rows and all(latest[r["coin_id"]] - r["price_ts"] < dt.timedelta(days=2) for r in rows)
+    want = [r for r in full.collect() if latest[r["coin_id"]] - r["price_ts"] < dt.timedelta(days=2)]
+    assert len(rows) == len(want)
