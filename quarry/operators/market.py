@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import lenient_double, nan_to_null
 from quarry.operators.series import (
-    add_macd, momentum, rsi_columns, running_growth, series_window, simple_returns, sma,
+    add_macd, longest_series, momentum, rsi_columns, running_growth, series_window, simple_returns, sma,
 )
 
 BAR_COLUMNS = ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "ingested_at"]
@@ -159,8 +159,9 @@ def signal_table(df: DataFrame, price: str = "close", keys: Sequence[str] = ("sy
     The windows run first (one shuffle by the keys); the EMA pass groups by the
     same keys and reuses that partitioning.
     """
+    longest = longest_series(df, keys)
     windowed = simple_returns(trend_signals(df, price, keys, order), price, keys, order)
-    return add_macd(windowed, price, keys, order)
+    return add_macd(windowed, price, keys, order, longest=longest)
 
 
 def market_features(clean: DataFrame) -> DataFrame:

@@ -79,8 +79,14 @@ def running_growth(r: Column, w, fill: bool = True) -> Column:
 EMA_BLOCK_ROWS = 200_000
 
 
+def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the longest series (one small aggregate job)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+
+
 def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str,
-             fast: int = 12, slow: int = 26, signal: int = 9, block_rows: int | None = None) -> DataFrame:
+             fast: int = 12, slow: int = 26, signal: int = 9, block_rows: int | None = None,
+             longest: int | None = None) -> DataFrame:
     """Add ema_{fast}, ema_{slow}, macd and macd_signal per series.
 
     EMAs are recursive, so no window aggregate expresses them.  When every
@@ -88,10 +94,12 @@ def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str,
     handed to pandas once, grouped by its keys, and all three recurrences run
     in that pass.  When some series is longer than a block (a hot instrument),
     the blocked scan below is used instead, so no task ever holds more than
-    one block of a series.
+    one block of a series.  ``longest`` (the longest series' row count) may be
+    passed by a caller that measured it on a cheaper upstream frame.
     """
     block_rows = block_rows or EMA_BLOCK_ROWS
-    longest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if longest is None:
+        longest = longest_series(df, keys)
     if longest > block_rows:
         return add_macd_blocked(df, price, keys, order, fast, slow, signal, block_rows)
     fast_col, slow_col = f"ema_{fast}", f"ema_{slow}"
