@@ -93,8 +93,8 @@ def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str,
     series fits in one block (the usual case for daily bars) each series is
     handed to pandas once, grouped by its keys, and all three recurrences run
     in that pass.  When some series is longer than a block (a hot instrument),
-    the blocked scan below is used instead, so no task ever holds more than
-    one block of a series.  ``longest`` (the longest series' row count) may be
+    the blocked scan below is used instead, so no Python worker ever holds more
+    than one block of a series in memory.  ``longest`` (the longest series' row count) may be
     passed by a caller that measured it on a cheaper upstream frame.
     """
     block_rows = block_rows or EMA_BLOCK_ROWS
@@ -140,8 +140,9 @@ def add_ema_blocked(df: DataFrame, specs: dict[str, tuple[str, int]], keys: Sequ
     previous one gives A = b/(b+a), B = a*x/(b+a) with b = (1-a)^k.  Affine
     maps compose associatively, so:
 
-    1. rows are numbered by windows (spillable, no group in memory) and cut
-       into blocks of ``block_rows``; each block composes its maps locally
+    1. rows are numbered by windows (sort-based and spillable, so a long
+       series never has to fit in memory) and cut into blocks of
+       ``block_rows``; each block composes its maps locally
        (pandas, one block per task) giving every row (P, S) with
        y = P * y_in + S for the state y_in entering the block;
     2. the per-block totals (one row per block) are scanned per series to get
