@@ -6,12 +6,12 @@ import os
 
 import pytest
 
-from quarry.plans import electricity, library, market
+from quarry.plans import electricity, forecast, library, market
 from quarry.plans.sql import reference_sql
 from tests.compare import assert_same_rows, duck_tables
 
 QUERIES = {}
-for module in (electricity, market, library):
+for module in (electricity, market, library, forecast):
     for name in reference_sql():
         if hasattr(module, name) and name not in QUERIES:
             QUERIES[name] = getattr(module, name)
