@@ -13,5 +13,5 @@ HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
-    """{query name: SQL text} for every reference query in this folder."""
+    """{query name: SQL text} for every SQL file in this folder."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(HERE.glob("*.sql"))}

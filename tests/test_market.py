@@ -21,7 +21,7 @@ def _series(spark, prices, symbol="AAAA"):
     return spark.createDataFrame(rows, "symbol string, bar_ts timestamp_ntz, close double")
 
 
-def _ema_reference(xs, span):
+def _ema_by_recursion(xs, span):
     # The recursion written out: no value until the first price; at a price k rows
     # after the previous one, y = ((1-a)^k y + a x) / ((1-a)^k + a); a gap repeats y.
     a = 2.0 / (span + 1)
@@ -45,15 +45,15 @@ def test_macd_matches_the_recursion_with_gaps(spark):
     rng = random.Random(3)
     prices = [None, None] + [100 + rng.gauss(0, 2) if rng.random() > 0.15 else None for _ in range(120)]
     got = add_macd(_series(spark, prices), "close", ["symbol"], "bar_ts").orderBy("bar_ts").collect()
-    e12, e26 = _ema_reference(prices, 12), _ema_reference(prices, 26)
+    e12, e26 = _ema_by_recursion(prices, 12), _ema_by_recursion(prices, 26)
     line = [None if a is None else a - b for a, b in zip(e12, e26)]
-    sig = _ema_reference(line, 9)
+    sig = _ema_by_recursion(line, 9)
     for r, a, b, m, s in zip(got, e12, e26, line, sig):
         for v, w in ((r["ema_12"], a), (r["ema_26"], b), (r["macd"], m), (r["macd_signal"], s)):
             assert (v is None and w is None) or math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-9)
     small = add_macd(_series(spark, [10.0, None, 20.0]), "close", ["symbol"], "bar_ts")
     assert [round(r["ema_12"], 6) for r in small.orderBy("bar_ts").collect()][:1] == [10.0]
-    assert _ema_reference([10.0, None, 20.0], 7)[2] == pytest.approx(13.0769, abs=1e-4)
+    assert _ema_by_recursion([10.0, None, 20.0], 7)[2] == pytest.approx(13.0769, abs=1e-4)
 
 
 def test_trend_signals_and_returns_by_brute_force(spark):
