@@ -208,14 +208,14 @@ def raw_library(playlists: DataFrame, entries: DataFrame, saved: DataFrame, play
 
 
 def stage_feeds(playlists: DataFrame, entries: DataFrame, saved: DataFrame, played: DataFrame,
-                profiles: DataFrame) -> dict[str, DataFrame]:
+                profiles: DataFrame, materialise: bool = True) -> dict[str, DataFrame]:
     """Staged tables straight from the feeds, equal to staging the raw envelopes.
 
     Memberships, saved tracks and plays are typed from the parsed items without
     writing them back to JSON first; tracks, albums and artists are staged from
     the same object text the raw tables hold.
     """
-    core = library_core(playlists, entries, saved, played)
+    core = library_core(playlists, entries, saved, played, materialise)
     track_id = F.from_json("track", TRACK_KEYS)["id"]
     kept_pl = usable_playlist_items(core["playlist_items"])
     added_by = F.from_json("added_by", T.StructType([T.StructField("id", S)]))["id"]

@@ -57,11 +57,15 @@ def build_views_from(staged: dict[str, DataFrame], joined: dict[str, DataFrame])
     }
 
 
-def staged_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Staged tables typed straight from the landed feeds."""
+def staged_tables(spark: SparkSession, data_dir: str, materialise: bool = True) -> dict[str, DataFrame]:
+    """Staged tables typed straight from the landed feeds.
+
+    ``materialise`` writes the deduplicated tracks once; callers that read only
+    one staged table pass False and skip that write.
+    """
     f = feeds(spark, data_dir)
     return ops.stage_feeds(f["playlist_pages"], f["playlist_entries"], f["saved_entries"],
-                           f["play_entries"], f["artist_profiles"])
+                           f["play_entries"], f["artist_profiles"], materialise)
 
 
 def library_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -74,7 +78,7 @@ def library_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _staged(spark, data_dir, name):
-    return staged_tables(spark, data_dir)[name]
+    return staged_tables(spark, data_dir, materialise=False)[name]
 
 
 def tracks_staged(spark: SparkSession, data_dir: str) -> DataFrame:
