@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, language, pieces, quality_rules, token_counts, token_files, toxicity
+from quarry.llm import contamination, language, pieces, quality_rules, similarity_join, token_counts, \
+    token_files, toxicity
 from quarry.session import cut_lineage, work_path
 
 
@@ -71,3 +72,8 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of benchmark items and the documents that contain them."""
     return contamination.contaminated(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return similarity_join.similar_groups(table(spark, sf_dir, "documents"), fresh_path(spark, "similar_groups"))
