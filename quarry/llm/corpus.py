@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, language, pieces, quality_rules, similarity_join, token_counts, \
-    token_files, toxicity
+from quarry.llm import contamination, language, passages, pieces, quality_rules, repeated_bytes, \
+    similarity_join, token_counts, token_files, toxicity
 from quarry.session import cut_lineage, work_path
 
 
@@ -77,3 +77,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return similarity_join.similar_groups(table(spark, sf_dir, "documents"), fresh_path(spark, "similar_groups"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages that a document shares with an earlier one."""
+    return passages.repeated_passages(table(spark, sf_dir, "documents"), fresh_path(spark, "passages"))
+
+
+def texts_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of each document that earlier documents have in runs of 50, and a digest of the rest."""
+    cut = repeated_bytes.without_repeated_bytes(table(spark, sf_dir, "documents"), fresh_path(spark, "repeated_bytes"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
