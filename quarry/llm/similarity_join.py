@@ -4,8 +4,9 @@ Sets are banded by size, so similar sets are in one band or in neighbouring ones
 The features of a band are partitioned by hash into one part more than two similar
 sets can differ in features.  So one part at least is equal in both, and about a
 third are: a set's signatures are its features in each of 48 parts (of several
-partitions for small sets).  The chance that none of them agrees is about 1e-9 at
-the least similarity that counts.  Texts that share a signature are compared
+partitions for small sets).  A single feature is no signature, since a common line
+would give many texts the same one.  The chance that no signature agrees is about
+1e-7 at the least similarity that counts.  Texts that share a signature are compared
 exactly, each with a few that lead the signature's group rather than all with all.
 """
 
@@ -27,7 +28,7 @@ from quarry.llm.keyed import bucket_count, deal, meet, ranks, spread
 SIMILARITY = 75
 PARTS = 48
 #: Members of a signature's group that all its members are compared with.
-LEADERS = 6
+LEADERS = 12
 CELLS = 128
 
 
@@ -59,9 +60,10 @@ def signatures(features: np.ndarray, owner: np.ndarray, sizes: np.ndarray,
             if not len(cell):
                 continue
             begins = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-            cell = cell[begins]
+            several = np.diff(np.append(begins, len(cell))) > 1
+            sums, cell = np.add.reduceat(hashes, begins)[several], cell[begins[several]]
             place = (band[cell // PARTS] * 64 + turn) * PARTS + cell % PARTS
-            found.append(W.mix(np.add.reduceat(hashes, begins) + W.mix(place.astype(np.uint64))))
+            found.append(W.mix(sums + W.mix(place.astype(np.uint64))))
             owners.append(cell // PARTS)
     return np.concatenate(found), np.concatenate(owners)
 
