@@ -49,7 +49,7 @@ def spread(key: np.ndarray, order: np.ndarray, few: int) -> tuple[np.ndarray, np
 
 def deal(columns: dict[str, np.ndarray], by: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row for each bucket that a slice has entries for, with the entries' columns as lists."""
-    bucket = ((by >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    bucket = ((by >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     begins = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(bucket) else order

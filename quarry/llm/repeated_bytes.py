@@ -1,10 +1,11 @@
 """Exact removal of byte strings that an earlier document has, by buckets of suffixes.
 
 Only 50 bytes of a suffix matter, and most suffixes are the only ones of their kind.
-So a cover sample is ranked first: of every 50-byte window, the 24-byte string with
-the least hash, which is the same one wherever the window stands.  A window can
-only be repeated if its sample is.  The suffixes of such windows are then sorted
-bucket by bucket, by their sample, so no step holds more than one bucket.
+So a cover sample is ranked first: of every 50-byte window, the 20-byte string with
+the least hash, which is the same one wherever the window stands.  Neighbouring
+windows with one sample are a run.  A run that an earlier document has whole is
+settled at once.  Where a sample stands in runs that differ, the suffixes of these
+are sorted bucket by bucket, so no step holds more than one bucket.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from quarry.llm.batches import map_texts
 from quarry.llm.keyed import bucket_count, deal, meet, ranks, spread
 
 LENGTH = 50
-SAMPLE = 24
+SAMPLE = 20
 #: Low bits of a sample's rank hold its place, so the first of equal samples wins.
 PLACE = np.uint64((1 << 31) - 1)
 
@@ -44,13 +45,23 @@ def cover(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, (least[starts] & PLACE).astype(np.int64), hashes
 
 
-def _deal_samples(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _window_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each run, the hash of its sample and that of all its bytes."""
+    starts, places, hashes = cover(raw, offsets)
+    new = np.ones(len(starts) + 1, bool)
+    new[1:-1] = (places[1:] != places[:-1]) | (starts[1:] != starts[:-1] + 1)
+    cuts = np.flatnonzero(new)
+    low, high = starts[cuts[:-1]], starts[cuts[1:] - 1]
+    return low, high, hashes[places[cuts[:-1]]], W.span_hashes(raw, low, high + LENGTH, lower=False)
+
+
+def _deal_runs(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
-    _, places, hashes = cover(raw, offsets)
-    places = np.unique(places)
-    owner = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, places, "right") - 1]
-    at, keys = spread(hashes[places], owner, 2)
-    return deal({"key": keys, "sample": hashes[places][at], "doc_id": owner[at]}, keys, buckets)
+    low, _, samples, runs = _window_runs(raw, offsets)
+    owner = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, low, "right") - 1]
+    at, keys = spread(samples, owner, 2)
+    # The bucket tells the other half of the key.
+    return deal({"key": keys.astype(np.uint32).view(np.int32), "run": runs[at], "doc_id": owner[at]}, keys, buckets)
 
 
 def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray) -> pa.RecordBatch:
@@ -63,49 +74,59 @@ def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray)
                             **{k: pa.ListArray.from_arrays(cuts, pa.array(v)) for k, v in columns.items()}})
 
 
-def _shared_samples(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """The samples of each document that another one has."""
-    owner = columns["doc_id"]
-    order, first, place = ranks(columns["key"].view(np.uint64), owner)
+def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too."""
+    owner, runs = columns["doc_id"], columns["run"].view(np.uint64)
+    key = columns["key"].astype(np.uint64)
+    order, first, _ = ranks(W.mix(key ^ runs), owner)
+    settled = np.zeros(len(owner), bool)
+    settled[order] = owner[order] > owner[order[first]]
+    order, first, _ = ranks(key, runs)
     size = np.bincount(first, minlength=len(order))[first] if len(order) else first
-    shared = order[owner[order[first]] != owner[order[first + size - 1]]]
-    doc, samples = owner[shared], columns["sample"][shared]
-    order = np.lexsort((samples, doc))
-    return _lists(doc[order, None], {"samples": samples[order]})
+    differ = np.zeros(len(owner), bool)
+    differ[order] = runs[order[first]] != runs[order[first + size - 1]]
+    at = np.flatnonzero(settled | differ)
+    at = at[np.argsort(owner[at], kind="stable")]
+    return _lists(owner[at, None], {"runs": columns["run"][at], "settled": settled[at], "differ": differ[at]})
 
 
 def _deal_windows(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
-    starts, places, hashes = cover(raw, offsets)
-    shared = np.isin(hashes[places], batch.column("samples").flatten().to_numpy().view(np.uint64))
-    starts, sample = starts[shared], hashes[places[shared]]
-    text = np.searchsorted(offsets, starts, "right") - 1
-    owner, row = (batch.column(x).to_numpy()[text] for x in ("doc_id", "row"))
+    low, high, samples, runs = _window_runs(raw, offsets)
+    text = np.searchsorted(offsets, low, "right") - 1
+    told = batch.column("runs")
+    of = np.repeat(np.arange(len(told)), np.diff(told.offsets.to_numpy()))
+    asked = W.mix(told.flatten().to_numpy().view(np.uint64) + of.astype(np.uint64) * W.BASE)
+    own = W.mix(runs + text.astype(np.uint64) * W.BASE)
+    settled, differ = (np.isin(own, asked[batch.column(x).flatten().to_numpy(zero_copy_only=False)])
+                       for x in ("settled", "differ"))
+    count = np.where(differ, high - low + 1, 0)
+    run = np.repeat(np.arange(len(low)), count)
+    starts = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
     windows = W.span_hashes(raw, starts, starts + LENGTH, lower=False)
-    order, first, _ = ranks(windows, owner)
-    known = np.zeros(len(order), bool)
-    known[order] = owner[order] > owner[order[first]]
-    # What this slice already settles is dealt apart, so a frequent window goes on once for each slice.
-    salt = W.mix(np.array([len(raw)], np.uint64) * W.BASE)
-    by = np.where(known, W.mix(sample ^ salt), sample)
-    windows = np.where(known, np.uint64(0), windows)
-    return deal({"key": windows, "doc_id": owner, "row": row, "at": (starts - offsets[text]).astype(np.int32),
-                 "known": known.astype(np.int8)}, by, buckets)
+    whole = np.flatnonzero(settled)
+    run, starts = np.concatenate((run, whole)), np.concatenate((starts, low[whole]))
+    owner, row = (batch.column(x).to_numpy()[text[run]] for x in ("doc_id", "row"))
+    # A settled run is one entry with its length; each other window is an entry in the bucket of its sample.
+    size = np.concatenate((np.zeros(len(windows), np.int64), (high - low)[whole] + 1)).astype(np.int32)
+    return deal({"key": np.concatenate((windows, np.zeros(len(whole), np.uint64))), "doc_id": owner, "row": row,
+                 "at": (starts - offsets[text[run]]).astype(np.int32), "settled": size},
+                np.where(size > 0, own[run], samples[run]), buckets)
 
 
 def _repeated(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Runs of bytes to remove, for each document."""
-    owner, known = columns["doc_id"], columns["known"] > 0
-    order, first, _ = ranks(np.where(known, 0, columns["key"]).view(np.uint64), owner)
-    gone = known.copy()
-    gone[order] |= (columns["key"][order] != 0) & (owner[order] > owner[order[first]])
-    owner, row, at = owner[gone], columns["row"][gone], columns["at"][gone].astype(np.int64)
+    owner, size = columns["doc_id"], columns["settled"].astype(np.int64)
+    order, first, _ = ranks(columns["key"].view(np.uint64), owner)
+    gone = size > 0
+    gone[order] |= (size[order] == 0) & (owner[order] > owner[order[first]])
+    owner, row, at, size = owner[gone], columns["row"][gone], columns["at"][gone].astype(np.int64), size[gone]
     order = np.lexsort((at, row, owner))
-    doc, at = np.stack((owner[order], row[order]), 1), at[order]
+    doc, at, end = np.stack((owner[order], row[order]), 1), at[order], (at + np.maximum(size, 1))[order]
     new = np.ones(len(at) + 1, bool)
-    new[1:-1] = (doc[1:] != doc[:-1]).any(1) | (at[1:] > at[:-1] + 1)
+    new[1:-1] = (doc[1:] != doc[:-1]).any(1) | (at[1:] != end[:-1])
     low, high = np.flatnonzero(new)[:-1], np.flatnonzero(new)[1:] - 1
-    return _lists(doc[low], {"begins": at[low], "ends": at[high] + LENGTH}, row=doc[low, 1])
+    return _lists(doc[low], {"begins": at[low], "ends": end[high] + LENGTH - 1}, row=doc[low, 1])
 
 
 def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -143,12 +164,12 @@ def without_repeated_bytes(docs: DataFrame, path: str) -> DataFrame:
     buckets = bucket_count(spark)
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     long = rows.where(f"doc_id is not null and octet_length(text) >= {LENGTH}")
-    samples = meet(map_texts(long, partial(_deal_samples, buckets), "bucket int, key array<long>, sample array<long>, "
-                                                                    "doc_id array<long>"),
-                   _shared_samples, "doc_id long, samples array<long>")
-    samples = samples.groupBy("doc_id").agg(F.flatten(F.collect_list("samples")).alias("samples"))
-    meet(map_texts(long.join(samples, "doc_id"), partial(_deal_windows, buckets),
-                   "bucket int, key array<long>, doc_id array<long>, row array<long>, at array<int>, known array<tinyint>"),
+    told = (meet(map_texts(long, partial(_deal_runs, buckets),
+                           "bucket int, key array<int>, run array<long>, doc_id array<long>"),
+                 _settled_and_open, "doc_id long, runs array<long>, settled array<boolean>, differ array<boolean>")
+            .groupBy("doc_id").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in ("runs", "settled", "differ"))))
+    meet(map_texts(long.join(told, "doc_id"), partial(_deal_windows, buckets),
+                   "bucket int, key array<long>, doc_id array<long>, row array<long>, at array<int>, settled array<int>"),
          _repeated, "doc_id long, row long, begins array<long>, ends array<long>").write.parquet(f"{path}/runs")
     runs = (spark.read.parquet(f"{path}/runs").groupBy("doc_id", "row")
             .agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends")))
