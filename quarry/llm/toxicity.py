@@ -79,7 +79,7 @@ class ToxicityModel:
 
     def score(self, batch: pa.RecordBatch) -> np.ndarray:
         texts, numbers, count, n_words = _counts(self.features, batch)
-        total = np.bincount(texts, np.log1p(count) * self.weights[numbers], len(n_words))
+        total = np.bincount(texts, np.log1p(count) * self.weights[numbers], len(n_words)).astype(float)
         total += self.weights[-2] * np.log1p(n_words) + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
