@@ -73,8 +73,8 @@ def loaded_at_literal(loaded_at: dt.datetime | None = None):
     value = loaded_at or DEFAULT_LOADED_AT
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    text = value.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(text))
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((value - epoch) // dt.timedelta(microseconds=1)))
 
 
 def raw_bill_envelope(bill_pages: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

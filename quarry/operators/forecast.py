@@ -141,9 +141,13 @@ class LinearForecast:
 
     @classmethod
     def fit(cls, train: DataFrame, alpha: float = 0.0) -> "LinearForecast":
-        return cls(*solve_least_squares(gram_totals(train), alpha))
+        gram = gram_totals(train)
+        return cls(*solve_least_squares(gram, alpha)) if gram.size else cls(0.0, [])
 
     def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``; a model fitted on no rows predicts none."""
+        if not self.coefficients:
+            return df.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
         return df.withColumn("prediction", linear_prediction(self.intercept, self.coefficients))
 
     def save(self, spark, path: str) -> None:

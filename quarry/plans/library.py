@@ -8,6 +8,7 @@ mart as one lazy plan; the query functions pick from it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,27 +34,26 @@ def raw_tables(spark: SparkSession, data_dir: str, loaded_at: dt.datetime | None
                            f["play_entries"], f["artist_profiles"], loaded_at)
 
 
-def build_views(staged: dict[str, DataFrame], profiles: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Joined views and marts from staged tables (all lazy)."""
-    taa = ops.track_artist_album(staged["tracks"], staged["albums"], staged["artists"])
-    enriched = ops.playlist_tracks_enriched(staged["playlist_tracks"], staged["playlists"], taa)
-    return build_views_from(staged, {"track_artist_album": taa, "playlist_tracks_enriched": enriched})
+class Views(dict):
+    """Tables by name; each one is built when it is first read."""
+
+    def __init__(self, tables: dict[str, DataFrame], builders: dict[str, Callable[[], DataFrame]]):
+        super().__init__(tables)
+        self.builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = self[name] = self.builders[name]()
+        return table
 
 
-def build_views_from(staged: dict[str, DataFrame], joined: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Marts over given joined views (track_artist_album, playlist_tracks_enriched)."""
-    taa, enriched = joined["track_artist_album"], joined["playlist_tracks_enriched"]
-    similarity = ops.playlist_similarity(enriched, staged["playlists"])
-    profile = ops.playlist_profile(enriched, staged["playlists"])
-    concentration = ops.artist_concentration(taa, enriched, staged["artists"])
+def mart_builders(staged: dict[str, DataFrame], taa: DataFrame, enriched: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each mart over the two joined views."""
     return {
-        "track_artist_album": taa,
-        "playlist_tracks_enriched": enriched,
-        "library_summary": ops.library_summary(staged),
-        "artist_concentration": concentration,
-        "playlist_similarity": similarity,
-        "release_year_trends": ops.release_year_trends(staged["tracks"], staged["albums"]),
-        "playlist_profile": profile,
+        "library_summary": lambda: ops.library_summary(staged),
+        "artist_concentration": lambda: ops.artist_concentration(taa, enriched, staged["artists"]),
+        "playlist_similarity": lambda: ops.playlist_similarity(enriched, staged["playlists"]),
+        "release_year_trends": lambda: ops.release_year_trends(staged["tracks"], staged["albums"]),
+        "playlist_profile": lambda: ops.playlist_profile(enriched, staged["playlists"]),
     }
 
 
@@ -69,12 +69,12 @@ def staged_tables(spark: SparkSession, data_dir: str, materialise: bool = True)
 
 
 def library_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Staged tables, the two joined views and the marts of one library (lazy)."""
+    """Staged tables, the two joined views and the marts of one library, each mart built when it is read."""
     staged = staged_tables(spark, data_dir)
-    out = {f"stg_{k}": v for k, v in staged.items()}
-    out.update(build_views(staged))
-    out["_staged"] = staged
-    return out
+    taa = ops.track_artist_album(staged["tracks"], staged["albums"], staged["artists"])
+    enriched = ops.playlist_tracks_enriched(staged["playlist_tracks"], staged["playlists"], taa)
+    return Views({**{f"stg_{k}": v for k, v in staged.items()}, "track_artist_album": taa,
+                  "playlist_tracks_enriched": enriched, "_staged": staged}, mart_builders(staged, taa, enriched))
 
 
 def _staged(spark, data_dir, name):
@@ -208,7 +208,8 @@ def materialised(staged: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], di
     staged = {k: cut_lineage(v) for k, v in staged.items()}
     taa = cut_lineage(ops.track_artist_album(staged["tracks"], staged["albums"], staged["artists"]))
     enriched = cut_lineage(ops.playlist_tracks_enriched(staged["playlist_tracks"], staged["playlists"], taa))
-    return staged, build_views_from(staged, {"track_artist_album": taa, "playlist_tracks_enriched": enriched})
+    marts = {name: build() for name, build in mart_builders(staged, taa, enriched).items()}
+    return staged, {"track_artist_album": taa, "playlist_tracks_enriched": enriched, **marts}
 
 
 def library_checks(spark: SparkSession, data_dir: str) -> DataFrame:

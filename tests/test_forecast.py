@@ -108,3 +108,10 @@ def test_leaderboard_winner_is_saved_and_reloads(spark, data_root, scratch):
     over = forecast.prediction_overview(spark, d, scratch).first()
     assert over["developments"] == sorted(best.development_name.dropna().unique())
     assert over["axis_max"] == pytest.approx(max(best.actual_kwh.max(), best.predicted_kwh.max()))
+
+
+def test_least_squares_without_training_rows_predicts_nothing(spark):
+    from quarry.operators.forecast import LinearForecast
+    rows = spark.createDataFrame([([1.0, 2.0], 3.0)], "features array<double>, label double")
+    for alpha in (0.0, 1.0):
+        assert LinearForecast.fit(rows.limit(0), alpha).predict(rows).count() == 0

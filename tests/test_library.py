@@ -48,3 +48,19 @@ def test_marts_build_gates_writes_on_checks(spark, data_root, scratch):
     assert written == all(checks.values())
     library.library_marts_build(spark, d, scratch, warn_only=True)
     assert os.path.exists(os.path.join(scratch, "marts", "playlist_profile"))
+
+
+def test_marts_are_built_only_when_read(spark, data_root, monkeypatch):
+    from quarry.plans import library as plans
+
+    def refuse(*_):
+        raise AssertionError("similarity was built")
+
+    monkeypatch.setattr(plans.ops, "playlist_similarity", refuse)
+    assert plans.release_year_trends(spark, f"{data_root}/sf0.001").count() > 0
+    summary = plans.library_summary(spark, f"{data_root}/sf0.001").first()
+    staged = plans.staged_tables(spark, f"{data_root}/sf0.001")
+    assert summary.playlist_count == staged["playlists"].count()
+    assert summary.unique_track_count == staged["tracks"].count()
+    by_album = staged["tracks"].groupBy("album_id").count()
+    assert summary.singleton_album_count == by_album.where("count = 1").count()
