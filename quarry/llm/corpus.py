@@ -86,5 +86,5 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def texts_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes of each document that earlier documents have in runs of 50, and a digest of the rest."""
-    cut = repeated_bytes.without_repeated_bytes(table(spark, sf_dir, "documents"), fresh_path(spark, "repeated_bytes"))
+    cut = repeated_bytes.without_repeated_bytes(table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

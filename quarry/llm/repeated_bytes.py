@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ LENGTH = 50
 SAMPLE = 20
 #: Low bits of a sample's rank hold its place, so the first of equal samples wins.
 PLACE = np.uint64((1 << 31) - 1)
+SETTLED, DIFFERS = np.uint64(1), np.uint64(2)
 
 
 def cover(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,13 +57,22 @@ def _window_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return low, high, hashes[places[cuts[:-1]]], W.span_hashes(raw, low, high + LENGTH, lower=False)
 
 
+def _halves(ids: np.ndarray) -> dict[str, np.ndarray]:
+    """Ids as two columns: the high halves are mostly equal, so they take no room when compressed."""
+    return {"id_low": ids.astype(np.uint32).view(np.int32), "id_high": (ids >> 32).astype(np.int32)}
+
+
+def _whole(columns: dict[str, np.ndarray]) -> np.ndarray:
+    return columns["id_high"].astype(np.int64) << 32 | columns["id_low"].view(np.uint32).astype(np.int64)
+
+
 def _deal_runs(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
     low, _, samples, runs = _window_runs(raw, offsets)
     owner = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, low, "right") - 1]
     at, keys = spread(samples, owner, 2)
     # The bucket tells the other half of the key.
-    return deal({"key": keys.astype(np.uint32).view(np.int32), "run": runs[at], "doc_id": owner[at]}, keys, buckets)
+    return deal({"key": keys.astype(np.uint32).view(np.int32), "run": runs[at], **_halves(owner[at])}, keys, buckets)
 
 
 def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray) -> pa.RecordBatch:
@@ -75,8 +86,11 @@ def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray)
 
 
 def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too."""
-    owner, runs = columns["doc_id"], columns["run"].view(np.uint64)
+    """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too.
+
+    The two lowest bits of a run's hash give way to SETTLED and DIFFERS.
+    """
+    owner, runs = _whole(columns), columns["run"].view(np.uint64)
     key = columns["key"].astype(np.uint64)
     order, first, _ = ranks(W.mix(key ^ runs), owner)
     settled = np.zeros(len(owner), bool)
@@ -87,46 +101,55 @@ def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     differ[order] = runs[order[first]] != runs[order[first + size - 1]]
     at = np.flatnonzero(settled | differ)
     at = at[np.argsort(owner[at], kind="stable")]
-    return _lists(owner[at, None], {"runs": columns["run"][at], "settled": settled[at], "differ": differ[at]})
+    told = runs[at] & ~(SETTLED | DIFFERS) | settled[at] * SETTLED | differ[at] * DIFFERS
+    return _lists(owner[at, None], {"told": told.view(np.int64)})
 
 
 def _deal_windows(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
     low, high, samples, runs = _window_runs(raw, offsets)
     text = np.searchsorted(offsets, low, "right") - 1
-    told = batch.column("runs")
-    of = np.repeat(np.arange(len(told)), np.diff(told.offsets.to_numpy()))
-    asked = W.mix(told.flatten().to_numpy().view(np.uint64) + of.astype(np.uint64) * W.BASE)
-    own = W.mix(runs + text.astype(np.uint64) * W.BASE)
-    settled, differ = (np.isin(own, asked[batch.column(x).flatten().to_numpy(zero_copy_only=False)])
-                       for x in ("settled", "differ"))
-    count = np.where(differ, high - low + 1, 0)
-    run = np.repeat(np.arange(len(low)), count)
-    starts = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    told = batch.column("told")
+    of = np.repeat(np.arange(len(told)), pc.list_value_length(told).fill_null(0).to_numpy(zero_copy_only=False))
+    told = told.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+
+    def of_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        return W.mix((hashes & ~(SETTLED | DIFFERS)) + texts.astype(np.uint64) * W.BASE)
+
+    own, asked = of_text(runs, text), of_text(told, of)
+    settled, differ = (np.flatnonzero(np.isin(own, asked[told & state > 0])) for state in (SETTLED, DIFFERS))
+    # A settled run is one entry with its length; the others have an entry for each window, in their sample's bucket.
+    count = (high - low + 1)[differ]
+    starts = np.repeat(low[differ] - np.cumsum(count) + count, count) + np.arange(count.sum())
     windows = W.span_hashes(raw, starts, starts + LENGTH, lower=False)
-    whole = np.flatnonzero(settled)
-    run, starts = np.concatenate((run, whole)), np.concatenate((starts, low[whole]))
-    owner, row = (batch.column(x).to_numpy()[text[run]] for x in ("doc_id", "row"))
-    # A settled run is one entry with its length; each other window is an entry in the bucket of its sample.
-    size = np.concatenate((np.zeros(len(windows), np.int64), (high - low)[whole] + 1)).astype(np.int32)
-    return deal({"key": np.concatenate((windows, np.zeros(len(whole), np.uint64))), "doc_id": owner, "row": row,
-                 "at": (starts - offsets[text[run]]).astype(np.int32), "settled": size},
-                np.where(size > 0, own[run], samples[run]), buckets)
+    run, none = np.concatenate((differ, settled)), np.zeros(len(settled), np.uint64)
+    entries = np.concatenate((count, none.astype(np.int64) + 1))
+    by = np.concatenate((samples[differ], own[settled]))
+    ids, rows = (batch.column(x).fill_null(0).to_numpy()[text[run]] for x in ("doc_id", "row"))
+    size = np.concatenate((np.zeros(len(differ), np.int64), (high - low)[settled] + 1))
+    runs = deal({**_halves(ids), "row": rows, "at": (low[run] - offsets[text[run]]).astype(np.int32),
+                 "entries": entries.astype(np.int32), "settled": size.astype(np.int32)}, by, buckets)
+    keys = deal({"key": np.concatenate((windows, none))}, np.repeat(by, entries), buckets)
+    return runs.append_column("key", keys.column("key"))
 
 
 def _repeated(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Runs of bytes to remove, for each document."""
-    owner, size = columns["doc_id"], columns["settled"].astype(np.int64)
+    entries = columns["entries"]
+    run = np.repeat(np.arange(len(entries)), entries)
+    at = columns["at"][run] + np.arange(len(run)) - np.repeat(np.cumsum(entries) - entries, entries)
+    owner, row, size = _whole(columns)[run], columns["row"][run], columns["settled"].astype(np.int64)[run]
     order, first, _ = ranks(columns["key"].view(np.uint64), owner)
     gone = size > 0
     gone[order] |= (size[order] == 0) & (owner[order] > owner[order[first]])
-    owner, row, at, size = owner[gone], columns["row"][gone], columns["at"][gone].astype(np.int64), size[gone]
+    owner, row, at, size = owner[gone], row[gone], at[gone], size[gone]
     order = np.lexsort((at, row, owner))
     doc, at, end = np.stack((owner[order], row[order]), 1), at[order], (at + np.maximum(size, 1))[order]
     new = np.ones(len(at) + 1, bool)
     new[1:-1] = (doc[1:] != doc[:-1]).any(1) | (at[1:] != end[:-1])
     low, high = np.flatnonzero(new)[:-1], np.flatnonzero(new)[1:] - 1
-    return _lists(doc[low], {"begins": at[low], "ends": end[high] + LENGTH - 1}, row=doc[low, 1])
+    return _lists(doc[low], {"begins": at[low].astype(np.int32), "ends": (end[high] + LENGTH - 1).astype(np.int32)},
+                  row=doc[low, 1])
 
 
 def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -151,27 +174,29 @@ def _remove(batch: pa.RecordBatch) -> pa.RecordBatch:
                             "kept": pa.array(kept, pa.binary())})
 
 
-def without_repeated_bytes(docs: DataFrame, path: str) -> DataFrame:
+def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row of ``docs`` (doc_id, text).
 
     A byte is removed if a 50-byte string that covers it also starts in a row with a
     smaller doc_id; ``kept`` holds the other bytes and can end inside a character.
     A null text is empty.  Rows without doc_id keep all bytes and count for no other
-    row; rows that share an id do not affect each other.  Intermediate tables are
-    written under ``path``.
+    row; rows that share an id do not affect each other.
     """
-    spark = docs.sparkSession
-    buckets = bucket_count(spark)
+    buckets = bucket_count(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
-    long = rows.where(f"doc_id is not null and octet_length(text) >= {LENGTH}")
-    told = (meet(map_texts(long, partial(_deal_runs, buckets),
-                           "bucket int, key array<int>, run array<long>, doc_id array<long>"),
-                 _settled_and_open, "doc_id long, runs array<long>, settled array<boolean>, differ array<boolean>")
-            .groupBy("doc_id").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in ("runs", "settled", "differ"))))
-    meet(map_texts(long.join(told, "doc_id"), partial(_deal_windows, buckets),
-                   "bucket int, key array<long>, doc_id array<long>, row array<long>, at array<int>, settled array<int>"),
-         _repeated, "doc_id long, row long, begins array<long>, ends array<long>").write.parquet(f"{path}/runs")
-    runs = (spark.read.parquet(f"{path}/runs").groupBy("doc_id", "row")
-            .agg(F.flatten(F.collect_list("begins")).alias("begins"), F.flatten(F.collect_list("ends")).alias("ends")))
-    return map_texts(rows.join(runs, ["doc_id", "row"], "left").select("doc_id", "text", "begins", "ends"), _remove,
-                     "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    told = (meet(map_texts(rows.where(f"doc_id is not null and octet_length(text) >= {LENGTH}"),
+                           partial(_deal_runs, buckets),
+                           "bucket int, key array<int>, run array<long>, id_low array<int>, id_high array<int>"),
+                 _settled_and_open, "doc_id long, told array<long>")
+            .groupBy("doc_id").agg(F.flatten(F.collect_list("told")).alias("told")))
+    # Both joins read this one shuffle of the texts; outer joins, since a filter on either side would make it two.
+    texts = rows.repartition("doc_id")
+    runs = (meet(map_texts(texts.join(told, "doc_id", "left"), partial(_deal_windows, buckets),
+                           "bucket int, id_low array<int>, id_high array<int>, row array<long>, at array<int>, "
+                           "entries array<int>, settled array<int>, key array<long>"),
+                 _repeated, "doc_id long, row long, begins array<int>, ends array<int>")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("row", "begins", "ends")).alias("runs")))
+    own = F.filter("runs", lambda run: run["row"] == F.col("row"))
+    return map_texts(texts.join(runs, "doc_id", "left")
+                     .select("doc_id", "text", *(F.flatten(own[x]).alias(x) for x in ("begins", "ends"))),
+                     _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

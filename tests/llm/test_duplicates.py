@@ -71,12 +71,24 @@ def _without_repeats(rows):
 
 
 @pytest.mark.parametrize("seed", [3, 4])
-def test_repeated_bytes_match_brute_force(spark, scratch, seed):
+def test_repeated_bytes_match_brute_force(spark, seed):
     rows = T.rows(seed)
-    got = repeated_bytes.without_repeated_bytes(spark.createDataFrame(rows, T.SCHEMA).repartition(6), f"{scratch}/a")
+    got = repeated_bytes.without_repeated_bytes(spark.createDataFrame(rows, T.SCHEMA).repartition(6))
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got.collect()} == _without_repeats(rows)
 
 
+def test_repeated_bytes_of_rows_that_share_an_id_or_have_none(spark):
+    rng = random.Random(9)
+    first, second = (" ".join(T.words(rng, 30)) for _ in range(2))
+    large = 1 << 60
+    docs = spark.createDataFrame([(-4, first), (large, first), (large, first), (large, second), (large + 1, second),
+                                  (None, first), (None, None)], "doc_id long, text string")
+    got = repeated_bytes.without_repeated_bytes(docs).collect()
+    a, b = len(first.encode()), len(second.encode())
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in got) == sorted(
+        [(-4, a, 0), (large, a, a), (large, a, a), (large, b, 0), (large + 1, b, b), (0, a, 0), (0, 0, 0)])
+
+
 def test_shared_passages_stay_in_the_first_document_only(spark, scratch):
     rng = random.Random(5)
     passage = T.sentences(rng, 8)
@@ -105,5 +117,5 @@ def test_components_match_brute_force(spark):
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], T.SCHEMA)
     assert similarity_join.similar_groups(docs, f"{scratch}/a").count() == 0
-    assert repeated_bytes.without_repeated_bytes(docs, f"{scratch}/b").count() == 0
+    assert repeated_bytes.without_repeated_bytes(docs).count() == 0
     assert passages.repeated_passages(docs, f"{scratch}/c").count() == 0
