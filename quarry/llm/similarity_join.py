@@ -8,6 +8,8 @@ partitions for small sets).  A single feature is no signature, since a common li
 would give many texts the same one.  The chance that no signature agrees is about
 1e-7 at the least similarity that counts.  Texts that share a signature are compared
 exactly, each with a few that lead the signature's group rather than all with all.
+A first round takes one leader, which joins most copies; the second takes more, but
+only for texts that are not yet in one component.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,39 +76,41 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([W.mix(W.mix(x).sum(keepdims=True) + np.uint64(len(x)))[0] for x in sets], np.uint64)
 
 
-def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _describe(similarity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
+    sizes = np.array([len(x) for x in sets], np.int64)
     cells = [np.minimum(np.bincount((x >> np.uint64(20)).astype(np.int64) % CELLS, minlength=CELLS), 255)
              .astype(np.uint8).tobytes() for x in sets]
+    keys, owner = signatures(np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes),
+                             sizes, similarity)
+    cuts = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sets))))
+    keys = keys[np.argsort(owner, kind="stable")].view(np.int64)
     return pa.record_batch({
-        "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-        "set_id": pa.array(_set_ids(sets).view(np.int64)), "cells": pa.array(cells, pa.binary())})
+        "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes),
+        "set_id": pa.array(_set_ids(sets).view(np.int64)), "cells": pa.array(cells, pa.binary()),
+        "signatures": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys))})
 
 
-def _deal_signatures(buckets: int, similarity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
-    ids = _set_ids(sets)
-    _, which = np.unique(ids, return_index=True)
-    sets = [sets[i] for i in which]
-    sizes = np.array([len(x) for x in sets], np.int64)
-    keys, owner = signatures(np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes),
-                             sizes, similarity)
-    owner = ids[which][owner]
-    at, keys = spread(keys, W.mix(owner), LEADERS)
-    return deal({"key": keys, "set_id": owner[at]}, keys, buckets)
+def _deal_signatures(buckets: int, leaders: int, batches):
+    for batch in batches:
+        listed = batch.column("signatures")
+        of = np.repeat(np.arange(len(listed)), pc.list_value_length(listed).to_numpy())
+        owner, component = (batch.column(x).to_numpy()[of] for x in ("set_id", "component"))
+        at, keys = spread(listed.flatten().to_numpy().view(np.uint64), W.mix(owner.view(np.uint64)), leaders)
+        yield deal({"key": keys, "set_id": owner[at], "component": component[at]}, keys, buckets)
 
 
-def _candidates(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Pairs of each text with the leaders of its groups, once for each pair."""
+def _candidates(leaders: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Pairs of each text with the leaders of its groups that are in other components, once for each pair."""
     key, owner = columns["key"].view(np.uint64), columns["set_id"]
     order, first, place = ranks(key, W.mix(owner.view(np.uint64)))
-    owner = owner[order]
+    owner, component = owner[order], columns["component"][order]
     pairs = [np.zeros((0, 2), np.int64)]
-    for leader in range(LEADERS):
+    for leader in range(leaders):
         later = np.flatnonzero(place > leader)
+        later = later[component[later] != component[first[later] + leader]]
         pairs.append(np.stack((owner[later], owner[first[later] + leader]), 1))
     pairs = np.sort(np.concatenate(pairs), 1)
-    pairs = pairs[pairs[:, 0] < pairs[:, 1]]
     pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
     new = np.ones(len(pairs), bool)
     new[1:] = (pairs[1:] != pairs[:-1]).any(1)
@@ -126,8 +131,40 @@ def _near(similarity: int, batches):
 
 def _shingle_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
-    return pa.record_batch({"set_id": batch.column("set_id"),
-                            "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
+    found = pa.record_batch({"set_id": batch.column("set_id"),
+                             "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
+    # Rows may share an id, but only those with this very set are meant.
+    return found.filter(pa.array(_set_ids(sets).view(np.int64) == batch.column("set_id").to_numpy()))
+
+
+def _links(docs: DataFrame, sets: DataFrame, placed: DataFrame, leaders: int, path: str,
+           similarity: int) -> DataFrame:
+    """Similar pairs (a, b) of each text and the ``leaders`` of its signatures, where ``placed`` has them apart."""
+    spark = docs.sparkSession
+    dealt = placed.select("set_id", "component", "signatures").mapInArrow(
+        partial(_deal_signatures, bucket_count(spark), leaders),
+        "bucket int, key array<long>, set_id array<long>, component array<long>")
+    (meet(dealt, partial(_candidates, leaders), "a long, b long").distinct()
+     .join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("cells_a")), "a")
+     .join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("cells_b")), "b")
+     .mapInArrow(partial(_near, similarity), "a long, b long").write.parquet(f"{path}/pairs"))
+    pairs = spark.read.parquet(f"{path}/pairs")
+    # Written, so that the size is known: Spark then shuffles the texts only if very many are named.
+    (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+     .join(sets.select("set_id", "doc_id"), "set_id").write.parquet(f"{path}/named"))
+    texts = map_texts(docs.join(spark.read.parquet(f"{path}/named"), "doc_id"), _shingle_sets,
+                      "set_id long, shingles array<long>")
+    (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+     .join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+     .withColumn("shared", F.size(F.array_intersect("x", "y")))
+     .where(100 * F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared")))
+     .select("a", "b").write.parquet(f"{path}/links"))
+    return spark.read.parquet(f"{path}/links")
+
+
+def _with_component(sets: DataFrame, links: DataFrame) -> DataFrame:
+    return (sets.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
 
 
 def similar_groups(docs: DataFrame, path: str, similarity: int = SIMILARITY) -> DataFrame:
@@ -142,28 +179,17 @@ def similar_groups(docs: DataFrame, path: str, similarity: int = SIMILARITY) ->
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    map_texts(docs, _describe, "doc_id long, n_shingles long, set_id long, cells binary").write.parquet(f"{path}/sets")
-    rows = spark.read.parquet(f"{path}/sets")
-    full = rows.where("n_shingles > 0")
-    sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                                      F.first("cells").alias("cells"))
-    dealt = map_texts(docs, partial(_deal_signatures, bucket_count(spark), similarity),
-                      "bucket int, key array<long>, set_id array<long>")
-    (meet(dealt, _candidates, "a long, b long").distinct()
-     .join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("cells_a")), "a")
-     .join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("cells_b")), "b")
-     .mapInArrow(partial(_near, similarity), "a long, b long").write.parquet(f"{path}/pairs"))
-    pairs = spark.read.parquet(f"{path}/pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = named.join(sets.select("set_id", "doc_id"), "set_id")
-    texts = map_texts(docs.join(chosen, "doc_id"), _shingle_sets, "set_id long, shingles array<long>")
-    links = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-             .withColumn("shared", F.size(F.array_intersect("x", "y")))
-             .where(100 * F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))))
-    groups = components(links.select("a", "b"))
-    owned = (sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
+    map_texts(docs, partial(_describe, similarity),
+              "doc_id long, n_shingles long, set_id long, cells binary, signatures array<long>"
+              ).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    (rows.where("n_shingles > 0").groupBy("set_id")
+     .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("cells").alias("cells"),
+          F.first("signatures").alias("signatures")).write.parquet(f"{path}/sets"))
+    sets = spark.read.parquet(f"{path}/sets")
+    first = _links(docs, sets, sets.withColumn("component", F.col("set_id")), 1, f"{path}/first", similarity)
+    second = _links(docs, sets, _with_component(sets, first), LEADERS, f"{path}/second", similarity)
+    owned = _with_component(sets.select("set_id", "doc_id"), first.unionByName(second))
     least = owned.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     owned = owned.join(least, "component").select("set_id", "component_id")
     return (rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))

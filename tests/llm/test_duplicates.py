@@ -55,6 +55,15 @@ def test_repeated_rows_and_missing_ids(spark, scratch):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (5, 5), (9, 5)]
 
 
+def test_rows_that_share_an_id_but_not_the_text(spark, scratch):
+    rng = random.Random(8)
+    first, second = T.words(rng, 80), T.words(rng, 80)
+    docs = spark.createDataFrame([(1, " ".join(first)), (1, " ".join(second)), (2, " ".join([*first, "more"])),
+                                  (3, " ".join(T.words(rng, 80)))], "doc_id long, text string")
+    got = similarity_join.similar_groups(docs, f"{scratch}/a").collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def _without_repeats(rows):
     seen, out = set(), {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: r[0]):
