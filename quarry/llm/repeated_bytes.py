@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import words as W
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import SLICE_BYTES, map_texts
 from quarry.llm.keyed import bucket_count, deal, meet, ranks, spread
 
 LENGTH = 50
@@ -66,13 +66,19 @@ def _whole(columns: dict[str, np.ndarray]) -> np.ndarray:
     return columns["id_high"].astype(np.int64) << 32 | columns["id_low"].view(np.uint32).astype(np.int64)
 
 
+def _names(samples: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Half of the sample's hash and half of the run's; the two lowest bits are left for SETTLED and DIFFERS."""
+    return samples << np.uint64(32) | runs & np.uint64(0xFFFFFFFC)
+
+
 def _deal_runs(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
     low, _, samples, runs = _window_runs(raw, offsets)
     owner = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, low, "right") - 1]
     at, keys = spread(samples, owner, 2)
-    # The bucket tells the other half of the key.
-    return deal({"key": keys.astype(np.uint32).view(np.int32), "run": runs[at], **_halves(owner[at])}, keys, buckets)
+    name = _names(samples, runs)[at].view(np.int64)
+    return deal({"sample": (name >> 32).astype(np.int32), "run": name.astype(np.int32), **_halves(owner[at])},
+                keys, buckets)
 
 
 def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray) -> pa.RecordBatch:
@@ -86,22 +92,19 @@ def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray)
 
 
 def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too.
-
-    The two lowest bits of a run's hash give way to SETTLED and DIFFERS.
-    """
-    owner, runs = _whole(columns), columns["run"].view(np.uint64)
-    key = columns["key"].astype(np.uint64)
-    order, first, _ = ranks(W.mix(key ^ runs), owner)
+    """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too."""
+    owner, samples = _whole(columns), columns["sample"]
+    runs = samples.astype(np.uint64) << np.uint64(32) | columns["run"].view(np.uint32)
+    order, first, _ = ranks(runs, owner)
     settled = np.zeros(len(owner), bool)
     settled[order] = owner[order] > owner[order[first]]
-    order, first, _ = ranks(key, runs)
+    order, first, _ = ranks(samples, runs)
     size = np.bincount(first, minlength=len(order))[first] if len(order) else first
     differ = np.zeros(len(owner), bool)
     differ[order] = runs[order[first]] != runs[order[first + size - 1]]
     at = np.flatnonzero(settled | differ)
     at = at[np.argsort(owner[at], kind="stable")]
-    told = runs[at] & ~(SETTLED | DIFFERS) | settled[at] * SETTLED | differ[at] * DIFFERS
+    told = runs[at] | settled[at] * SETTLED | differ[at] * DIFFERS
     return _lists(owner[at, None], {"told": told.view(np.int64)})
 
 
@@ -113,38 +116,55 @@ def _deal_windows(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     of = np.repeat(np.arange(len(told)), pc.list_value_length(told).fill_null(0).to_numpy(zero_copy_only=False))
     told = told.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
-    def of_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        return W.mix((hashes & ~(SETTLED | DIFFERS)) + texts.astype(np.uint64) * W.BASE)
+    def of_text(names: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        return W.mix((names & ~(SETTLED | DIFFERS)) + texts.astype(np.uint64) * W.BASE)
 
-    own, asked = of_text(runs, text), of_text(told, of)
+    own, asked = of_text(_names(samples, runs), text), of_text(told, of)
     settled, differ = (np.flatnonzero(np.isin(own, asked[told & state > 0])) for state in (SETTLED, DIFFERS))
-    # A settled run is one entry with its length; the others have an entry for each window, in their sample's bucket.
-    count = (high - low + 1)[differ]
-    starts = np.repeat(low[differ] - np.cumsum(count) + count, count) + np.arange(count.sum())
-    windows = W.span_hashes(raw, starts, starts + LENGTH, lower=False)
-    run, none = np.concatenate((differ, settled)), np.zeros(len(settled), np.uint64)
-    entries = np.concatenate((count, none.astype(np.int64) + 1))
-    by = np.concatenate((samples[differ], own[settled]))
+    # Runs that differ travel with their bytes to their sample's bucket; of a settled run the length is enough.
+    run, by = np.concatenate((differ, settled)), np.concatenate((samples[differ], own[settled]))
+    size = (high - low + 1)[run]
+    size[len(differ):] *= -1
+    count = _byte_count(size)
+    places = np.repeat(low[run] - np.cumsum(count) + count, count) + np.arange(count.sum())
     ids, rows = (batch.column(x).fill_null(0).to_numpy()[text[run]] for x in ("doc_id", "row"))
-    size = np.concatenate((np.zeros(len(differ), np.int64), (high - low)[settled] + 1))
-    runs = deal({**_halves(ids), "row": rows, "at": (low[run] - offsets[text[run]]).astype(np.int32),
-                 "entries": entries.astype(np.int32), "settled": size.astype(np.int32)}, by, buckets)
-    keys = deal({"key": np.concatenate((windows, none))}, np.repeat(by, entries), buckets)
-    return runs.append_column("key", keys.column("key"))
+    dealt = deal({**_halves(ids), "row": rows, "at": (low[run] - offsets[text[run]]).astype(np.int32),
+                  "size": size.astype(np.int32)}, by, buckets)
+    own_bytes = deal({"bytes": raw[places].view(np.int8)}, np.repeat(by, count), buckets)
+    return dealt.append_column("bytes", own_bytes.column("bytes"))
+
+
+def _byte_count(size: np.ndarray) -> np.ndarray:
+    """Bytes that runs of ``size`` windows travel with; settled runs have a negative size and one byte."""
+    return np.where(size > 0, size + LENGTH - 1, 1)
+
+
+def _window_hashes(raw: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the windows of all runs that are not settled, some runs at a time."""
+    ends, found = np.cumsum(_byte_count(size)), [np.zeros(0, np.uint64)]
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, len(raw) + SLICE_BYTES, SLICE_BYTES), "right"))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        begin, count = ends[a - 1] if a else 0, np.maximum(size[a:b], 0)
+        first = ends[a:b] - _byte_count(size[a:b]) - begin
+        starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        found.append(W.span_hashes(raw[begin:ends[b - 1]], starts, starts + LENGTH, lower=False))
+    return np.concatenate(found)
 
 
 def _repeated(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Runs of bytes to remove, for each document."""
-    entries = columns["entries"]
-    run = np.repeat(np.arange(len(entries)), entries)
-    at = columns["at"][run] + np.arange(len(run)) - np.repeat(np.cumsum(entries) - entries, entries)
-    owner, row, size = _whole(columns)[run], columns["row"][run], columns["settled"].astype(np.int64)[run]
-    order, first, _ = ranks(columns["key"].view(np.uint64), owner)
-    gone = size > 0
-    gone[order] |= (size[order] == 0) & (owner[order] > owner[order[first]])
-    owner, row, at, size = owner[gone], row[gone], at[gone], size[gone]
+    ids, size = _whole(columns), columns["size"].astype(np.int64)
+    windows = np.maximum(size, 0)
+    run = np.repeat(np.arange(len(size)), windows)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    order, first, _ = ranks(_window_hashes(columns["bytes"].view(np.uint8), size), ids[run])
+    gone, settled = order[ids[run[order]] > ids[run[order[first]]]], np.flatnonzero(size < 0)
+    at = np.concatenate((columns["at"][run[gone]] + place[gone], columns["at"][settled].astype(np.int64)))
+    size = np.concatenate((np.ones(len(gone), np.int64), -size[settled]))
+    run = np.concatenate((run[gone], settled))
+    owner, row = ids[run], columns["row"][run].astype(np.int64)
     order = np.lexsort((at, row, owner))
-    doc, at, end = np.stack((owner[order], row[order]), 1), at[order], (at + np.maximum(size, 1))[order]
+    doc, at, end = np.stack((owner[order], row[order]), 1), at[order], (at + size)[order]
     new = np.ones(len(at) + 1, bool)
     new[1:-1] = (doc[1:] != doc[:-1]).any(1) | (at[1:] != end[:-1])
     low, high = np.flatnonzero(new)[:-1], np.flatnonzero(new)[1:] - 1
@@ -183,17 +203,17 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     row; rows that share an id do not affect each other.
     """
     buckets = bucket_count(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
+    rows = docs.select("doc_id", "text", F.hash("text").alias("row"))
     told = (meet(map_texts(rows.where(f"doc_id is not null and octet_length(text) >= {LENGTH}"),
                            partial(_deal_runs, buckets),
-                           "bucket int, key array<int>, run array<long>, id_low array<int>, id_high array<int>"),
+                           "bucket int, sample array<int>, run array<int>, id_low array<int>, id_high array<int>"),
                  _settled_and_open, "doc_id long, told array<long>")
             .groupBy("doc_id").agg(F.flatten(F.collect_list("told")).alias("told")))
     # Both joins read this one shuffle of the texts; outer joins, since a filter on either side would make it two.
     texts = rows.repartition("doc_id")
     runs = (meet(map_texts(texts.join(told, "doc_id", "left"), partial(_deal_windows, buckets),
-                           "bucket int, id_low array<int>, id_high array<int>, row array<long>, at array<int>, "
-                           "entries array<int>, settled array<int>, key array<long>"),
+                           "bucket int, id_low array<int>, id_high array<int>, row array<int>, at array<int>, "
+                           "size array<int>, bytes array<tinyint>"),
                  _repeated, "doc_id long, row long, begins array<int>, ends array<int>")
             .groupBy("doc_id").agg(F.collect_list(F.struct("row", "begins", "ends")).alias("runs")))
     own = F.filter("runs", lambda run: run["row"] == F.col("row"))
