@@ -1,13 +1,12 @@
-"""Groups of documents with similar word shingles, found by equal parts of the feature domain.
-
-Sets are banded by size, so similar sets are in one band or in neighbouring ones.
-The features of a band are partitioned by hash into one part more than two similar
-sets can differ in features.  So one part at least is equal in both, and about a
-third are: a set's signatures are its features in each of 48 parts (of several
-partitions for small sets).  A single feature is no signature, since a common line
-would give many texts the same one.  The chance that no signature agrees is about
-1e-7 at the least similarity that counts.  Texts that share a signature are compared
-exactly, each with a few that lead the signature's group rather than all with all.
+"""Groups of documents with similar word shingles, found by the rare features of their sets.
+
+All sets order their features alike: those that many texts have come last.  Two
+similar sets have a common feature among the first of each, since what follows
+would be too little for the intersection that they need.  So texts meet by these
+first features only, and a common passage brings no texts together unless it is
+most of them.  Texts that share such a feature are compared exactly: first with a
+few that lead the feature's group, then all that this has not joined, with each
+other.  No similar pair is left out, however the rows are dealt.
 """
 
 from __future__ import annotations
@@ -22,50 +21,32 @@ from pyspark.sql import functions as F
 from quarry.llm import words as W
 from quarry.llm.batches import map_texts
 from quarry.llm.components import components
-from quarry.llm.keyed import bucket_count, deal, meet, ranks, spread
+from quarry.llm.keyed import bucket_count, deal, meet, ranks
 
 #: Least intersection in hundredths of the union.
 SIMILARITY = 75
-PARTS = 48
-#: Members of a signature's group that all its members are compared with.
+#: Members of a feature's group that all its members are compared with first.
 LEADERS = 12
+#: Texts of a slice that have a feature which the order of features counts as common, and how many such features it holds.
+COMMON, MOST_COMMON = 3, 1 << 18
 CELLS = 128
 
 
-def bands(similarity: int = SIMILARITY) -> np.ndarray:
-    """Largest set size of each band; sets two bands apart are never similar."""
-    tops = [2]
-    while tops[-1] < 1 << 31:
-        tops.append(max(tops[-1] + 1, tops[-1] * 100 // similarity))
-    return np.array(tops)
-
-
-def signatures(features: np.ndarray, owner: np.ndarray, sizes: np.ndarray,
-               similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
-    """Signature hashes and their owners; ``features`` are distinct for each owner, an index into ``sizes``."""
-    tops = bands(similarity)
-    found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for step in (0, 1):
-        band = np.searchsorted(tops, sizes) + step
-        parts = np.maximum(2 * tops[band] * (100 - similarity) // (100 + similarity) + 1, 2)
-        rounds = -(-PARTS // parts)
-        for turn in range(rounds.max(initial=0)):
-            live = rounds[owner] > turn
-            hashes, of = W.mix(features[live] ^ np.uint64(7919 * turn + 1)), owner[live]
-            part = (hashes >> np.uint64(33)).astype(np.int64) % parts[of]
-            live = part < PARTS
-            cell = of[live] * PARTS + part[live]
-            order = np.argsort(cell, kind="stable")
-            cell, hashes = cell[order], W.mix(hashes[live][order])
-            if not len(cell):
-                continue
-            begins = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-            several = np.diff(np.append(begins, len(cell))) > 1
-            sums, cell = np.add.reduceat(hashes, begins)[several], cell[begins[several]]
-            place = (band[cell // PARTS] * 64 + turn) * PARTS + cell % PARTS
-            found.append(W.mix(sums + W.mix(place.astype(np.uint64))))
-            owners.append(cell // PARTS)
-    return np.concatenate(found), np.concatenate(owners)
+def first_features(features: np.ndarray, owner: np.ndarray, sizes: np.ndarray, common: np.ndarray,
+                   similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the features by which similar sets meet, and how many of the set's are left from each one on.
+
+    ``features`` are distinct and sorted for each owner, an ascending index into
+    ``sizes``.  ``common`` has features and their counts as rows, sorted by feature.
+    """
+    weight = np.zeros(len(features), np.int64)
+    if common.shape[1]:
+        at = np.minimum(np.searchsorted(common[0], features), common.shape[1] - 1)
+        weight = np.where(common[0][at] == features, common[1][at].astype(np.int64), 0)
+    order = np.argsort(owner * (weight.max(initial=0) + 1) + weight, kind="stable")
+    left = np.cumsum(sizes)[owner] - np.arange(len(owner))
+    kept = 100 * left >= similarity * sizes[owner]
+    return order[kept], left[kept]
 
 
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
@@ -74,42 +55,92 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Size, hash and sketch of each set; the slice's common features stand in its first row."""
     sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
+    features = np.sort(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+    common = np.unique(features[COMMON - 1:][features[COMMON - 1:] == features[:max(len(features) - COMMON + 1, 0)]])
     cells = [np.minimum(np.bincount((x >> np.uint64(20)).astype(np.int64) % CELLS, minlength=CELLS), 255)
              .astype(np.uint8).tobytes() for x in sets]
     return pa.record_batch({
         "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-        "set_id": pa.array(_set_ids(sets).view(np.int64)), "cells": pa.array(cells, pa.binary())})
+        "set_id": pa.array(_set_ids(sets).view(np.int64)), "cells": pa.array(cells, pa.binary()),
+        "common": pa.array([common.view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64()))})
+
+
+def _common_features(rows: DataFrame) -> np.ndarray:
+    """The features that most slices call common, with the number of these, sorted by feature."""
+    found = (rows.where("common is not null").select(F.explode("common").alias("feature")).groupBy("feature").count()
+             .orderBy(F.desc("count"), "feature").limit(MOST_COMMON).toArrow())
+    feature, count = (found.column(x).to_numpy().astype(np.int64).view(np.uint64) for x in ("feature", "count"))
+    order = np.argsort(feature)
+    return np.stack((feature[order], count[order]))
 
 
-def _deal_signatures(buckets: int, similarity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _deal_features(buckets: int, similarity: int, common: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
     ids = _set_ids(sets)
     _, which = np.unique(ids, return_index=True)
     sets = [sets[i] for i in which]
     sizes = np.array([len(x) for x in sets], np.int64)
-    keys, owner = signatures(np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes),
-                             sizes, similarity)
-    owner = ids[which][owner]
-    at, keys = spread(keys, W.mix(owner), LEADERS)
-    return deal({"key": keys, "set_id": owner[at]}, keys, buckets)
-
-
-def _candidates(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Pairs of each text with the leaders of its groups, once for each pair."""
-    key, owner = columns["key"].view(np.uint64), columns["set_id"]
-    order, first, place = ranks(key, W.mix(owner.view(np.uint64)))
-    owner = owner[order]
+    features, owner = np.concatenate([*sets, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+    at, left = first_features(features, owner, sizes, common, similarity)
+    return deal({"feature": features[at], "set_id": ids[which][owner[at]], "n_left": left.astype(np.int32),
+                 "n": sizes[owner[at]].astype(np.int32)}, features[at], buckets)
+
+
+def _may_be_similar(similarity: int, left_a, left_b, n_a, n_b):
+    """Whether sets whose first common feature has so many features from it on can be similar."""
+    return np.minimum(left_a, left_b) * (100 + similarity) >= similarity * (n_a + n_b)
+
+
+def _candidates(similarity: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Pairs of each text with the leaders of its groups, and the groups that have more members than these."""
+    feature, owner = columns["feature"], columns["set_id"]
+    order = np.lexsort((owner, W.mix(owner.view(np.uint64)), feature))
+    feature, owner = feature[order], owner[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (feature[1:] != feature[:-1]) | (owner[1:] != owner[:-1])
+    feature, owner = feature[new], owner[new]
+    left, n = (columns[x][order[new]].astype(np.int64) for x in ("n_left", "n"))
+    _, first, place = ranks(feature, np.arange(len(feature)))
     pairs = [np.zeros((0, 2), np.int64)]
     for leader in range(LEADERS):
         later = np.flatnonzero(place > leader)
-        pairs.append(np.stack((owner[later], owner[first[later] + leader]), 1))
+        lead = first[later] + leader
+        near = _may_be_similar(similarity, left[later], left[lead], n[later], n[lead])
+        pairs.append(np.stack((owner[later[near]], owner[lead[near]]), 1))
     pairs = np.sort(np.concatenate(pairs), 1)
-    pairs = pairs[pairs[:, 0] < pairs[:, 1]]
     pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
     new = np.ones(len(pairs), bool)
     new[1:] = (pairs[1:] != pairs[:-1]).any(1)
-    return pa.record_batch({"a": pa.array(pairs[new, 0]), "b": pa.array(pairs[new, 1])})
+    pairs = pairs[new]
+    # A group with two members beyond the leaders has a pair that is still to be compared.
+    crowded = np.isin(first, first[place == LEADERS + 1])
+    begins = np.flatnonzero(place[crowded] == 0)
+    cuts = pa.array(np.append(begins, crowded.sum()), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(cuts, pa.array(values[crowded]))
+             for name, values in (("set_ids", owner), ("n_left", left), ("n", n))}
+    return pa.record_batch({
+        **{name: pa.concat_arrays([pa.array(pairs[:, i]), pa.nulls(len(begins), pa.int64())])
+           for i, name in enumerate("ab")},
+        "feature": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(feature[crowded][begins])]),
+        **{name: pa.concat_arrays([pa.nulls(len(pairs), values.type), values]) for name, values in lists.items()}})
+
+
+def _not_joined(similarity: int, batches):
+    """All pairs of a group's members that are in different components."""
+    for batch in batches:
+        for members in batch.column("members"):
+            members = members.values
+            ids, component, left, n = (members.field(x).to_numpy() for x in ("set_id", "component", "n_left", "n"))
+            if (component == component[0]).all():
+                continue
+            step = max(1, (1 << 22) // len(ids))
+            for low in range(0, len(ids), step):
+                own = slice(low, low + step)
+                a, b = np.nonzero((component[own, None] != component) & (ids[own, None] < ids)
+                                  & _may_be_similar(similarity, left[own, None], left, n[own, None], n))
+                yield pa.record_batch({"a": pa.array(ids[own][a]), "b": pa.array(ids[b])})
 
 
 def _near(similarity: int, batches):
@@ -132,6 +163,25 @@ def _shingle_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     return found.filter(pa.array(_set_ids(sets).view(np.int64) == batch.column("set_id").to_numpy()))
 
 
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, path: str, similarity: int) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that are similar; intermediate tables are written under ``path``."""
+    (pairs.distinct()
+     .join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("cells_a")), "a")
+     .join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("cells_b")), "b")
+     .mapInArrow(partial(_near, similarity), "a long, b long").write.parquet(f"{path}/near"))
+    pairs = docs.sparkSession.read.parquet(f"{path}/near")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # Written, so that Spark knows its size and need not shuffle all texts when only few are chosen.
+    named.join(sets.select("set_id", "doc_id"), "set_id").write.parquet(f"{path}/chosen")
+    chosen = docs.sparkSession.read.parquet(f"{path}/chosen")
+    texts = map_texts(docs.join(chosen, "doc_id"), _shingle_sets, "set_id long, shingles array<long>")
+    return (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+            .withColumn("shared", F.size(F.array_intersect("x", "y")))
+            .where(100 * F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared")))
+            .select("a", "b"))
+
+
 def similar_groups(docs: DataFrame, path: str, similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -144,26 +194,29 @@ def similar_groups(docs: DataFrame, path: str, similarity: int = SIMILARITY) ->
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    map_texts(docs, _describe, "doc_id long, n_shingles long, set_id long, cells binary").write.parquet(f"{path}/sets")
+    map_texts(docs, _describe, "doc_id long, n_shingles long, set_id long, cells binary, common array<long>") \
+        .write.parquet(f"{path}/sets")
     rows = spark.read.parquet(f"{path}/sets")
     full = rows.where("n_shingles > 0")
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
                                       F.first("cells").alias("cells"))
-    dealt = map_texts(docs, partial(_deal_signatures, bucket_count(spark), similarity),
-                      "bucket int, key array<long>, set_id array<long>")
-    (meet(dealt, _candidates, "a long, b long").distinct()
-     .join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("cells_a")), "a")
-     .join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("cells_b")), "b")
-     .mapInArrow(partial(_near, similarity), "a long, b long").write.parquet(f"{path}/pairs"))
-    pairs = spark.read.parquet(f"{path}/pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = named.join(sets.select("set_id", "doc_id"), "set_id")
-    texts = map_texts(docs.join(chosen, "doc_id"), _shingle_sets, "set_id long, shingles array<long>")
-    links = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(texts.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-             .withColumn("shared", F.size(F.array_intersect("x", "y")))
-             .where(100 * F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))))
-    groups = components(links.select("a", "b"))
+    dealt = map_texts(docs, partial(_deal_features, bucket_count(spark), similarity, _common_features(rows)),
+                      "bucket int, feature array<long>, set_id array<long>, n_left array<int>, n array<int>")
+    meet(dealt, partial(_candidates, similarity),
+         "a long, b long, feature long, set_ids array<long>, n_left array<long>, n array<long>") \
+        .write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    groups = components(_links(docs, sets, met.where("a is not null").select("a", "b"), f"{path}/pairs", similarity))
+    members = (met.where("feature is not null")
+               .select("feature", F.explode(F.arrays_zip(F.col("set_ids").alias("set_id"), "n_left", "n")).alias("of"))
+               .select("feature", "of.*").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .withColumn("component", F.coalesce("component", "set_id")))
+    (members.groupBy("feature").agg(F.collect_list(F.struct("set_id", "component", "n_left", "n")).alias("members"))
+     .mapInArrow(partial(_not_joined, similarity), "a long, b long").write.parquet(f"{path}/rest"))
+    rest = spark.read.parquet(f"{path}/rest")
+    if not rest.isEmpty():
+        more = _links(docs, sets, rest, f"{path}/more_pairs", similarity)
+        groups = components(groups.toDF("a", "b").unionByName(more))
     owned = (sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
     least = owned.groupBy("component").agg(F.min("doc_id").alias("component_id"))

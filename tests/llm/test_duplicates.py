@@ -48,6 +48,22 @@ def test_similar_groups_match_brute_force(spark, scratch, seed):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_similar_texts_with_one_long_template_all_meet(spark, scratch):
+    rng = random.Random(11)
+    template, rows = T.words(rng, 172), []
+    for i in range(250):
+        own = T.words(rng, 32)
+        rows.append((i, " ".join([*template, *own])))
+        rows.append((1000 + i, " ".join([*template, *own[:4], *T.words(rng, 28)])))
+    sets = {row[0]: _shingles(row[1]) for row in rows}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(linked) == 250
+    want = _least_reachable(sets, linked)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = similarity_join.similar_groups(docs, f"{scratch}/a").collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_repeated_rows_and_missing_ids(spark, scratch):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (None, None), (9, text)], "doc_id long, text string")
