@@ -66,18 +66,13 @@ def _whole(columns: dict[str, np.ndarray]) -> np.ndarray:
     return columns["id_high"].astype(np.int64) << 32 | columns["id_low"].view(np.uint32).astype(np.int64)
 
 
-def _names(samples: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Half of the sample's hash and half of the run's; the two lowest bits are left for SETTLED and DIFFERS."""
-    return samples << np.uint64(32) | runs & np.uint64(0xFFFFFFFC)
-
-
 def _deal_runs(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
     low, _, samples, runs = _window_runs(raw, offsets)
     owner = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, low, "right") - 1]
     at, keys = spread(samples, owner, 2)
-    name = _names(samples, runs)[at].view(np.int64)
-    return deal({"sample": (name >> 32).astype(np.int32), "run": name.astype(np.int32), **_halves(owner[at])},
+    # Half of the sample's hash only finds runs to compare; that of the run decides, so it goes on whole.
+    return deal({"sample": samples[at].astype(np.uint32).view(np.int32), "run": runs[at], **_halves(owner[at])},
                 keys, buckets)
 
 
@@ -93,8 +88,7 @@ def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray)
 
 def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too."""
-    owner, samples = _whole(columns), columns["sample"]
-    runs = samples.astype(np.uint64) << np.uint64(32) | columns["run"].view(np.uint32)
+    owner, samples, runs = _whole(columns), columns["sample"], columns["run"].view(np.uint64)
     order, first, _ = ranks(runs, owner)
     settled = np.zeros(len(owner), bool)
     settled[order] = owner[order] > owner[order[first]]
@@ -104,7 +98,8 @@ def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     differ[order] = runs[order[first]] != runs[order[first + size - 1]]
     at = np.flatnonzero(settled | differ)
     at = at[np.argsort(owner[at], kind="stable")]
-    told = runs[at] | settled[at] * SETTLED | differ[at] * DIFFERS
+    # A document knows its own runs by fewer bits, so the two lowest have room for the answer.
+    told = runs[at] & ~(SETTLED | DIFFERS) | settled[at] * SETTLED | differ[at] * DIFFERS
     return _lists(owner[at, None], {"told": told.view(np.int64)})
 
 
@@ -119,7 +114,7 @@ def _deal_windows(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     def of_text(names: np.ndarray, texts: np.ndarray) -> np.ndarray:
         return W.mix((names & ~(SETTLED | DIFFERS)) + texts.astype(np.uint64) * W.BASE)
 
-    own, asked = of_text(_names(samples, runs), text), of_text(told, of)
+    own, asked = of_text(runs, text), of_text(told, of)
     settled, differ = (np.flatnonzero(np.isin(own, asked[told & state > 0])) for state in (SETTLED, DIFFERS))
     # Runs that differ travel with their bytes to their sample's bucket; of a settled run the length is enough.
     run, by = np.concatenate((differ, settled)), np.concatenate((samples[differ], own[settled]))
@@ -206,7 +201,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.hash("text").alias("row"))
     told = (meet(map_texts(rows.where(f"doc_id is not null and octet_length(text) >= {LENGTH}"),
                            partial(_deal_runs, buckets),
-                           "bucket int, sample array<int>, run array<int>, id_low array<int>, id_high array<int>"),
+                           "bucket int, sample array<int>, run array<long>, id_low array<int>, id_high array<int>"),
                  _settled_and_open, "doc_id long, told array<long>")
             .groupBy("doc_id").agg(F.flatten(F.collect_list("told")).alias("told")))
     # Both joins read this one shuffle of the texts; outer joins, since a filter on either side would make it two.

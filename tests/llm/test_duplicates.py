@@ -114,6 +114,13 @@ def test_repeated_bytes_of_rows_that_share_an_id_or_have_none(spark):
         [(-4, a, 0), (large, a, a), (large, a, a), (large, b, 0), (large + 1, b, b), (0, a, 0), (0, 0, 0)])
 
 
+def test_different_bytes_stay_when_half_of_their_hashes_agree(spark):
+    # Made up for the test: the low halves of the two texts' hashes are equal, and so is the sample in them.
+    rows = [(1, "the same line ends here for all of dmwzjccmvzfuowr"), (2, "the same line ends here for all of dpnhvyufjvowcng")]
+    got = repeated_bytes.without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept).decode()) for r in got} == {i: (0, text) for i, text in rows}
+
+
 def test_shared_passages_stay_in_the_first_document_only(spark, scratch):
     rng = random.Random(5)
     passage = T.sentences(rng, 8)
