@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, language, passages, pieces, quality_rules, repeated_bytes, \
-    similarity_join, token_counts, token_files, toxicity
+from quarry.llm import contamination, exact_copies, language, passages, pieces, quality_rules, ranked_search, \
+    repeated_bytes, similarity_join, token_counts, token_files, toxicity
 from quarry.session import cut_lineage, work_path
 
 
@@ -88,3 +88,13 @@ def texts_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes of each document that earlier documents have in runs of 50, and a digest of the rest."""
     cut = repeated_bytes.without_repeated_bytes(table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_copies.exact_copies(table(spark, sf_dir, "documents"))
+
+
+def benchmark_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return ranked_search.ranked_search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
