@@ -21,6 +21,7 @@ from quarry.functions import (
     lenient_long, month_start, pct_change, safe_ratio,
 )
 from quarry.operators.keys import extract_positions
+from quarry.sources.archives import archive_month
 
 # Keys of one bill record, in the extract's order.
 BILL_KEYS = [
@@ -139,6 +140,18 @@ def monthly_zone_load(readings: DataFrame, zone: str = "N.Y.C.", start: str = "2
             .agg(F.avg("load_mw").alias("avg_load_mw"), F.max("load_mw").alias("max_load_mw")))
 
 
+def archive_month_report(months: DataFrame, archives: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """One row for each of ``months`` (yyyymm): landed archives, rejects, readings, mean and peak load."""
+    landed = archives.groupBy("yyyymm").agg(F.count("*").alias("archive_count"))
+    load = (unpacked.groupBy(archive_month().alias("yyyymm"))
+            .agg(F.count("reason").alias("rejected_count"), F.count_if(F.col("reason").isNull()).alias("reading_count"),
+                 F.avg("load_mw").alias("avg_load_mw"), F.max("load_mw").alias("max_load_mw")))
+    return (months.join(landed, "yyyymm", "left").join(load, "yyyymm", "left")
+            .select(F.concat_ws("-", F.substring("yyyymm", 1, 4), F.substring("yyyymm", 5, 2)).alias("year_month"),
+                    *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+                      for name in ("archive_count", "rejected_count", "reading_count")], "avg_load_mw", "max_load_mw"))
+
+
 def stage_monthly_load(raw_load: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Typed monthly grid-load records: month text to a month date, numbers as doubles."""
     return raw_load.select(

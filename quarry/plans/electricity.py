@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quarry.operators import electricity as ops
 from quarry.operators import quality
 from quarry.session import cut_lineage, work_path
-from quarry.sources import read_landed, row_counts, write_full_refresh
+from quarry.sources import read_landed, read_table, row_counts, write_full_refresh
+from quarry.sources.archives import archive_month, month_range, rejected, unpack_archives
 
 
 def bill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,37 @@ def grid_monthly_load(spark: SparkSession, data_dir: str, zone: str = "N.Y.C.",
     return ops.monthly_zone_load(read_landed(spark, data_dir, "grid_readings"), zone, start, end)
 
 
+def grid_archive_readings(spark: SparkSession, data_dir: str, zone: str = "N.Y.C.",
+                          out_root: str | None = None) -> DataFrame:
+    """Readings of one zone in the landed monthly archives.
+
+    Archives and files that cannot be read are written to the table ``rejected_archives`` with the
+    reason.  The archives are unpacked once; readings and rejects come from the same pass.
+    """
+    out_root = out_root or work_path(spark, "electricity", "archives")
+    unpacked = cut_lineage(unpack_archives(read_landed(spark, data_dir, "grid_archives"), zone))
+    write_full_refresh(rejected(unpacked), out_root, "rejected_archives")
+    return unpacked.where("reason is null").select("archive", "file_name", "time_stamp", "zone_name", "load_mw")
+
+
+def grid_archive_load(spark: SparkSession, data_dir: str, zone: str = "N.Y.C.", start: str = "2010-01",
+                      end: str = "2025-12", out_root: str | None = None) -> DataFrame:
+    """Load the landed archives into the raw monthly load table and report on every month asked for.
+
+    Only archives named for one of these months are unpacked.  The table ``monthly_load`` has the
+    months with readings; ``rejected_archives`` lists what could not be read.
+    """
+    out_root = out_root or work_path(spark, "electricity", "archive_load")
+    landed = (read_landed(spark, data_dir, "grid_archives").withColumn("yyyymm", archive_month())
+              .where(F.col("yyyymm").between(start.replace("-", ""), end.replace("-", ""))))
+    unpacked = cut_lineage(unpack_archives(landed, zone))
+    write_full_refresh(rejected(unpacked), out_root, "rejected_archives")
+    report = cut_lineage(ops.archive_month_report(month_range(spark, start, end), landed, unpacked))
+    write_full_refresh(report.where("reading_count > 0").select("year_month", "avg_load_mw", "max_load_mw"),
+                       out_root, "monthly_load")
+    return report
+
+
 def monthly_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stage_monthly_load(grid_monthly_load(spark, data_dir))
 
@@ -113,7 +145,6 @@ def electricity_raw_load(spark: SparkSession, data_dir: str, out_root: str | Non
 
 def electricity_raw_counts(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Row count of each raw table written by electricity_raw_load."""
-    from quarry.sources import read_table
     return row_counts({name: read_table(spark, out_root, name) for name in ("electric_bills", "monthly_load")})
 
 
@@ -133,7 +164,6 @@ def electricity_marts_build(spark: SparkSession, data_dir: str, out_root: str |
     out_root = out_root or work_path(spark, "electricity")
     raw_root = f"{out_root}/raw"
     electricity_raw_load(spark, data_dir, raw_root)
-    from quarry.sources import read_table
     raw = read_table(spark, raw_root, "electric_bills")
     load = read_table(spark, raw_root, "monthly_load")
     bills = cut_lineage(ops.stage_bills(raw))

@@ -30,6 +30,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ptid", T.LongType()),
         T.StructField("load_mw", T.DoubleType()),
     ]),
+    # Monthly zip archives of daily CSV load files, still packed.
+    "grid_archives": T.StructType([
+        T.StructField("archive", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
     # Daily vendor bars, possibly delivered more than once.
     "price_bars": T.StructType([
         T.StructField("symbol", T.StringType()),
@@ -56,6 +61,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("value", T.StringType()),
     ]),
     # Music-library feeds: paged API items as JSON text.
+    "profile_pages": T.StructType([
+        T.StructField("page_no", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "playlist_pages": T.StructType([
         T.StructField("page_no", T.LongType()),
         T.StructField("pos", T.IntegerType()),

@@ -49,10 +49,13 @@ def test_zipped_csv_archives(spark, scratch):
         zf.writestr("empty.csv", "")
     with open(os.path.join(scratch, "20240201pal_csv.zip"), "wb") as fh:
         fh.write(b"not a zip")                   # a broken archive, made up for the test
-    rows = sorted(tuple(r) for r in read_zipped_csv(spark, scratch, "N.Y.C.").collect())
-    assert [(r[0], r[1], r[4], r[6]) for r in rows] == [
-        ("20240101pal_csv.zip", "20240101pal.csv", "N.Y.C.", 5000.5),
-        ("20240101pal_csv.zip", "20240102pal.csv", "N.Y.C.", None)]
+    unpacked = read_zipped_csv(spark, scratch, "N.Y.C.").collect()
+    rows = sorted((r.archive, r.file_name, r.time_zone, r.zone_name, r.ptid, r.load_mw or 0) for r in unpacked
+                  if r.reason is None)
+    assert rows == [("20240101pal_csv.zip", "20240101pal.csv", "EST", "N.Y.C.", 61761, 5000.5),
+                    ("20240101pal_csv.zip", "20240102pal.csv", "EST", "N.Y.C.", 61761, 0)]
+    assert sorted((r.archive, r.file_name or "") for r in unpacked if r.reason) == [
+        ("20240101pal_csv.zip", "empty.csv"), ("20240201pal_csv.zip", "")]
 
 
 def test_month_range(spark):
