@@ -12,14 +12,16 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.electricity import development_panel
+
 BASE_FEATURES = ["lag_1_kwh", "lag_12_kwh", "rolling_mean_3_kwh", "avg_billing_days"]
 CATEGORIES = ["borough", "dominant_rate_class"]
 KEYS = ["development_name", "borough", "revenue_month"]
 REGISTRY = ["linear_regression", "ridge", "random_forest", "gradient_boosting", "deep_boosting"]
-# Training rows per partition for the tree learners.
+# Rows in a partition of the tree learners' training set.
 ROWS_PER_PARTITION = 200_000
 # Largest category vocabulary accepted for one-hot encoding (it is collected).
 MAX_LEVELS = 10_000
@@ -50,11 +52,32 @@ def feature_columns(levels: dict[str, list[str]]) -> list[Column]:
     return cols
 
 
-def forecast_features(panel: DataFrame, with_inputs: bool = False) -> DataFrame:
-    """Training table: keys, label and the feature vector as array<double>."""
+def all_category_levels(panel: DataFrame) -> dict[str, list[str]]:
+    """The levels of every category among the rows that a forecast can use."""
+    rows = forecast_rows(panel)
+    return {cat: category_levels(rows, cat) for cat in CATEGORIES}
+
+
+def feature_groups(levels: dict[str, list[str]]) -> dict[str, list[int]]:
+    """Positions in the feature vector of each base feature, of the month encodings and of each category."""
+    sizes = {**dict.fromkeys(BASE_FEATURES, 1), "season": 2, **{cat: len(levels[cat]) + 1 for cat in CATEGORIES}}
+    groups, at = {}, 0
+    for name, size in sizes.items():
+        groups[name] = list(range(at, at + size))
+        at += size
+    return groups
+
+
+def forecast_features(panel: DataFrame, with_inputs: bool = False,
+                      levels: dict[str, list[str]] | None = None) -> DataFrame:
+    """Training table: keys, label and the feature vector as array<double>.
+
+    A fitted model needs the ``levels`` that it was fitted with; by default they are those of ``panel``.
+    """
     rows = forecast_rows(panel)
-    levels = {cat: category_levels(rows, cat) for cat in CATEGORIES}
-    extra = BASE_FEATURES if with_inputs else []
+    if levels is None:
+        levels = all_category_levels(panel)
+    extra = [*BASE_FEATURES, "dominant_rate_class"] if with_inputs else []
     return rows.select(*KEYS, F.col("consumption_kwh").cast("double").alias("label"),
                        F.array(*feature_columns(levels)).alias("features"), *extra)
 
@@ -65,14 +88,42 @@ def holdout_split(features: DataFrame, holdout_months: int = 12) -> DataFrame:
     return features.withColumn("is_test", F.col("revenue_month") > F.add_months(latest, -holdout_months))
 
 
+def next_month_rows(panel: DataFrame) -> DataFrame:
+    """One unbilled row after the last of each development that has bills in the panel's latest month.
+
+    The row is for the month after, with the last row's borough, rate class and billing days; its
+    lags and rolling mean come from the panel's own windows.  Developments with too short a
+    history for one of them get no row.
+    """
+    latest = panel.agg(F.max("revenue_month")).scalar()
+    last = Window.partitionBy("development_name").orderBy(F.desc("revenue_month"), F.col("borough").desc_nulls_first())
+    billed = panel.select("development_name", "borough", "revenue_month", "consumption_kwh",
+                          "dominant_rate_class", "avg_billing_days")
+    coming = (billed.where(F.col("revenue_month") == latest)
+              .withColumn("_place", F.row_number().over(last)).where("_place = 1").drop("_place")
+              .withColumn("revenue_month", F.add_months("revenue_month", 1))
+              .withColumn("consumption_kwh", F.lit(None).cast("double")))
+    return (development_panel(billed.unionByName(coming)).where(F.col("revenue_month") > latest)
+            .dropna(subset=BASE_FEATURES))
+
+
 # --- least squares ---------------------------------------------------------------
 
-def gram_totals(df: DataFrame, features: str = "features", label: str = "label") -> np.ndarray:
-    """Z'Z for Z = [1, features, label] over all rows, as a numpy matrix."""
-    first = df.select(F.size(features)).limit(1).collect()
-    if not first:
-        return np.zeros((0, 0))
-    k = int(first[0][0]) + 2
+# Rows whose mean is taken off every row before squares are summed.
+CENTRE_ROWS = 1000
+
+
+def gram_totals(df: DataFrame, features: str = "features", label: str = "label") -> tuple[np.ndarray, np.ndarray]:
+    """Z'Z for Z = [1, features - centre, label - centre] over all rows, and the centre.
+
+    The centre is the mean of some rows.  Any centre gives the same fit; one near the
+    data keeps the sums of squares small, so that they lose no digits over many rows.
+    """
+    some = df.select(features, label).limit(CENTRE_ROWS).collect()
+    if not some:
+        return np.zeros((0, 0)), np.zeros(0)
+    centre = np.mean([[*row[0], row[1]] for row in some], axis=0)
+    k = len(centre) + 1
 
     def partial(batches):
         import numpy as np
@@ -83,6 +134,7 @@ def gram_totals(df: DataFrame, features: str = "features", label: str = "label")
                 continue
             x = np.vstack(pdf[features].to_numpy()).astype("float64")
             z = np.column_stack([np.ones(len(pdf)), x, pdf[label].to_numpy(dtype="float64")])
+            z[:, 1:] -= centre
             acc += z.T @ z
         yield pd.DataFrame({"g": [acc.ravel().tolist()]})
 
@@ -91,7 +143,7 @@ def gram_totals(df: DataFrame, features: str = "features", label: str = "label")
     flat = np.zeros(k * k)
     for row in sums.collect():
         flat[row["i"]] = row["v"]
-    return flat.reshape(k, k)
+    return flat.reshape(k, k), centre
 
 
 def solve_least_squares(gram: np.ndarray, alpha: float = 0.0) -> tuple[float, np.ndarray]:
@@ -141,8 +193,20 @@ class LinearForecast:
 
     @classmethod
     def fit(cls, train: DataFrame, alpha: float = 0.0) -> "LinearForecast":
-        gram = gram_totals(train)
-        return cls(*solve_least_squares(gram, alpha)) if gram.size else cls(0.0, [])
+        gram, centre = gram_totals(train)
+        return cls.solve(gram, centre, alpha) if gram.size else cls(0.0, [])
+
+    @classmethod
+    def solve(cls, gram: np.ndarray, centre: np.ndarray, alpha: float = 0.0,
+              without: Sequence[int] = ()) -> "LinearForecast":
+        """The fit from totals that ``gram_totals`` made; features at the positions ``without`` get no weight."""
+        p = len(centre) - 1
+        held = np.setdiff1d(np.arange(p), without)
+        rows = np.concatenate(([0], held + 1, [p + 1]))
+        intercept, weights = solve_least_squares(gram[np.ix_(rows, rows)], alpha)
+        coefficients = np.zeros(p)
+        coefficients[held] = weights
+        return cls(intercept + centre[p] - centre[:p] @ coefficients, coefficients)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``; a model fitted on no rows predicts none."""
@@ -160,6 +224,17 @@ class LinearForecast:
         return cls(body["intercept"], body["coefficients"])
 
 
+def settled_rows(train: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Training rows in partitions and an order that depend on the rows alone.
+
+    Tree learners draw samples by partition and position, so the same rows give the same
+    trees on any cluster.  A partition holds about ROWS_PER_PARTITION rows, since every
+    level and boosting round is a job of its own.
+    """
+    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
+    return train.repartition(parts, *keys).sortWithinPartitions(*keys)
+
+
 class TreeForecast:
     """An MLlib tree-ensemble regressor over the array<double> feature column."""
 
@@ -188,13 +263,7 @@ class TreeForecast:
 
     @classmethod
     def fit(cls, name: str, train: DataFrame, seed: int = 42) -> "TreeForecast":
-        # Tree learners run one Spark job per level or boosting round; on a small
-        # training set the per-task overhead dominates, so the rows are packed
-        # into about one partition per ROWS_PER_PARTITION rows (never more than
-        # the input had, so large sets keep their parallelism).
-        n = train.count()
-        parts = max(1, min(train.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
-        data = cls._vectors(train.coalesce(parts)).cache()
+        data = cls._vectors(settled_rows(train, KEYS)).cache()
         try:
             return cls(cls.estimator(name, seed).fit(data))
         finally:
@@ -227,6 +296,34 @@ def load_model(spark, path: str, name: str):
     return TreeForecast.load(spark, path, name)
 
 
+def feature_ablation(split: DataFrame, groups: dict[str, list[int]]) -> DataFrame:
+    """Holdout errors of the least-squares model without each of ``groups``, beside the whole model.
+
+    ``split`` has features, label, is_test and the category columns.  The training rows are
+    read once: each smaller model is solved from the same totals without the group's rows and
+    columns.  Test rows with a category that no training row has are left out.
+    """
+    train, test = split.where("not is_test"), split.where("is_test")
+    for cat in CATEGORIES:
+        known = train.select(F.col(cat).alias("_known")).distinct()
+        test = test.join(F.broadcast(known), F.col(cat).eqNullSafe(F.col("_known")), "left_semi")
+    gram, centre = gram_totals(train)
+    spark = split.sparkSession
+    if not gram.size:
+        return spark.createDataFrame([], "left_out string, test_rows bigint, rmse double, mae double, rmse_ratio double")
+    models = {"none": LinearForecast.solve(gram, centre)}
+    models.update((name, LinearForecast.solve(gram, centre, without=at)) for name, at in groups.items())
+    errors = test.select(*[(linear_prediction(m.intercept, m.coefficients) - F.col("label")).alias(name)
+                           for name, m in models.items()])
+    rows = errors.agg(F.array(*[
+        F.struct(F.lit(name).alias("left_out"), F.count("*").alias("test_rows"),
+                 F.sqrt(F.avg(F.col(name) * F.col(name))).alias("rmse"), F.avg(F.abs(name)).alias("mae"),
+                 F.sqrt(F.avg(F.col("none") * F.col("none"))).alias("whole"))
+        for name in models]).alias("row")).select(F.inline("row")).where("test_rows > 0")
+    return rows.select("left_out", "test_rows", "rmse", "mae",
+                       F.try_divide("rmse", F.nullif("whole", F.lit(0.0))).alias("rmse_ratio"))
+
+
 # --- metrics ---------------------------------------------------------------------
 
 def regression_metrics(pred: DataFrame, order: Sequence[str], model_col: str = "model_name",

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.forecast import settled_rows
+
 META_SIGNALS = ["rsi_14", "sma_20", "momentum_10", "macd"]
 TEST_SHARE = 0.2
 SEED = 42
-# Training rows per partition: boosting runs several small jobs per round, so
-# small sets are packed into few partitions while large ones keep parallelism.
-ROWS_PER_PARTITION = 200_000
 
 
 def with_random_split(df: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE,
@@ -42,10 +41,8 @@ def train_classifier(labelled: DataFrame, signals: Sequence[str] = META_SIGNALS,
     from pyspark.ml.classification import GBTClassifier
     est = GBTClassifier(featuresCol="fvec", labelCol="target", maxIter=100, maxDepth=3, stepSize=0.1,
                         lossType="logistic", seed=seed)
-    n = labelled.count()
-    parts = max(1, min(labelled.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
-    data = _vectors(labelled.withColumn("target", F.col("target").cast("double")).coalesce(parts),
-                    signals).cache()
+    rows = settled_rows(labelled.withColumn("target", F.col("target").cast("double")), ["symbol", "bar_ts"])
+    data = _vectors(rows, signals).cache()
     try:
         return est.fit(data)
     finally:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 from quarry.operators import forecast as ops
 from quarry.plans import electricity
 from quarry.session import cut_lineage, work_path
-from quarry.sources import read_table, write_full_refresh
+from quarry.sources import input_version, read_table, write_full_refresh
 from quarry.sources.sinks import current_version
 
 PRED_COLUMNS = ["development_name", "borough", "revenue_month", "actual_kwh", "predicted_kwh"]
 
 
-def default_out_root(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "forecast", tag)
+def output_root(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
+    """Folder of the outputs that belong to the bills as they are now; other bills have another one."""
+    return f"{out_root or work_path(spark, 'forecast')}/{input_version(spark, data_dir, 'bill_pages')}"
 
 
 def split_features(spark: SparkSession, data_dir: str, with_inputs: bool = False) -> DataFrame:
@@ -80,15 +81,28 @@ def forecast_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def forecast_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group of features adds: holdout errors of the linear model without it."""
+    panel = cut_lineage(electricity.development_panel(spark, data_dir))
+    levels = ops.all_category_levels(panel)
+    split = ops.holdout_split(ops.forecast_features(panel, True, levels))
+    return ops.feature_ablation(split, ops.feature_groups(levels))
+
+
 def electricity_forecast_train(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Fit the five-model suite, publish the leaderboard and winner's predictions, save the winner.
 
-    Predictions of each model are checkpointed as they are produced, so the
-    leaderboard and the published winner read the same numbers.  Rerunning refits
+    The development panel is written as a mart and everything is fitted on what is read back from
+    it.  Predictions of each model are checkpointed as they are produced, so the
+    leaderboard and the published winner read the same numbers.  The winner is saved with its
+    category levels, since a feature vector means nothing without them.  Rerunning refits
     and rewrites every output.
     """
-    out_root = out_root or default_out_root(spark, data_dir)
-    rows = split_features(spark, data_dir)
+    root = output_root(spark, data_dir, out_root)
+    write_full_refresh(electricity.development_panel(spark, data_dir), root, "development_panel")
+    panel = read_table(spark, root, "development_panel")
+    levels = ops.all_category_levels(panel)
+    rows = cut_lineage(ops.holdout_split(ops.forecast_features(panel, levels=levels)))
     models, preds = {}, []
     for name in ops.REGISTRY:
         model, pred = fit_and_score(rows, name)
@@ -100,23 +114,34 @@ def electricity_forecast_train(spark: SparkSession, data_dir: str, out_root: str
     board = ops.regression_metrics(all_preds, ops.REGISTRY)
     board_rows = board.collect()
     board = spark.createDataFrame(board_rows, board.schema)
-    best = [r["model_name"] for r in board_rows if r["is_best"]]
-    write_full_refresh(board, out_root, "leaderboard")
-    if best:
-        winner = best[0]
-        write_full_refresh(all_preds.where(F.col("model_name") == winner).select(*PRED_COLUMNS),
-                           out_root, "best_model_predictions")
-        models[winner].save(spark, f"{out_root}/model/{winner}")
-        spark.createDataFrame([(winner,)], "model_name string").coalesce(1) \
-            .write.mode("overwrite").json(f"{out_root}/model/_winner")
+    winner = next((r["model_name"] for r in board_rows if r["is_best"]), None)
+    write_full_refresh(board, root, "leaderboard")
+    if winner:
+        models[winner].save(spark, f"{root}/model/{winner}")
+    write_full_refresh(spark.createDataFrame([(winner, json.dumps(levels))] if winner else [],
+                                             "model_name string, levels string"), root, "winner")
+    write_full_refresh(all_preds.where(F.col("model_name") == F.lit(winner)).select(*PRED_COLUMNS),
+                       root, "best_model_predictions")
     return board
 
 
 def _ensure_trained(spark: SparkSession, data_dir: str, out_root: str | None) -> str:
-    out_root = out_root or default_out_root(spark, data_dir)
-    if current_version(spark, out_root, "best_model_predictions") is None:
+    root = output_root(spark, data_dir, out_root)
+    if current_version(spark, root, "best_model_predictions") is None:
         electricity_forecast_train(spark, data_dir, out_root)
-    return out_root
+    return root
+
+
+def _score_with_winner(spark: SparkSession, root: str, panel_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Predictions of the saved winner for rows made from the panel mart; none without a winner."""
+    saved = read_table(spark, root, "winner").first()
+    panel = panel_rows(read_table(spark, root, "development_panel"))
+    if saved is None:
+        return (ops.forecast_features(panel, True).where(F.lit(False))
+                .withColumns({"model_name": F.lit(""), "prediction": F.lit(0.0)}))
+    model = ops.load_model(spark, f"{root}/model/{saved.model_name}", saved.model_name)
+    rows = ops.forecast_features(panel, True, json.loads(saved.levels))
+    return model.predict(rows).withColumn("model_name", F.lit(saved.model_name))
 
 
 def best_model_predictions(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -126,11 +151,20 @@ def best_model_predictions(spark: SparkSession, data_dir: str, out_root: str | N
 
 def saved_model_rescore(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Reload the saved winner and score the holdout rows again."""
-    out_root = _ensure_trained(spark, data_dir, out_root)
-    winner = spark.read.json(f"{out_root}/model/_winner").first()["model_name"]
-    model = ops.load_model(spark, f"{out_root}/model/{winner}", winner)
-    rows = split_features(spark, data_dir).where(F.col("is_test"))
-    return _predictions(model, rows).select(F.lit(winner).alias("model_name"), *PRED_COLUMNS)
+    scored = _score_with_winner(spark, _ensure_trained(spark, data_dir, out_root), lambda panel: panel)
+    return (ops.holdout_split(scored).where("is_test")
+            .select("model_name", *ops.KEYS, F.col("label").alias("actual_kwh"),
+                    F.col("prediction").alias("predicted_kwh")))
+
+
+def next_month_forecast(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Forecast each development's kWh for the month after the latest billed one with the saved winner."""
+    root = _ensure_trained(spark, data_dir, out_root)
+    # The coming month has no consumption yet; features ask for one, so it stands at 0 and is not returned.
+    scored = _score_with_winner(spark, root, lambda panel: ops.next_month_rows(panel).fillna(0.0, ["consumption_kwh"]))
+    write_full_refresh(scored.select("model_name", *ops.KEYS, "lag_1_kwh", "lag_12_kwh", "rolling_mean_3_kwh",
+                                     F.col("prediction").alias("predicted_kwh")), root, "next_month_forecast")
+    return read_table(spark, root, "next_month_forecast")
 
 
 def prediction_overview(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

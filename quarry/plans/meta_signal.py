@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,13 @@ from quarry.operators import market as market_ops
 from quarry.operators import meta as ops
 from quarry.plans import market
 from quarry.session import cut_lineage, work_path
-from quarry.sources import write_full_refresh
+from quarry.sources import input_version, read_table, write_full_refresh
+from quarry.sources.sinks import current_version
 
 
-def default_out_root(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "meta_signal", tag)
+def output_root(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
+    """Folder of the classifier and tables that belong to the bars as they are now."""
+    return f"{out_root or work_path(spark, 'meta_signal')}/{input_version(spark, data_dir, 'price_bars')}"
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,25 +27,17 @@ def labelled_split(feats: DataFrame) -> DataFrame:
     return ops.with_random_split(market_ops.direction_labels(feats), ["symbol", "bar_ts"])
 
 
-def _model_path(out_root: str) -> str:
-    return f"{out_root}/classifier"
-
-
-def fitted_classifier(spark: SparkSession, data_dir: str, feats: DataFrame | None = None,
-                      out_root: str | None = None, refit: bool = False):
-    """The classifier saved by the backtest job, fitting and saving it when absent."""
+def fitted_classifier(spark: SparkSession, data_dir: str, feats: DataFrame, out_root: str | None = None,
+                      refit: bool = False):
+    """The classifier saved for these bars; fitted and saved when there is none yet, or with ``refit``."""
     from pyspark.ml.classification import GBTClassificationModel
-    out_root = out_root or default_out_root(spark, data_dir)
-    path = _model_path(out_root)
-    if not refit:
-        try:
-            return GBTClassificationModel.load(path)
-        except Exception:
-            pass
-    feats = feats if feats is not None else features(spark, data_dir)
-    model = ops.train_classifier(labelled_split(feats).where(~F.col("is_test")))
-    model.write().overwrite().save(path)
-    return model
+    root = output_root(spark, data_dir, out_root)
+    if refit or current_version(spark, root, "classifier") is None:
+        model = ops.train_classifier(labelled_split(feats).where(~F.col("is_test")))
+        model.write().overwrite().save(f"{root}/model")
+        write_full_refresh(spark.createDataFrame([(f"{root}/model",)], "path string"), root, "classifier")
+        return model
+    return GBTClassificationModel.load(read_table(spark, root, "classifier").first().path)
 
 
 def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -57,7 +48,7 @@ def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | Non
     earns that same bar's return, which looks ahead.  ``delay=1`` holds each
     position from the next bar instead, as the rule strategy does.
     """
-    out_root = out_root or default_out_root(spark, data_dir)
+    root = output_root(spark, data_dir, out_root)
     feats = features(spark, data_dir)
     model = fitted_classifier(spark, data_dir, feats, out_root, refit=True)
     from pyspark.sql import Window
@@ -69,8 +60,8 @@ def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | Non
             .join(scored.groupBy("symbol").agg(F.count(F.lit(1)).alias("scored_rows")), "symbol")
             .select("symbol", "scored_rows", "total_return", "sharpe_ratio"))
     write_full_refresh(scored.select("symbol", "bar_ts", "predicted_prob", "predicted_position",
-                                     "strategy_returns"), out_root, "predicted_positions")
-    write_full_refresh(perf, out_root, "performance")
+                                     "strategy_returns"), root, "predicted_positions")
+    write_full_refresh(perf, root, "performance")
     return perf
 
 

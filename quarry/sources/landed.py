@@ -7,9 +7,11 @@ exactly what a job asks for and filters on these columns reach the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -119,3 +121,16 @@ def read_landed(spark: SparkSession, root: str, name: str, min_partitions: int |
     if df.rdd.getNumPartitions() < floor:
         df = df.repartition(floor)
     return df
+
+
+def input_version(spark: SparkSession, root: str, *names: str) -> str:
+    """A short digest of the files behind some landed tables: their paths, sizes and times of change.
+
+    Results kept for later runs are stored under it, so that new data never meets old results.
+    """
+    digests = []
+    for name in names:
+        files = (spark.read.schema(SCHEMAS[name]).parquet(landed_path(root, name))
+                 .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+        digests.append(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+    return hashlib.sha256(repr([root, names, [tuple(d) for d in digests]]).encode()).hexdigest()[:16]
