@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import lenient_double, nan_to_null
-from quarry.operators.series import (
-    add_macd, longest_series, momentum, rsi_columns, running_growth, series_window, simple_returns, sma,
-)
+from quarry.operators.series import add_signals, running_growth, series_window
 
 BAR_COLUMNS = ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "ingested_at"]
 SIGNAL_COLUMNS = ["sma_20", "rsi_14", "momentum_10", "macd", "macd_signal", "returns"]
@@ -146,22 +144,13 @@ def normalize_prices(df: DataFrame, sep: str = "|", symbol: str | None = None) -
 def trend_signals(df: DataFrame, price: str = "close", keys: Sequence[str] = ("symbol",),
                   order: str = "bar_ts") -> DataFrame:
     """Add sma_20, rsi_14 and momentum_10 of ``price`` per series."""
-    w = series_window(keys, order)
-    with_basic = df.withColumn("sma_20", sma(F.col(price), w, 20)) \
-                   .withColumn("momentum_10", momentum(F.col(price), w, 10))
-    return rsi_columns(with_basic, price, keys, order, 14, "rsi_14")
+    return add_signals(df, price, keys, order, sma=[20], rsi=[14], momentum=[10])
 
 
 def signal_table(df: DataFrame, price: str = "close", keys: Sequence[str] = ("symbol",),
                  order: str = "bar_ts") -> DataFrame:
-    """All signals of a series in one table: SMA, RSI, momentum, MACD, signal, returns.
-
-    The windows run first (one shuffle by the keys); the EMA pass groups by the
-    same keys and reuses that partitioning.
-    """
-    longest = longest_series(df, keys)
-    windowed = simple_returns(trend_signals(df, price, keys, order), price, keys, order)
-    return add_macd(windowed, price, keys, order, longest=longest)
+    """All signals of a series in one table: SMA, RSI, momentum, MACD, signal, returns."""
+    return add_signals(df, price, keys, order, sma=[20], rsi=[14], momentum=[10], returns=True, macd=(12, 26, 9))
 
 
 def market_features(clean: DataFrame) -> DataFrame:

@@ -1,67 +1,34 @@
-"""Per-series window operators: moving averages, RSI, momentum, EMA/MACD, returns.
+"""Signals of price series: moving averages, RSI, momentum, EMA/MACD and returns, for series of any length.
 
-Every operator takes ``keys`` (the series identity, e.g. symbol) and ``order``
-(the time column).  Windows are partitioned by the keys, so all of them in one
-select share a single shuffle; Catalyst merges windows with equal partition and
-order specs into one Window operator.  Frames are bounded row frames, so a
-value depends only on the row and earlier rows of its own series.
+The rows are sorted by series and time and cut into ranges of about equal size, so a
+long series spreads over many tasks and many short ones share a task.  A task goes
+through its range batch by batch and carries a small state along: the last prices that a
+window can still reach, and the running averages.  What a series brings into a range
+from the ranges before it is worked out first, from one short summary of each range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry.session import cut_lineage
 
-def series_window(keys: Sequence[str], order: str):
-    return Window.partitionBy(*keys).orderBy(order)
-
-
-def sma(price: Column, w, n: int = 20) -> Column:
-    """Trailing mean of n rows; NULL unless all n rows exist and are priced."""
-    frame = w.rowsBetween(-(n - 1), 0)
-    return F.when(F.count(price).over(frame) == n, F.avg(price).over(frame))
-
-
-def rsi_columns(df: DataFrame, price: str, keys: Sequence[str], order: str, n: int = 14,
-                out: str | None = None) -> DataFrame:
-    """Add an RSI column; the delta is materialised first so the window nests cleanly."""
-    w = series_window(keys, order)
-    out = out or f"rsi_{n}"
-    frame = w.rowsBetween(-(n - 1), 0)
-    with_delta = df.withColumn("_delta", F.coalesce(F.col(price) - F.lag(price, 1).over(w), F.lit(0.0)))
-    gain = F.avg(F.greatest(F.col("_delta"), F.lit(0.0))).over(frame)
-    loss = F.avg(F.greatest(-F.col("_delta"), F.lit(0.0))).over(frame)
-    value = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + gain / (loss + F.lit(1e-10)))
-    return with_delta.withColumn(out, F.when(F.row_number().over(w) >= n, value)).drop("_delta")
-
-
-def momentum(price: Column, w, n: int = 10) -> Column:
-    """Price minus the price n rows earlier."""
-    return price - F.lag(price, n).over(w)
-
-
-def carried_price(price: Column, w) -> Column:
-    """Latest non-null price at or before the row."""
-    return F.last(price, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+#: After so many missing prices, the weight of the average before them is 0 in double precision.
+LONG_GAP = 5_000
 
 
-def simple_returns(df: DataFrame, price: str, keys: Sequence[str], order: str,
-                   out: str = "returns", fill: bool = True) -> DataFrame:
-    """q / q_prev - 1 with q the carried price (or the raw price when ``fill`` is off).
-
-    NULL on a series' first row and when the previous q is NULL or 0.
-    """
-    w = series_window(keys, order)
-    q = carried_price(F.col(price), w) if fill else F.col(price)
-    with_q = df.withColumn("_q", q)
-    prev = F.lag("_q", 1).over(w)
-    ret = F.try_divide(F.col("_q"), F.when(prev != 0, prev)) - F.lit(1.0)
-    return with_q.withColumn(out, ret).drop("_q")
+def series_window(keys: Sequence[str], order: str):
+    return Window.partitionBy(*keys).orderBy(order)
 
 
 def running_growth(r: Column, w, fill: bool = True) -> Column:
@@ -75,157 +42,224 @@ def running_growth(r: Column, w, fill: bool = True) -> Column:
     return growth if fill else F.when(r.isNotNull(), growth)
 
 
-# Rows per block of the blocked EMA scan: one block is the most any task holds.
-EMA_BLOCK_ROWS = 200_000
+@dataclass(frozen=True)
+class Wanted:
+    """The signals to add and their windows; a missing value is NaN in all arrays below."""
+
+    sma: tuple[int, ...] = ()
+    rsi: tuple[int, ...] = ()
+    momentum: tuple[int, ...] = ()
+    returns: bool = False
+    macd: tuple[int, int, int] | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [*(f"sma_{n}" for n in self.sma), *(f"rsi_{n}" for n in self.rsi),
+                *(f"momentum_{n}" for n in self.momentum), *(["returns"] if self.returns else []),
+                *([f"ema_{self.macd[0]}", f"ema_{self.macd[1]}", "macd", "macd_signal"] if self.macd else [])]
 
-def longest_series(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the longest series (one small aggregate job)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    @property
+    def reach(self) -> int:
+        """Earlier rows that a window can ask for."""
+        return max((*self.sma, *self.rsi, *self.momentum, 1))
 
 
-def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str,
-             fast: int = 12, slow: int = 26, signal: int = 9, block_rows: int | None = None,
-             longest: int | None = None) -> DataFrame:
-    """Add ema_{fast}, ema_{slow}, macd and macd_signal per series.
+@dataclass(frozen=True)
+class State:
+    """What the rows of a series so far mean for the next one."""
 
-    EMAs are recursive, so no window aggregate expresses them.  When every
-    series fits in one block (the usual case for daily bars) each series is
-    handed to pandas once, grouped by its keys, and all three recurrences run
-    in that pass.  When some series is longer than a block (a hot instrument),
-    the blocked scan below is used instead, so no Python worker ever holds more
-    than one block of a series in memory.  ``longest`` (the longest series' row count) may be
-    passed by a caller that measured it on a cheaper upstream frame.
+    rows: int = 0
+    tail: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    last: float = np.nan
+    fast: float = np.nan
+    slow: float = np.nan
+    gap: int = 0
+    signal: float = np.nan
+
+
+def _ema(x: np.ndarray, span: int, before: float, gap: int) -> np.ndarray:
+    """Recursive average with weight 2 / (span + 1) for a new value and no warm-up.
+
+    A missing value repeats the average, whose weight decays on: a value k rows after the
+    previous one gives ((1-a)^k * y + a * x) / ((1-a)^k + a).
     """
-    block_rows = block_rows or EMA_BLOCK_ROWS
-    if longest is None:
-        longest = longest_series(df, keys)
-    if longest > block_rows:
-        return add_macd_blocked(df, price, keys, order, fast, slow, signal, block_rows)
-    fast_col, slow_col = f"ema_{fast}", f"ema_{slow}"
-    out_schema = T.StructType(list(df.schema.fields) + [
-        T.StructField(fast_col, T.DoubleType()), T.StructField(slow_col, T.DoubleType()),
-        T.StructField("macd", T.DoubleType()), T.StructField("macd_signal", T.DoubleType())])
-
-    # The function below is shipped to Python workers by value and must not
-    # reference this module (the package need not be installed on executors).
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        def _ema(values, span):
-            # Recursive EMA, alpha = 2 / (span + 1), no warm-up.  On a missing
-            # value the previous average is repeated and its weight keeps
-            # decaying: a value k rows after the previous one gets
-            # ((1-a)^k * y + a * x) / ((1-a)^k + a).
-            return values.ewm(span=span, adjust=False, ignore_na=False).mean()
-
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        x = pdf[price].astype("float64")
-        e_fast = _ema(x, fast)
-        e_slow = _ema(x, slow)
-        line = e_fast - e_slow
-        pdf[fast_col] = e_fast
-        pdf[slow_col] = e_slow
-        pdf["macd"] = line
-        pdf["macd_signal"] = _ema(line, signal)
-        return pdf
-
-    return df.groupBy(*keys).applyInPandas(per_series, schema=out_schema)
-
-
-def add_ema_blocked(df: DataFrame, specs: dict[str, tuple[str, int]], keys: Sequence[str], order: str,
-                    block_rows: int = EMA_BLOCK_ROWS) -> DataFrame:
-    """EMAs of long series by a blocked affine scan; ``specs`` maps output -> (input, span).
-
-    Each row's update is an affine map y -> A*y + B: a missing value is the
-    identity, a series' first value sets y = x, and a value k rows after the
-    previous one gives A = b/(b+a), B = a*x/(b+a) with b = (1-a)^k.  Affine
-    maps compose associatively, so:
-
-    1. rows are numbered by windows (sort-based and spillable, so a long
-       series never has to fit in memory) and cut into blocks of
-       ``block_rows``; each block composes its maps locally
-       (pandas, one block per task) giving every row (P, S) with
-       y = P * y_in + S for the state y_in entering the block;
-    2. the per-block totals (one row per block) are scanned per series to get
-       each block's entering state;
-    3. rows join their block's entering state (keys + block) and finish.
+    head = [] if np.isnan(before) else [before] + [np.nan] * min(gap, LONG_GAP)
+    return pd.Series(np.concatenate((head, x))).ewm(span=span, adjust=False).mean().to_numpy()[len(head):]
+
+
+def _averages(x: np.ndarray, state: State, macd: tuple[int, int, int]) -> tuple[list[np.ndarray], State]:
+    """EMAs, MACD line and signal line of the next prices, and the state after them."""
+    fast = _ema(x, macd[0], state.fast, state.gap)
+    slow = _ema(x, macd[1], state.slow, state.gap)
+    signal = _ema(fast - slow, macd[2], state.signal, 0)
+    priced = np.flatnonzero(~np.isnan(x))
+    gap = len(x) - 1 - priced[-1] if len(priced) else state.gap + len(x)
+    return [fast, slow, fast - slow, signal], replace(state, fast=fast[-1], slow=slow[-1], signal=signal[-1], gap=gap)
+
+
+def _passed(x: np.ndarray, state: State, reach: int) -> State:
+    """The state after the next prices, but for its averages."""
+    priced = x[~np.isnan(x)]
+    return replace(state, rows=state.rows + len(x), tail=np.concatenate((state.tail, x))[-reach:],
+                   last=priced[-1] if len(priced) else state.last)
+
+
+def _frames(values: np.ndarray, n: int, rows: int) -> np.ndarray:
+    """The last ``n`` values up to each of the last ``rows``; missing before the first one."""
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate((np.full(n - 1, np.nan), values)), n)[-rows:]
+
+
+def _signals(x: np.ndarray, state: State, wanted: Wanted) -> tuple[list[np.ndarray], State]:
+    """Values of ``wanted.columns`` for the next prices of a series, and the state after them."""
+    rows, prices = len(x), np.concatenate((state.tail, x))
+    place = state.rows + 1 + np.arange(rows)
+    out = [_frames(prices, n, rows).mean(axis=1) for n in wanted.sma]
+    change = np.nan_to_num(np.diff(prices, prepend=np.nan))
+    for n in wanted.rsi:
+        steps = _frames(change, n, rows)
+        gain, loss = np.maximum(steps, 0).mean(axis=1), np.maximum(-steps, 0).mean(axis=1)
+        out.append(np.where(place >= n, 100 - 100 / (1 + gain / (loss + 1e-10)), np.nan))
+    out += [x - _frames(prices, n + 1, rows)[:, 0] for n in wanted.momentum]
+    if wanted.returns:
+        known = pd.Series(np.concatenate(([state.last], x))).ffill().to_numpy()
+        out.append(known[1:] / np.where(known[:-1] == 0, np.nan, known[:-1]) - 1)
+    after = state
+    if wanted.macd:
+        averages, after = _averages(x, state, wanted.macd)
+        out += averages
+    return out, _passed(x, after, wanted.reach)
+
+
+def _runs(batch: pa.RecordBatch, keys: Sequence[str], price: str) -> Iterator[tuple[tuple, int, np.ndarray]]:
+    """(series, first row, prices) of each run of rows of one series in a sorted batch."""
+    change = np.zeros(batch.num_rows, bool)
+    change[:1] = True
+    for key in keys:
+        codes = batch.column(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
+        change[1:] |= codes[1:] != codes[:-1]
+    x = batch.column(price).cast(pa.float64()).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(change)
+    for start, end in zip(starts, np.append(starts[1:], batch.num_rows)):
+        yield tuple(batch.column(key)[int(start)].as_py() for key in keys), start, x[start:end]
+
+
+@dataclass
+class Summary:
+    """How one range changes the state of the series that goes on after it.
+
+    If the range has rows of that series only, its averages depend on what comes in.  They
+    do so linearly from the first price on, so four runs tell the outcome for any start:
+    both averages at the first price and the signal at 0, and each of the three one higher.
+    """
+
+    first: tuple | None = None
+    last: tuple | None = None
+    state: State = field(default_factory=State)
+    missing: int = 0
+    price: float = np.nan
+    runs: list[State] = field(default_factory=list)
+
+    def add(self, series: tuple, x: np.ndarray, wanted: Wanted) -> None:
+        if self.first is None:
+            self.first = series
+        elif series != self.last:
+            self.state = State()
+        self.last = series
+        macd = wanted.macd
+        if macd and series != self.first:
+            self.state = _averages(x, self.state, macd)[1]
+        elif macd:
+            rest = x
+            if not self.runs:
+                priced = np.flatnonzero(~np.isnan(x))
+                self.missing += int(priced[0]) if len(priced) else len(x)
+                rest = x[priced[0] + 1:] if len(priced) else x[:0]
+                if len(priced):
+                    self.price = p = x[priced[0]]
+                    self.runs = [State(fast=p + f, slow=p + s, signal=h)
+                                 for f, s, h in ((0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1))]
+            if len(rest):
+                self.runs = [_averages(rest, run, macd)[1] for run in self.runs]
+        self.state = _passed(x, self.state, wanted.reach)
+
+    def leaves(self, incoming: State, wanted: Wanted) -> State:
+        """The state after this range, if its last series came in with ``incoming`` (new: an empty one)."""
+        if self.first != self.last:
+            return self.state
+        own = self.state
+        out = replace(incoming, rows=incoming.rows + own.rows, last=incoming.last if np.isnan(own.last) else own.last,
+                      tail=np.concatenate((incoming.tail, own.tail))[-wanted.reach:])
+        if not wanted.macd:
+            return out
+        if self.missing:
+            out = _averages(np.full(min(self.missing, LONG_GAP), np.nan), out, wanted.macd)[1]
+        if not self.runs:
+            return out
+        start = _averages(np.array([self.price]), out, wanted.macd)[1]
+        base, moves = self.runs[0], (start.fast - self.price, start.slow - self.price, start.signal)
+        end = {name: getattr(base, name) + sum(by * (getattr(run, name) - getattr(base, name))
+                                               for by, run in zip(moves, self.runs[1:]))
+               for name in ("fast", "slow", "signal")}
+        return replace(out, gap=base.gap, **end)
+
+
+def _summarise(keys, price, wanted, batches):
+    summary = Summary()
+    for batch in batches:
+        for series, _, x in _runs(batch, keys, price):
+            summary.add(series, x, wanted)
+    if summary.first is not None:
+        yield pa.record_batch({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+                               "summary": pa.array([pickle.dumps(summary)], pa.binary())})
+
+
+def _apply(keys, price, wanted, incoming, batches):
+    series, state = incoming.get(TaskContext.get().partitionId(), (None, State()))
+    for batch in batches:
+        columns = np.full((len(wanted.columns), batch.num_rows), np.nan)
+        for found, start, x in _runs(batch, keys, price):
+            if found != series:
+                series, state = found, State()
+            columns[:, start:start + len(x)], state = _signals(x, state, wanted)
+        yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c, from_pandas=True) for c in columns)],
+                                         names=[*batch.schema.names, *wanted.columns])
+
+
+def add_signals(df: DataFrame, price: str, keys: Sequence[str], order: str, sma: Sequence[int] = (),
+                rsi: Sequence[int] = (), momentum: Sequence[int] = (), returns: bool = False,
+                macd: tuple[int, int, int] | None = None, ranges: int | None = None) -> DataFrame:
+    """Add signals of ``price`` for every series (``keys``) in time order (``order``, unique in a series).
+
+    - ``sma_n``: mean of n rows, NULL unless all n exist and are priced.
+    - ``rsi_n``: 100 - 100 / (1 + mean gain / (mean loss + 1e-10)) over n rows, NULL on the first n - 1;
+      a change from or to a missing price counts as 0.
+    - ``momentum_n``: price minus the price n rows earlier.
+    - ``returns``: q / previous q - 1 with q the latest known price; NULL on the first row and after 0.
+    - ``macd`` = (fast, slow, signal) adds both EMAs, their difference ``macd`` and its EMA ``macd_signal``.
+
+    ``ranges`` sets the number of ranges that the rows are cut into, by default what their size asks
+    for.  It changes no result beyond rounding.  One summary a range reaches the driver.
     """
-    w = Window.partitionBy(*keys).orderBy(order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    rows = df.withColumn("_rn", F.row_number().over(w))
-    for out, (src, _) in specs.items():
-        rows = (rows.withColumn(f"_gap_{out}", F.col("_rn") - F.last(
-                    F.when(F.col(src).isNotNull(), F.col("_rn")), ignorenulls=True).over(before))
-                .withColumn(f"_seen_{out}", F.count(src).over(upto) > 0))
-    rows = rows.withColumn("_blk", F.floor((F.col("_rn") - 1) / F.lit(block_rows)).cast("bigint"))
-
-    local_fields = [T.StructField("_rn", T.LongType())] + [
-        T.StructField(f"_{k}_{out}", T.DoubleType()) for out in specs for k in ("P", "S")]
-    key_fields = [f for f in rows.schema.fields if f.name in keys] + [T.StructField("_blk", T.LongType())]
-    local_schema = T.StructType(key_fields + local_fields)
-    spec_list = [(out, src, 2.0 / (span + 1.0)) for out, (src, span) in specs.items()]
-    key_names = list(keys) + ["_blk"]
-
-    def compose_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Shipped by value to Python workers; compose the block's maps in order.
-        import math
-
-        pdf = pdf.sort_values("_rn", kind="mergesort").reset_index(drop=True)
-        out = pdf[key_names + ["_rn"]].copy()
-        for name, src, a in spec_list:
-            xs = pdf[src].tolist()
-            gaps = pdf[f"_gap_{name}"].tolist()
-            p_col, s_col = [], []
-            p, s_ = 1.0, 0.0
-            for x, g in zip(xs, gaps):
-                if x is None or (isinstance(x, float) and math.isnan(x)):
-                    pass
-                elif g is None or (isinstance(g, float) and math.isnan(g)):
-                    p, s_ = 0.0, float(x)
-                else:
-                    b = (1.0 - a) ** int(g)
-                    c1, c2 = b / (b + a), a / (b + a)
-                    p, s_ = c1 * p, c1 * s_ + c2 * float(x)
-                p_col.append(p)
-                s_col.append(s_)
-            out[f"_P_{name}"] = p_col
-            out[f"_S_{name}"] = s_col
-        return out
-
-    needed = list(keys) + ["_blk", "_rn"] + [c for _, src, _ in spec_list for c in (src,)] + \
-        [f"_gap_{out}" for out in specs]
-    local = rows.select(*dict.fromkeys(needed)).groupBy(*key_names).applyInPandas(compose_block, local_schema)
-
-    totals = local.groupBy(*key_names).agg(F.max_by(
-        F.struct(*[F.col(f"_{k}_{out}") for out in specs for k in ("P", "S")]), F.col("_rn")).alias("t")) \
-        .select(*key_names, "t.*")
-    carry_fields = key_fields + [T.StructField(f"_in_{out}", T.DoubleType()) for out in specs]
-
-    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Entering state of each block: fold the block totals of the series in order.
-        pdf = pdf.sort_values("_blk", kind="mergesort").reset_index(drop=True)
-        out = pdf[key_names].copy()
-        for name, _, _ in spec_list:
-            y, ins = 0.0, []
-            for p, s_ in zip(pdf[f"_P_{name}"].tolist(), pdf[f"_S_{name}"].tolist()):
-                ins.append(y)
-                y = p * y + s_
-            out[f"_in_{name}"] = ins
-        return out
-
-    entering = totals.groupBy(*keys).applyInPandas(carry, T.StructType(carry_fields))
-    done = rows.join(local, list(keys) + ["_blk", "_rn"]).join(entering, key_names)
-    for out in specs:
-        value = F.col(f"_P_{out}") * F.col(f"_in_{out}") + F.col(f"_S_{out}")
-        done = done.withColumn(out, F.when(F.col(f"_seen_{out}"), value))
-    helper = [c for c in done.columns if c.startswith("_")]
-    return done.drop(*helper)
-
-
-def add_macd_blocked(df: DataFrame, price: str, keys: Sequence[str], order: str, fast: int = 12,
-                     slow: int = 26, signal: int = 9, block_rows: int = EMA_BLOCK_ROWS) -> DataFrame:
-    """MACD of long series with the blocked scan: two EMAs, their difference, its EMA."""
-    fast_col, slow_col = f"ema_{fast}", f"ema_{slow}"
-    emas = add_ema_blocked(df, {fast_col: (price, fast), slow_col: (price, slow)}, keys, order, block_rows)
-    line = emas.withColumn("macd", F.col(fast_col) - F.col(slow_col))
-    return add_ema_blocked(line, {"macd_signal": ("macd", signal)}, keys, order, block_rows)
+    wanted = Wanted(tuple(sma), tuple(rsi), tuple(momentum), returns, macd)
+    by = [*keys, order]
+    rows = cut_lineage((df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by))
+                       .sortWithinPartitions(*by))
+    summaries = (rows.select(*keys, price).mapInArrow(partial(_summarise, keys, price, wanted),
+                                                      "part int, summary binary").collect())
+    incoming, series, state = {}, None, State()
+    for part, packed in sorted((row.part, row.summary) for row in summaries):
+        summary = pickle.loads(packed)
+        if summary.first == series:
+            incoming[part] = series, state
+        else:
+            state = State()
+        series, state = summary.last, summary.leaves(state, wanted)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema),
+                        *(f"{name} double" for name in wanted.columns)])
+    return rows.mapInArrow(partial(_apply, keys, price, wanted, incoming), schema)
+
+
+def add_macd(df: DataFrame, price: str, keys: Sequence[str], order: str, fast: int = 12, slow: int = 26,
+             signal: int = 9, ranges: int | None = None) -> DataFrame:
+    """Add ema_{fast}, ema_{slow}, macd and macd_signal per series."""
+    return add_signals(df, price, keys, order, macd=(fast, slow, signal), ranges=ranges)

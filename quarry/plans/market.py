@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import market as ops
 from quarry.operators import stats
+from quarry.operators.series import add_macd, add_signals
 from quarry.session import work_path
 from quarry.sources import read_landed, write_full_refresh
 
@@ -36,16 +37,14 @@ def trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quarry.operators.series import add_macd
     clean = clean_closes(spark, data_dir)
     return add_macd(clean, "close", ["symbol"], "bar_ts").select(
         "symbol", "bar_ts", "ema_12", "ema_26", "macd", "macd_signal")
 
 
 def price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from quarry.operators.series import simple_returns
     clean = clean_closes(spark, data_dir)
-    return simple_returns(clean, "close", ["symbol"], "bar_ts").select("symbol", "bar_ts", "returns")
+    return add_signals(clean, "close", ["symbol"], "bar_ts", returns=True).select("symbol", "bar_ts", "returns")
 
 
 def market_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:

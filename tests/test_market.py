@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import market, stats
 from quarry.operators.meta import classification_report, with_random_split
-from quarry.operators.series import add_macd
+from quarry.operators.series import add_macd, add_signals
 
 
 def _series(spark, prices, symbol="AAAA"):
@@ -60,7 +60,7 @@ def test_trend_signals_and_returns_by_brute_force(spark):
     rng = random.Random(5)
     prices = [50 + rng.gauss(0, 1) for _ in range(60)]
     prices[25] = None
-    out = market.simple_returns(market.trend_signals(_series(spark, prices)), "close", ["symbol"], "bar_ts")
+    out = add_signals(market.trend_signals(_series(spark, prices)), "close", ["symbol"], "bar_ts", returns=True)
     rows = out.orderBy("bar_ts").collect()
     q = []
     for p in prices:
@@ -187,27 +187,43 @@ def test_random_split_share_and_report_laws(spark):
     assert rep["accuracy"]["precision"] == pytest.approx((pdf.target == pdf.predicted).mean())
 
 
-@pytest.mark.parametrize("block_rows", [1, 7, 50])
-def test_blocked_macd_equals_per_series_macd(spark, data_root, block_rows):
-    from quarry.operators.series import add_macd_blocked
+@pytest.mark.parametrize("ranges", [3, 25, 400])
+def test_signals_do_not_depend_on_how_series_are_cut(spark, data_root, ranges):
     from quarry.plans import market as jobs
+    rng = random.Random(6)
     clean = jobs.price_bars_clean(spark, f"{data_root}/odd").select("symbol", "bar_ts", "close")
-    clean = clean.unionByName(_series(spark, [None, 3.0, None, None, 4.0, 5.0], "ZZZZ"))
+    clean = (clean.unionByName(_series(spark, [None, 3.0, None, None, 4.0, 5.0], "ZZZZ"))
+             .unionByName(_series(spark, [None if 40 < i < 90 or rng.random() < 0.2 else 50 + rng.gauss(0, 3)
+                                          for i in range(300)], "YYYY"))
+             .unionByName(_series(spark, [None] * 30 + [0.0, 1.0, None, 2.0], "XXXX")))
+    every = dict(sma=[3, 20], rsi=[14], momentum=[1, 10], returns=True, macd=(12, 26, 9))
     want = {(r["symbol"], r["bar_ts"]): r for r in
-            add_macd(clean, "close", ["symbol"], "bar_ts", block_rows=10**9).collect()}
-    got = add_macd_blocked(clean, "close", ["symbol"], "bar_ts", block_rows=block_rows).collect()
-    assert len(got) == len(want)
-    for r in got:
+            add_signals(clean, "close", ["symbol"], "bar_ts", **every, ranges=1).collect()}
+    got = add_signals(clean, "close", ["symbol"], "bar_ts", **every, ranges=ranges)
+    assert got.columns[3:] == ["sma_3", "sma_20", "rsi_14", "momentum_1", "momentum_10", "returns", "ema_12", "ema_26",
+                               "macd", "macd_signal"]
+    rows = got.collect()
+    assert len(rows) == len(want)
+    for r in rows:
         w = want[(r["symbol"], r["bar_ts"])]
-        for c in ("ema_12", "ema_26", "macd", "macd_signal"):
+        for c in got.columns[3:]:
             assert (r[c] is None and w[c] is None) or math.isclose(r[c], w[c], rel_tol=1e-9, abs_tol=1e-9), c
 
 
+def test_a_carried_average_equals_the_recursion(spark):
+    rng = random.Random(3)
+    prices = [None, None] + [100 + rng.gauss(0, 2) if rng.random() > 0.3 else None for _ in range(90)]
+    got = add_macd(_series(spark, prices), "close", ["symbol"], "bar_ts", ranges=30).orderBy("bar_ts").collect()
+    fast, slow = _ema_by_recursion(prices, 12), _ema_by_recursion(prices, 26)
+    signal = _ema_by_recursion([None if a is None else a - b for a, b in zip(fast, slow)], 9)
+    for r, a, b, s in zip(got, fast, slow, signal):
+        assert (r["ema_12"], r["ema_26"], r["macd_signal"]) == ((None,) * 3 if a is None else pytest.approx((a, b, s)))
+
+
 def test_growth_curves_with_and_without_fill(spark):
-    df = _series(spark, [1.0, 1.1, None, 1.21]).withColumn("r", F.lit(None).cast("double"))
     from quarry.operators.series import running_growth, series_window
     w = series_window(["symbol"], "bar_ts")
-    rets = market.simple_returns(df, "close", ["symbol"], "bar_ts", fill=False)
+    rets = _series(spark, [None, 0.1, None, None]).withColumnRenamed("close", "returns")
     rows = rets.select("bar_ts", "returns", running_growth(F.col("returns"), w).alias("g"),
                        running_growth(F.col("returns"), w, fill=False).alias("h")).orderBy("bar_ts").collect()
     assert [r["returns"] is None for r in rows] == [True, False, True, True]
