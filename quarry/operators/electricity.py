@@ -279,3 +279,13 @@ def bill_id_collisions(bills: DataFrame) -> DataFrame:
                  F.count_distinct("revenue_month").alias("month_count"),
                  F.count_distinct("development_name").alias("development_count"))
             .where(F.col("line_count") > 1))
+
+
+def month_gaps(dev_monthly: DataFrame) -> DataFrame:
+    """Unbroken runs of months without bills between a development's first and last billed month."""
+    months = dev_monthly.select("development_name", "revenue_month").distinct()
+    before = F.lag("revenue_month").over(Window.partitionBy("development_name").orderBy("revenue_month"))
+    missing = F.months_between("revenue_month", "before").cast("int") - 1
+    return (months.withColumn("before", before).withColumn("missing_months", missing).where("missing_months > 0")
+            .select("development_name", F.add_months("before", 1).alias("gap_start"),
+                    F.add_months("revenue_month", -1).alias("gap_end"), "missing_months"))

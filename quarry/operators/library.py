@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quarry.functions import blank_to_null, half_away_round, release_year, safe_ratio
 from quarry.operators.electricity import loaded_at_literal
 from quarry.operators.keys import composite_key
+from quarry.operators.ordered import in_ranges, running
 from quarry.operators.pairs import all_pairs, shared_item_pairs
 from quarry.operators.stats import share_of_total
 
@@ -514,14 +515,14 @@ RANKING_METRICS = ["artist_diversity_ratio", "explicit_share", "track_count", "t
 
 def playlist_rankings(profile: DataFrame) -> DataFrame:
     """All playlists ranked by each metric, descending with NULLs last, ties by id."""
-    from pyspark.sql import Window
     long = profile.select(
         "playlist_id", "playlist_name", "top_artist_name",
         *[F.col(m).cast("double").alias(m) for m in RANKING_METRICS]).unpivot(
         ["playlist_id", "playlist_name", "top_artist_name"], RANKING_METRICS, "metric", "value")
-    w = Window.partitionBy("metric").orderBy(F.col("value").desc_nulls_last(), F.col("playlist_id").asc())
-    return long.select(
-        "metric", F.row_number().over(w).cast("bigint").alias("rank"), "playlist_id", "playlist_name",
+    order = [F.col("value").desc_nulls_last(), F.col("playlist_id").asc()]
+    ranked = running(in_ranges(long, "metric", *order), ["metric"], order, "rank", F.lit(1))
+    return ranked.select(
+        "metric", F.col("rank").cast("bigint").alias("rank"), "playlist_id", "playlist_name",
         "value", F.when(F.col("metric") == "top_artist_share", F.col("top_artist_name")).alias("top_artist_name"))
 
 
@@ -557,3 +558,53 @@ def nearest_neighbours(similarity: DataFrame, k: int = 5) -> DataFrame:
     return (both.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("playlist_id", "rank", "neighbour_id", "neighbour_name", "shared_track_count",
                     "jaccard_similarity"))
+
+
+def track_suggestions(neighbours: DataFrame, members: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
+    """For each playlist, the k best tracks that its neighbours hold and it does not.
+
+    A track scores the summed similarity of the neighbours that hold it.
+    """
+    from pyspark.sql import Window
+    held = members.select(F.col("playlist_id").alias("neighbour_id"), "track_id")
+    scored = (neighbours.join(held, "neighbour_id").join(members, ["playlist_id", "track_id"], "left_anti")
+              .groupBy("playlist_id", "track_id")
+              .agg(half_away_round(F.sum("jaccard_similarity"), 4).alias("score"), F.count("*").alias("supporter_count")))
+    best = Window.partitionBy("playlist_id").orderBy(F.desc("score"), F.desc("supporter_count"), "track_id")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(tracks.select("track_id", "track_name"), "track_id", "left")
+            .select("playlist_id", "rank", "track_id", "track_name", "score", "supporter_count"))
+
+
+def listening_sessions(plays: DataFrame, pause_minutes: int = 30, ranges: int | None = None) -> DataFrame:
+    """Plays (track_id, played_at) of one listener, cut into sessions by pauses longer than ``pause_minutes``.
+
+    Repeated plays count once, and plays without a time do not count.  All plays form one order; a
+    range of it learns from the earlier ones when the last play was and when its session began.
+    """
+    once = plays.where("played_at is not null").select("track_id", "played_at").distinct()
+    rows = running(in_ranges(once, "played_at", ranges=ranges), [], ["played_at"], "previous", F.col("played_at"),
+                   "max", before=True)
+    pause = F.timestamp_add("MINUTE", F.lit(pause_minutes), F.col("previous"))
+    begins = F.when(F.col("previous").isNull() | (F.col("played_at") > pause), F.col("played_at"))
+    return (running(rows, [], ["played_at"], "session_start", begins, "max").groupBy("session_start")
+            .agg(F.max("played_at").alias("session_end"), F.count("*").alias("play_count"),
+                 F.count_distinct("track_id").alias("track_count")))
+
+
+PROFILE = T.StructType([*(T.StructField(name, S) for name in ("id", "display_name", "country", "product")),
+                        T.StructField("followers", T.StructType([T.StructField("total", T.LongType())])),
+                        T.StructField("images", T.ArrayType(T.StructType([T.StructField("url", S)])))])
+
+
+def raw_profile(pages: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Raw envelope (id, data, loaded_at) of the landed account profiles."""
+    return pages.select(F.from_json("body", PROFILE)["id"].alias("id"), F.col("body").alias("data"),
+                        loaded_at_literal(loaded_at).alias("loaded_at"))
+
+
+def typed_profile(pages: DataFrame) -> DataFrame:
+    """One typed row for each landed account profile."""
+    return pages.select(F.from_json("body", PROFILE).alias("p")).select(
+        F.col("p.id").alias("profile_id"), "p.display_name", "p.country", "p.product",
+        F.col("p.followers.total").alias("follower_count"), F.get("p.images", F.lit(0))["url"].alias("image_url"))

@@ -11,11 +11,12 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions import lenient_double, nan_to_null
+from quarry.operators.ordered import RANGE, in_ranges, running
 from quarry.operators.series import add_signals, running_growth, series_window
 
 BAR_COLUMNS = ["symbol", "bar_ts", "open", "high", "low", "close", "volume", "ingested_at"]
@@ -25,6 +26,22 @@ FEATURE_COLUMNS = ["symbol", "bar_ts", "close", "sma_20", "rsi_14", "momentum_10
 TRADING_DAYS = 252
 
 
+def select_bars(bars: DataFrame, symbols: Sequence[str] | None = None, as_of: dt.datetime | None = None,
+                period_days: int | None = None) -> DataFrame:
+    """Bars of some symbols in a look-back period; these are column filters that reach the scan.
+
+    A look-back without ``as_of`` ends at the latest bar of any symbol.
+    """
+    chosen = bars if symbols is None else bars.where(F.col("symbol").isin(list(symbols)))
+    if as_of is None and period_days is None:
+        return chosen
+    end = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else bars.agg(F.max("bar_ts")).scalar()
+    chosen = chosen.where(F.col("bar_ts") <= end)
+    if period_days is None:
+        return chosen
+    return chosen.where(F.col("bar_ts") > F.timestamp_add("DAY", F.lit(-period_days), end))
+
+
 def clean_bars(bars: DataFrame, symbols: Sequence[str] | None = None,
                as_of: dt.datetime | None = None, period_days: int | None = None,
                value_cols: Sequence[str] | None = None) -> DataFrame:
@@ -32,19 +49,13 @@ def clean_bars(bars: DataFrame, symbols: Sequence[str] | None = None,
 
     Ties on ingested_at go to the larger close (NULL/NaN last).  NaN prices become
     NULL.  Implemented as a grouped max_by, so duplicates collapse in the
-    map-side partial aggregate before the shuffle.  The optional symbol list and
-    look-back window are column filters pushed to the scan.  ``value_cols``
+    map-side partial aggregate before the shuffle.  The optional choice of bars is
+    that of ``select_bars``.  ``value_cols``
     narrows the bar to the columns a caller needs (close is always kept), so
     the scan reads only those; the kept close is the same either way, since
     the other columns only break ties between rows with equal close.
     """
-    if symbols is not None:
-        bars = bars.where(F.col("symbol").isin(list(symbols)))
-    if as_of is not None:
-        bars = bars.where(F.col("bar_ts") <= F.lit(as_of).cast("timestamp_ntz"))
-        if period_days is not None:
-            lo = as_of - dt.timedelta(days=period_days)
-            bars = bars.where(F.col("bar_ts") > F.lit(lo).cast("timestamp_ntz"))
+    bars = select_bars(bars, symbols, as_of, period_days)
     values = ["open", "high", "low", "close", "volume"]
     if value_cols is not None:
         values = [c for c in values if c in set(value_cols) | {"close"}]
@@ -92,11 +103,11 @@ def equity_bars(bars: DataFrame, tickers: Sequence[str] | None, period: str = "1
     """Bars of some tickers over a look-back period ending at ``as_of``, at a bar size.
 
     Deliveries are merged first (latest wins); 'max' keeps all history.  The
-    period is measured back from ``as_of`` (default: the latest bar).
+    period is measured back from ``as_of`` (default: the latest bar of any ticker).
     """
     clean = clean_bars(bars, tickers)
     if period != "max":
-        end = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else clean.agg(F.max("bar_ts")).scalar()
+        end = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else bars.agg(F.max("bar_ts")).scalar()
         if period in PERIOD_DAYS:
             lo = F.timestamp_add("DAY", F.lit(-PERIOD_DAYS[period]), end)
         elif period in PERIOD_MONTHS:
@@ -112,6 +123,33 @@ def equity_bars(bars: DataFrame, tickers: Sequence[str] | None, period: str = "1
     return resample_bars(clean, unit, "bar_start")
 
 
+def lookback_bars(bars: DataFrame, tickers: Sequence[str] | None = None,
+                  periods: Sequence[str] = ("5d", "6mo", "1y", "max"), sizes: Sequence[str] = ("1d", "1wk", "1mo"),
+                  as_of: dt.date | None = None) -> DataFrame:
+    """Bars for every look-back period and bar size at once, from one pass over the merged bars.
+
+    A period holds the bars dated after ``as_of`` (default: the latest date of any bar) minus its
+    length, up to ``as_of``.  Earlier bars never count, also not in a week or month that the period cuts.
+    """
+    day = F.to_date("bar_ts")
+    end = F.lit(as_of) if as_of is not None else bars.agg(F.max(day)).scalar()
+    held = []
+    for period in periods:
+        after = (F.date_sub(end, PERIOD_DAYS[period]) if period in PERIOD_DAYS else
+                 F.add_months(end, -PERIOD_MONTHS[period]) if period != "max" else None)
+        inside = (day <= end) if after is None else (day <= end) & (day > after)
+        for size in sizes:
+            unit = INTERVAL_UNITS[size]
+            start = day if unit is None else F.to_date(F.date_trunc(unit, "bar_ts"))
+            held.append(F.when(inside, F.struct(F.lit(period).alias("period"), F.lit(size).alias("bar_size"),
+                                                start.alias("bar_start"))))
+    return (clean_bars(bars, tickers).withColumn("at", F.explode(F.array_compact(F.array(*held))))
+            .groupBy("at.period", "at.bar_size", "symbol", "at.bar_start")
+            .agg(F.min_by("open", "bar_ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", "bar_ts").alias("close"), F.sum("volume").alias("volume"))
+            .select("period", "bar_size", "symbol", "bar_start", "open", "high", "low", "close", "volume"))
+
+
 PRICE_CANDIDATES = ["close", "Close", "price"]
 
 
@@ -226,6 +264,85 @@ def parameter_sweep(features: DataFrame, lows: Sequence[int] = (30, 35, 40),
     return per_symbol.select("symbol", F.inline(F.array(*[F.col(f"p_{lo}_{hi}") for lo, hi in pairs])))
 
 
+def walk_forward(clean: DataFrame, sma: Sequence[int] = (10, 20, 50), rsi: Sequence[int] = (7, 14, 21),
+                 rsi_low: float = 40, rsi_high: float = 60) -> DataFrame:
+    """Choose the rule's windows per symbol on past years, then measure the choice on the next year.
+
+    One pass over the bars gives each pair of windows its count, mean and squared deviations a
+    year.  These merge, so the figures of all years before a test year need no second pass.
+    """
+    pairs = [(a, b) for a in sorted(sma) for b in sorted(rsi)]
+    signals = add_signals(clean.select("symbol", "bar_ts", "close"), "close", ["symbol"], "bar_ts", sma=sma, rsi=rsi,
+                          returns=True)
+    raw = F.array(*[F.when((F.col(f"rsi_{b}") < rsi_low) & (F.col("close") > F.col(f"sma_{a}")), 1)
+                    .when((F.col(f"rsi_{b}") > rsi_high) & (F.col("close") < F.col(f"sma_{a}")), -1).otherwise(0)
+                    for a, b in pairs])
+    held = F.lag(raw).over(series_window(["symbol"], "bar_ts"))
+    rows = signals.select("symbol", F.year("bar_ts").alias("year"), "returns", held.alias("held"))
+    r = [F.col("held")[i] * F.col("returns") for i in range(len(pairs))]
+    yearly = rows.groupBy("symbol", "year").agg(F.array(*[
+        F.struct(F.lit(a).alias("sma_window"), F.lit(b).alias("rsi_window"), F.count(x).cast("double").alias("n"),
+                 F.coalesce(F.avg(x), F.lit(0.0)).alias("mean"),
+                 F.coalesce(F.var_pop(x) * F.count(x), F.lit(0.0)).alias("squares"),
+                 F.coalesce(F.sum(x), F.lit(0.0)).alias("total")) for (a, b), x in zip(pairs, r)]).alias("pair"))
+    figures = yearly.select("symbol", "year", F.inline("pair"))
+    past = Window.partitionBy("symbol", "sma_window", "rsi_window").orderBy("year").rowsBetween(
+        Window.unboundedPreceding, -1)
+    known = figures.withColumn("past", F.collect_list(F.struct("n", "mean", "squares")).over(past)).where("size(past) > 0")
+
+    def added(of):
+        return F.aggregate("past", F.lit(0.0), lambda total, y: total + of(y))
+
+    known = known.withColumn("past_n", added(lambda y: y["n"]))
+    known = known.withColumn("past_mean", F.coalesce(F.try_divide(added(lambda y: y["n"] * y["mean"]), "past_n"), F.lit(0.0)))
+    spread = added(lambda y: y["squares"] + y["n"] * F.pow(y["mean"] - F.col("past_mean"), 2.0))
+    scored = known.withColumn("train_sharpe", sharpe(F.col("past_n"), F.col("past_mean"), spread))
+    choice = Window.partitionBy("symbol", "year").orderBy(F.round("train_sharpe", 6).desc_nulls_last(), "sma_window",
+                                                          "rsi_window")
+    return (scored.withColumn("place", F.row_number().over(choice)).where("place = 1")
+            .select("symbol", F.col("year").alias("test_year"), "sma_window", "rsi_window", "train_sharpe",
+                    F.col("total").alias("test_return"),
+                    sharpe(F.col("n"), F.col("mean"), F.col("squares")).alias("test_sharpe")))
+
+
+def sharpe(n: Column, mean: Column, squares: Column) -> Column:
+    """Annualised Sharpe ratio from a count, a mean and the sum of squared deviations; NULL below 2 returns."""
+    deviation = F.sqrt(F.try_divide(squares, F.nullif(n - 1, F.lit(0.0))))
+    return F.when(n >= 2, mean / (deviation + F.lit(1e-10)) * F.lit(math.sqrt(TRADING_DAYS)))
+
+
+def risk_metrics(curves: DataFrame) -> DataFrame:
+    """Drawdown, hit rate and turnover per symbol, from ``cumulative_curves``."""
+    w = series_window(["symbol"], "bar_ts")
+    peak = F.max("cum_strategy").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    position = F.coalesce("position", F.lit(0))
+    rows = curves.select(
+        "symbol", (F.try_divide(F.col("cum_strategy"), F.nullif(peak, F.lit(0.0))) - 1).alias("fall"),
+        F.abs(position - F.lag(position, 1, 0).over(w)).alias("moved"),
+        F.when((position != 0) & F.col("strategy_returns").isNotNull(), F.col("strategy_returns") > 0).alias("hit"))
+    return rows.groupBy("symbol").agg(
+        F.coalesce(F.min("fall"), F.lit(0.0)).alias("max_drawdown"), F.count("hit").alias("invested_bars"),
+        F.avg(F.col("hit").cast("int")).alias("hit_rate"), F.sum("moved").cast("bigint").alias("turnover"))
+
+
+def portfolio(positions: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The rule strategy as one equally weighted portfolio of all symbols, beside holding them all.
+
+    Symbols out of the market earn nothing but keep their weight.
+    """
+    priced = F.col("returns").isNotNull()
+    daily = positions.groupBy("bar_ts").agg(
+        F.count("returns").alias("symbol_count"),
+        F.count_if(priced & F.col("position").isin(1, -1)).alias("invested_count"),
+        F.coalesce(F.avg("returns"), F.lit(0.0)).alias("market_return"),
+        F.coalesce(F.avg(F.when(priced, F.coalesce("strategy_returns", F.lit(0.0)))), F.lit(0.0)).alias("strategy_return"))
+    rows = in_ranges(daily, "bar_ts", ranges=ranges)
+    for kind in ("market", "strategy"):
+        rows = running(rows, [], ["bar_ts"], f"cum_{kind}", 1 + F.col(f"{kind}_return"), "product")
+    rows = running(rows, [], ["bar_ts"], "peak", F.greatest("cum_strategy", F.lit(1.0)), "max")
+    return rows.withColumn("drawdown", F.col("cum_strategy") / F.col("peak") - 1).drop("peak", RANGE)
+
+
 def direction_labels(features: DataFrame, signals: Sequence[str] = ("rsi_14", "sma_20", "momentum_10", "macd"),
                      threshold: float = 0.0) -> DataFrame:
     """target = 1 when the next row's return beats ``threshold``; rows missing a signal dropped."""
@@ -283,3 +400,19 @@ def macro_values(points: DataFrame, series_id: str | None = None) -> DataFrame:
         lenient_double("value").alias("value"))
     return (dated.where(F.col("obs_date").isNotNull())
             .groupBy("series_id", "obs_date").agg(F.max("value").alias("value")))
+
+
+def latest_values(days: DataFrame, values: DataFrame) -> DataFrame:
+    """For each day (trade_date) and series, the latest non-null value dated on or before it.
+
+    An observation holds until the next one of its series; the days in between are listed and
+    matched by equality, so no range join is needed.  ``days`` has at most one row a calendar day.
+    """
+    known = values.where("value is not null")
+    until = F.date_sub(F.lead("obs_date").over(Window.partitionBy("series_id").orderBy("obs_date")), 1)
+    first, last = days.agg(F.min("trade_date")).scalar(), days.agg(F.max("trade_date")).scalar()
+    spans = (known.withColumn("until", F.least(until, last)).withColumn("since", F.greatest("obs_date", first))
+             .where("since <= until"))
+    return (spans.withColumn("trade_date", F.explode(F.sequence("since", "until")))
+            .join(F.broadcast(days), "trade_date")
+            .select("trade_date", "series_id", "obs_date", "value", F.datediff("trade_date", "obs_date").alias("age_days")))

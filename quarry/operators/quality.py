@@ -8,9 +8,13 @@ anti join per relationship rule, then unions the single-row results.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources import write_full_refresh
+
 # Declared checks of the electricity models: (table, column, check).
 ELECTRICITY_RULES = [
     ("bills_staged", "bill_id", "not_null"),
@@ -154,3 +158,20 @@ LIBRARY_RULES = [
     ("playlist_profile", "track_count", "not_null"),
     ("playlist_profile", "artist_diversity_ratio", "not_null"),
 ]
+
+
+def report_build(checks: DataFrame, out_root: str, warn_only: bool) -> bool:
+    """Publish how a build's checks went in the table ``build_report``; return whether its marts may be written.
+
+    Failed checks are logged: as an error if they stop the build, else as a warning.
+    """
+    failed = [f"{r.table_name}.{r.column_name} {r.check_name}" for r in checks.where("not passed").collect()]
+    status = "passed" if not failed else "warned" if warn_only else "failed"
+    report = checks.sparkSession.createDataFrame([(status, len(failed), failed)],
+                                                 "status string, failed_checks int, failures array<string>")
+    write_full_refresh(report, out_root, "build_report")
+    if failed:
+        log = logging.getLogger(__name__)
+        (log.warning if warn_only else log.error)("%d checks failed%s: %s", len(failed),
+                                                  "" if warn_only else "; marts left unchanged", ", ".join(failed))
+    return not failed or warn_only

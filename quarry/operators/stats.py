@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import half_away_round
+from quarry.operators.ordered import group_size, in_ranges, running
 
 
 def long_values(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -24,14 +25,11 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], levels: Sequence[floa
                     names: Sequence[str]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics at q * (n - 1).
 
-    Values are ranked by a window partitioned by the group (sort-based and
-    spillable, so a huge group is never held in memory); only the two order
-    statistics around each level are kept and interpolated.
+    Values are ranked over sorted ranges, so a huge group spreads over many tasks; only
+    the two order statistics around each level are kept and interpolated.
     """
-    vals = long.where(F.col("value").isNotNull())
-    w = Window.partitionBy(*group).orderBy("value")
-    counted = vals.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*group))) \
-                  .withColumn("_rn", F.row_number().over(w) - 1)
+    rows = in_ranges(long.where(F.col("value").isNotNull()), *group, "value")
+    counted = running(group_size(rows, group, "_n"), group, ["value"], "_rn", F.lit(1)).withColumn("_rn", F.col("_rn") - 1)
     aggs = []
     for q, name in zip(levels, names):
         pos = F.lit(q) * (F.col("_n") - 1)

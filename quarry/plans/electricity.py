@@ -82,6 +82,11 @@ def development_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.development_panel(development_monthly(spark, data_dir))
 
 
+def panel_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without bills inside each development's history; the panel's lags count rows, so each gap shifts them."""
+    return ops.month_gaps(development_monthly(spark, data_dir))
+
+
 def borough_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.borough_yoy(borough_monthly(spark, data_dir))
 
@@ -133,33 +138,29 @@ def electricity_raw_load(spark: SparkSession, data_dir: str, out_root: str | Non
     """Land the raw bill envelope and the raw monthly load table (full refresh).
 
     Returns the raw bill envelope; both tables are written under ``out_root``
-    (default: the session's shared checkpoint folder) replacing earlier versions.
+    (default: the session's shared checkpoint folder) replacing earlier versions,
+    and the table ``load_report`` tells their row counts.
     """
     out_root = out_root or work_path(spark, "electricity", "raw")
     raw = raw_bills(spark, data_dir, loaded_at)
     load = grid_monthly_load(spark, data_dir)
     write_full_refresh(raw, out_root, "electric_bills")
     write_full_refresh(load, out_root, "monthly_load")
-    return raw
-
-
-def electricity_raw_counts(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
-    """Row count of each raw table written by electricity_raw_load."""
-    return row_counts({name: read_table(spark, out_root, name) for name in ("electric_bills", "monthly_load")})
-
-
-class ChecksFailed(RuntimeError):
-    """Raised after a build whose declared checks failed; no mart was written."""
+    written = {name: read_table(spark, out_root, name) for name in ("electric_bills", "monthly_load")}
+    write_full_refresh(row_counts(written), out_root, "load_report")
+    return written["electric_bills"]
 
 
 def electricity_marts_build(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                            warn_only: bool = False, raise_on_failure: bool = False) -> DataFrame:
+                            warn_only: bool = False) -> DataFrame:
     """Whole bill job: raw tables -> staging -> rollups -> three marts, gated by checks.
 
     The raw tables are (re)written first and everything downstream is read back
     from them, so a rerun after a stop starts from the raw tables.  The staged
     bills are checkpointed once (they feed every model and check).  Marts are
-    written only when every check passes, or when ``warn_only`` is set.
+    written only when every check passes, or when ``warn_only`` is set.  The
+    check rows are returned in any case; a failed run is logged as an error and
+    stands in the table ``build_report``.
     """
     out_root = out_root or work_path(spark, "electricity")
     raw_root = f"{out_root}/raw"
@@ -183,12 +184,9 @@ def electricity_marts_build(spark: SparkSession, data_dir: str, out_root: str |
     # One row per declared rule: a bounded result, so it is materialised once here.
     checks = quality.run_checks(models, quality.ELECTRICITY_RULES)
     results = spark.createDataFrame(checks.collect(), checks.schema)
-    failed = results.where(~F.col("passed")).count()
-    if failed == 0 or warn_only:
+    if quality.report_build(results, out_root, warn_only):
         for name in ("development_panel", "borough_yoy", "citywide_vs_grid"):
             write_full_refresh(models[name], f"{out_root}/marts", name)
-    elif raise_on_failure:
-        raise ChecksFailed(f"{failed} electricity checks failed; marts left unchanged")
     return results
 
 

@@ -11,7 +11,6 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import library as ops
 from quarry.operators import quality
@@ -160,6 +159,27 @@ def playlist_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5)
     return ops.nearest_neighbours(playlist_similarity(spark, data_dir), k)
 
 
+def playlist_track_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Tracks that each playlist's most similar playlists hold and it does not."""
+    tables = library_tables(spark, data_dir)
+    neighbours = ops.nearest_neighbours(tables["playlist_similarity"])
+    members = cut_lineage(ops.memberships(tables["playlist_tracks_enriched"]))
+    return ops.track_suggestions(neighbours, members, tables["stg_tracks"], k)
+
+
+def listening_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """The play history as sessions, split wherever nothing was played for longer than a pause."""
+    return ops.listening_sessions(recently_played_staged(spark, data_dir), pause_minutes)
+
+
+def library_profile_page(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The library owner's typed profile; its landed object is written to the raw table ``profile``."""
+    pages = read_landed(spark, data_dir, "profile_pages")
+    write_full_refresh(ops.raw_profile(pages, loaded_at), out_root or work_path(spark, "library", "raw"), "profile")
+    return ops.typed_profile(pages)
+
+
 def membership_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_values(playlist_tracks_staged(spark, data_dir), "playlist_track_id")
 
@@ -171,13 +191,13 @@ def orphan_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_feed_items(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Quarantined feed items; written beside the raw tables when ``out_root`` is given."""
+    """Feed items that the load cannot use, written as a table beside the raw ones."""
+    out_root = out_root or work_path(spark, "library", "raw")
     f = feeds(spark, data_dir)
     out = ops.dropped_items(ops.playlist_items(f["playlist_entries"]), ops.saved_items(f["saved_entries"]),
                             ops.play_items(f["play_entries"]))
-    if out_root is not None:
-        write_full_refresh(out, out_root, "dropped_feed_items")
-    return out
+    write_full_refresh(out, out_root, "dropped_feed_items")
+    return read_table(spark, out_root, "dropped_feed_items")
 
 
 def library_raw_load(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -223,16 +243,15 @@ def library_marts_build(spark: SparkSession, data_dir: str, out_root: str | None
 
     Returns (table_name, row_count) of the five marts as built; they are written
     (replacing earlier versions) only when every declared check passes, or in
-    warn mode.  Staging reads the raw tables written by the load step.
+    warn mode.  A failed run is logged as an error and stands in the table
+    ``build_report``.  Staging reads the raw tables written by the load step.
     """
     out_root = out_root or work_path(spark, "library")
     raw_root = f"{out_root}/raw"
     library_raw_load(spark, data_dir, raw_root)
     raw = {name: read_table(spark, raw_root, name) for name in RAW_TABLES}
     staged, views = materialised(ops.stage_library(raw))
-    checks = library_checks_for(staged, views)
-    failed = checks.where(~F.col("passed")).count()
-    if failed == 0 or warn_only:
+    if quality.report_build(cut_lineage(library_checks_for(staged, views)), out_root, warn_only):
         for name in MARTS:
             write_full_refresh(views[name], f"{out_root}/marts", name)
     return row_counts({name: views[name] for name in MARTS})

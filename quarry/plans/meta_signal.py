@@ -20,7 +20,7 @@ def output_root(spark: SparkSession, data_dir: str, out_root: str | None = None)
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table, checkpointed: labelling, training and scoring all read it."""
-    return cut_lineage(market.market_signal_features(spark, data_dir))
+    return cut_lineage(market.signal_table(spark, data_dir))
 
 
 def labelled_split(feats: DataFrame) -> DataFrame:
