@@ -96,6 +96,11 @@ def raw_bill_envelope(bill_pages: DataFrame, loaded_at: dt.datetime | None = Non
     )
 
 
+def record_envelope(bill_pages: DataFrame) -> DataFrame:
+    """Raw envelope with an empty id, for jobs that read only what the records say."""
+    return bill_pages.select(F.lit("").alias("id"), F.col("record").alias("data"), loaded_at_literal().alias("loaded_at"))
+
+
 def stage_bills(raw: DataFrame) -> DataFrame:
     """Typed view over every raw bill (repeats kept)."""
     rec = F.from_json("data", BILL_RECORD_SCHEMA)
@@ -251,14 +256,14 @@ def citywide_vs_grid(city: DataFrame, monthly_load: DataFrame) -> DataFrame:
     )
 
 
-def trailing_kpis(city: DataFrame, panel: DataFrame, months: int = 12) -> DataFrame:
+def trailing_kpis(city: DataFrame, dev_monthly: DataFrame, months: int = 12) -> DataFrame:
     """Headline figures over the trailing and prior twelve months, plus developments ever billed."""
     latest = city.agg(F.max("revenue_month")).scalar()
     lo1 = F.add_months(latest, -months)
     lo2 = F.add_months(latest, -2 * months)
     in_trailing = (F.col("revenue_month") > lo1) & (F.col("revenue_month") <= latest)
     in_prior = (F.col("revenue_month") > lo2) & (F.col("revenue_month") <= lo1)
-    devs = panel.agg(F.count_distinct("development_name")).scalar()
+    devs = dev_monthly.agg(F.count_distinct("development_name")).scalar()
     sums = city.agg(
         F.max("revenue_month").alias("latest_month"),
         F.coalesce(F.sum(F.when(in_trailing, F.col("consumption_kwh"))), F.lit(0.0)).alias("trailing_kwh"),

@@ -10,6 +10,8 @@ from quarry.session import cut_lineage
 # Pages per block of the two-level prefix sum.  The block totals table has
 # (#pages / PAGE_BLOCK) rows and is the only input of the unpartitioned window.
 PAGE_BLOCK = 4096
+# Most pages whose offsets (two numbers each) are broadcast; more are joined by a shuffle.
+BROADCAST_PAGES = 4_000_000
 
 
 def _page_offsets(stats: DataFrame, page_col: str) -> DataFrame:
@@ -47,8 +49,10 @@ def extract_positions(df: DataFrame, page_col: str = "page_no", pos_col: str = "
     # One row per page: small, and read twice below, so it is materialised once.
     offsets = cut_lineage(_page_offsets(stats.select(page_col, "_n"), page_col)
                           .join(stats.select(page_col, "_dense"), page_col))
-    all_dense = offsets.agg(F.coalesce(F.min(F.col("_dense").cast("int")), F.lit(1))).first()[0] == 1
+    pages, all_dense = offsets.agg(F.count("*"), F.coalesce(F.every("_dense"), F.lit(True))).first()
     offsets = offsets.drop("_dense")
+    if pages <= BROADCAST_PAGES:
+        offsets = F.broadcast(offsets)
     if all_dense:
         ranked = df.withColumn("_rank_in_page", F.col(pos_col).cast("bigint"))
     else:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quarry.functions import blank_to_null, half_away_round, release_year, safe_ratio
 from quarry.operators.electricity import loaded_at_literal
 from quarry.operators.keys import composite_key
-from quarry.operators.ordered import in_ranges, running
+from quarry.operators.ordered import in_ranges, ranked, running
 from quarry.operators.pairs import all_pairs, shared_item_pairs
 from quarry.operators.stats import share_of_total
 
@@ -520,8 +520,7 @@ def playlist_rankings(profile: DataFrame) -> DataFrame:
         *[F.col(m).cast("double").alias(m) for m in RANKING_METRICS]).unpivot(
         ["playlist_id", "playlist_name", "top_artist_name"], RANKING_METRICS, "metric", "value")
     order = [F.col("value").desc_nulls_last(), F.col("playlist_id").asc()]
-    ranked = running(in_ranges(long, "metric", *order), ["metric"], order, "rank", F.lit(1))
-    return ranked.select(
+    return ranked(in_ranges(long, "metric", *order), ["metric"], order).select(
         "metric", F.col("rank").cast("bigint").alias("rank"), "playlist_id", "playlist_name",
         "value", F.when(F.col("metric") == "top_artist_share", F.col("top_artist_name")).alias("top_artist_name"))
 

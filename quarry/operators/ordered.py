@@ -37,7 +37,7 @@ def in_ranges(df: DataFrame, *order: str | Column, ranges: int | None = None) ->
 def _with_carried(rows: DataFrame, keys: Sequence[str], table: DataFrame) -> DataFrame:
     """Join figures of (keys, range_no), of which there are at most two a range; null keys are equal."""
     on = [RANGE, *keys]
-    table = table.select("_carried", *[F.col(name).alias(f"_on_{name}") for name in on])
+    table = table.withColumnsRenamed({name: f"_on_{name}" for name in on})
     same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"_on_{name}")) for name in on])
     return rows.join(F.broadcast(table), same, "left").drop(*[f"_on_{name}" for name in on])
 
@@ -53,7 +53,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     valued = rows.withColumn("_value", value)
     earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (valued.groupBy(*keys, RANGE).agg(sum_up("_value").alias("_total"))
-               .withColumn("_carried", sum_up("_total").over(earlier)).where("_carried is not null"))
+               .withColumn("_carried", sum_up("_total").over(earlier)).where("_carried is not null").drop("_total"))
     own = sum_up("_value").over(Window.partitionBy(RANGE, *keys).orderBy(*order)
                                 .rowsBetween(Window.unboundedPreceding, -1 if before else 0))
     both = _with_carried(valued.withColumn("_own", own), keys, carried)
@@ -61,11 +61,18 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                             .otherwise(join(F.col("_own"), F.col("_carried")))).drop("_value", "_own", "_carried"))
 
 
-def group_size(rows: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    """Add the number of rows in each group of ``keys``; ``rows`` come from ``in_ranges`` over the keys first."""
-    group = Window.partitionBy(*keys)
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], rank: str = "rank",
+           size: str = "size") -> DataFrame:
+    """Add each row's place in its group of ``keys``, from 1 without gaps, and the number of rows in the group.
+
+    ``rows`` come from ``in_ranges`` over the keys and then ``order``.
+    """
+    group, inside = Window.partitionBy(*keys), Window.partitionBy(RANGE, *keys)
+    earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     spread = (rows.groupBy(*keys, RANGE).agg(F.count("*").alias("_n"))
-              .select(*keys, RANGE, F.sum("_n").over(group).alias("_carried"), F.count("*").over(group).alias("_ranges"))
-              .where("_ranges > 1"))
-    both = _with_carried(rows.withColumn("_own", F.count("*").over(Window.partitionBy(RANGE, *keys))), keys, spread)
-    return both.withColumn(out, F.coalesce("_carried", "_own")).drop("_own", "_carried")
+              .select(*keys, RANGE, F.sum("_n").over(earlier).alias("_before"), F.sum("_n").over(group).alias("_all"),
+                      F.count("*").over(group).alias("_ranges")).where("_ranges > 1").drop("_ranges"))
+    placed = rows.withColumns({rank: F.row_number().over(inside.orderBy(*order)), size: F.count("*").over(inside)})
+    return (_with_carried(placed, keys, spread)
+            .withColumns({rank: F.col(rank) + F.coalesce("_before", F.lit(0)), size: F.coalesce("_all", size)})
+            .drop("_before", "_all"))

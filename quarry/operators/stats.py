@@ -7,12 +7,16 @@ aggregate over (group, column_name) instead of one job per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import half_away_round
-from quarry.operators.ordered import group_size, in_ranges, running
+from quarry.functions import half_away_round, nan_to_null
+from quarry.operators.ordered import in_ranges, ranked
+from quarry.session import cut_lineage
 
 
 def long_values(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -29,7 +33,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], levels: Sequence[floa
     the two order statistics around each level are kept and interpolated.
     """
     rows = in_ranges(long.where(F.col("value").isNotNull()), *group, "value")
-    counted = running(group_size(rows, group, "_n"), group, ["value"], "_rn", F.lit(1)).withColumn("_rn", F.col("_rn") - 1)
+    counted = ranked(rows, group, ["value"], "_rn", "_n").withColumn("_rn", F.col("_rn") - 1)
     aggs = []
     for q, name in zip(levels, names):
         pos = F.lit(q) * (F.col("_n") - 1)
@@ -49,7 +53,7 @@ def exact_quantiles(long: DataFrame, group: Sequence[str], levels: Sequence[floa
 
 def describe_columns(df: DataFrame, ids: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per group and column."""
-    long = long_values(df, ids, cols)
+    long = long_values(cut_lineage(df.select(*ids, *cols)), ids, cols)
     group = [*ids, "column_name"]
     moments = long.groupBy(*group).agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
@@ -103,34 +107,43 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def _pair_sums(centre: list[float], batches):
+    """Counts, sums, squares and products of every column pair over the rows where both have a value."""
+    k = len(centre)
+    total = np.zeros((4, k, k))
+    for batch in batches:
+        x = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float) - centre
+        known = ~np.isnan(x)
+        x = np.where(known, x, 0.0)
+        known = known.astype(float)
+        total += [known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x]
+    yield pa.record_batch({"at": pa.array(np.arange(total.size), pa.int32()), "total": pa.array(total.ravel())})
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair with pairwise deletion.
 
-    One aggregate computes the co-moments of all pairs (regr_* skip rows where
-    either side is NULL); constant columns and fewer than two pairs give NULL
-    instead of the division error ANSI mode would raise.
+    Each task multiplies its rows into a few small matrices, which are summed up; a value of each
+    column is taken off first, so that a constant column sums to exactly 0.  Constant columns
+    and fewer than two pairs give NULL.  NaN counts as missing.
     """
-    cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs += [F.regr_count(ya, xb).alias(f"n_{a}__{b}"),
-                     F.regr_sxy(ya, xb).alias(f"sxy_{a}__{b}"),
-                     F.regr_sxx(ya, xb).alias(f"sxx_{a}__{b}"),
-                     F.regr_syy(ya, xb).alias(f"syy_{a}__{b}")]
-    moments = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for b in cols:
-            lo, hi = (a, b) if cols.index(a) <= cols.index(b) else (b, a)
-            n = F.col(f"n_{lo}__{hi}")
-            sxx, syy, sxy = F.col(f"sxx_{lo}__{hi}"), F.col(f"syy_{lo}__{hi}"), F.col(f"sxy_{lo}__{hi}")
-            defined = (n >= 2) & (sxx > 0) & (syy > 0)
-            corr = F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy)
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 n.alias("n_pairs"), F.when(defined, corr).alias("corr")))
-    return moments.select(F.inline(F.array(*rows)))
+    cols, k, spark = list(cols), len(cols), df.sparkSession
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    centre = [v or 0.0 for v in values.agg(*[F.first(c, ignorenulls=True) for c in cols]).first()]
+    sums = np.zeros(4 * k * k)
+    for at, total in (values.mapInArrow(partial(_pair_sums, centre), "at int, total double")
+                      .groupBy("at").agg(F.sum("total")).collect()):
+        sums[at] = total
+    n, x, xx, xy = sums.reshape(4, k, k)
+    count = np.maximum(n, 1)
+    spread = np.maximum(xx - x * x / count, 0)
+    defined = (n >= 2) & (spread > 0) & (spread.T > 0)
+    corr = (xy - x * x.T / count) / np.sqrt(np.where(defined, spread * spread.T, 1))
+    np.fill_diagonal(corr, 1.0)
+    return spark.createDataFrame(
+        [(a, b, int(n[i, j]), float(corr[i, j]) if defined[i, j] else None)
+         for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "col_a string, col_b string, n_pairs long, corr double")
 
 
 def share_of_total(df: DataFrame, col: str, out: str, digits: int = 4) -> DataFrame:

@@ -26,6 +26,11 @@ def bills_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stage_bills(raw_bills(spark, data_dir))
 
 
+def billed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed bills without their ids, which cost an extra pass and which no rollup reads."""
+    return ops.stage_bills(ops.record_envelope(bill_pages(spark, data_dir)))
+
+
 def grid_monthly_load(spark: SparkSession, data_dir: str, zone: str = "N.Y.C.",
                       start: str = "2010-01", end: str = "2025-12") -> DataFrame:
     return ops.monthly_zone_load(read_landed(spark, data_dir, "grid_readings"), zone, start, end)
@@ -67,7 +72,7 @@ def monthly_load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def development_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.development_monthly(bills_staged(spark, data_dir))
+    return ops.development_monthly(billed_records(spark, data_dir))
 
 
 def borough_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,45 +97,45 @@ def borough_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citywide_vs_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.citywide_vs_grid(citywide_monthly(spark, data_dir), grid_monthly_load(spark, data_dir))
+    # Both have one row a month and are read several times.
+    return ops.citywide_vs_grid(cut_lineage(citywide_monthly(spark, data_dir)),
+                                cut_lineage(grid_monthly_load(spark, data_dir)))
 
 
 def trailing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = development_monthly(spark, data_dir)
-    city = ops.citywide_monthly(ops.borough_monthly(dm))
-    return ops.trailing_kpis(city, ops.development_panel(dm))
+    dm = cut_lineage(development_monthly(spark, data_dir))
+    return ops.trailing_kpis(cut_lineage(ops.citywide_monthly(ops.borough_monthly(dm))), dm)
 
 
 def bill_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.bill_id_collisions(bills_staged(spark, data_dir))
+    return ops.bill_id_collisions(billed_records(spark, data_dir))
 
 
 def bill_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bill_parse_failures(bill_pages(spark, data_dir))
 
 
-def electricity_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every model of the bill job; the staged bills, read by every model, are materialised once."""
-    bills = cut_lineage(bills_staged(spark, data_dir))
-    load = grid_monthly_load(spark, data_dir)
-    dm = ops.development_monthly(bills)
-    bm = ops.borough_monthly(dm)
-    city = ops.citywide_monthly(bm)
+def models(raw: DataFrame, load: DataFrame) -> dict[str, DataFrame]:
+    """Every model of the bill job, from the raw bills and monthly load; each is computed once and read by all others."""
+    bills = cut_lineage(ops.stage_bills(raw))
+    dm = cut_lineage(ops.development_monthly(bills))
+    bm = cut_lineage(ops.borough_monthly(dm))
+    city, load = cut_lineage(ops.citywide_monthly(bm)), cut_lineage(load)
     return {
         "bills_staged": bills,
-        "monthly_load": load.select(F.to_date(F.concat("year_month", F.lit("-01"))).alias("revenue_month"),
-                                    "avg_load_mw", "max_load_mw"),
+        "monthly_load": ops.stage_monthly_load(load),
         "development_monthly": dm,
         "borough_monthly": bm,
         "citywide_monthly": city,
-        "development_panel": ops.development_panel(dm),
-        "borough_yoy": ops.borough_yoy(bm),
-        "citywide_vs_grid": ops.citywide_vs_grid(city, load),
+        "development_panel": cut_lineage(ops.development_panel(dm)),
+        "borough_yoy": cut_lineage(ops.borough_yoy(bm)),
+        "citywide_vs_grid": cut_lineage(ops.citywide_vs_grid(city, load)),
     }
 
 
 def electricity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.run_checks(electricity_models(spark, data_dir), quality.ELECTRICITY_RULES)
+    return quality.run_checks(models(raw_bills(spark, data_dir), grid_monthly_load(spark, data_dir)),
+                              quality.ELECTRICITY_RULES)
 
 
 def electricity_raw_load(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -165,28 +170,13 @@ def electricity_marts_build(spark: SparkSession, data_dir: str, out_root: str |
     out_root = out_root or work_path(spark, "electricity")
     raw_root = f"{out_root}/raw"
     electricity_raw_load(spark, data_dir, raw_root)
-    raw = read_table(spark, raw_root, "electric_bills")
-    load = read_table(spark, raw_root, "monthly_load")
-    bills = cut_lineage(ops.stage_bills(raw))
-    dm = ops.development_monthly(bills)
-    bm = ops.borough_monthly(dm)
-    city = ops.citywide_monthly(bm)
-    models = {
-        "bills_staged": bills,
-        "monthly_load": ops.stage_monthly_load(load),
-        "development_monthly": dm,
-        "borough_monthly": bm,
-        "citywide_monthly": city,
-        "development_panel": ops.development_panel(dm),
-        "borough_yoy": ops.borough_yoy(bm),
-        "citywide_vs_grid": ops.citywide_vs_grid(city, load),
-    }
+    built = models(read_table(spark, raw_root, "electric_bills"), read_table(spark, raw_root, "monthly_load"))
     # One row per declared rule: a bounded result, so it is materialised once here.
-    checks = quality.run_checks(models, quality.ELECTRICITY_RULES)
+    checks = quality.run_checks(built, quality.ELECTRICITY_RULES)
     results = spark.createDataFrame(checks.collect(), checks.schema)
     if quality.report_build(results, out_root, warn_only):
         for name in ("development_panel", "borough_yoy", "citywide_vs_grid"):
-            write_full_refresh(models[name], f"{out_root}/marts", name)
+            write_full_refresh(built[name], f"{out_root}/marts", name)
     return results
 
 

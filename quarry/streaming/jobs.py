@@ -34,11 +34,7 @@ def bill_stream_monthly(spark: SparkSession, data_dir: str, out_root: str | None
     """
     root = out_root or _root(spark, "bill_stream_monthly", data_dir)
     pages = read_stream(spark, data_dir, "bill_pages", max_files)
-    # Streams have no global extract order, so the envelope id is not needed here:
-    # the rollup only reads the record fields.
-    raw = pages.select(F.lit("").alias("id"), F.col("record").alias("data"),
-                       elec.loaded_at_literal().alias("loaded_at"))
-    rollup = elec.development_monthly(elec.stage_bills(raw))
+    rollup = elec.development_monthly(elec.stage_bills(elec.record_envelope(pages)))
     keys = ["development_name", "borough", "revenue_month"]
     run_available(rollup, f"{root}/_checkpoint",
                   lambda df, batch_id: upsert(df, root, "development_monthly", keys, batch_id))

@@ -63,6 +63,11 @@ def test_electricity_marts_written_only_when_checks_pass(spark, data_root, scrat
     assert len(checks) == 22
     written = os.path.exists(os.path.join(scratch, "marts", "borough_yoy"))
     assert written == all(r["passed"] for r in checks)
+    report = read_table(spark, scratch, "build_report").first()
+    assert report.failed_checks == len(report.failures) == sum(not r["passed"] for r in checks)
+    assert report.status == ("passed" if written else "failed")
+    counts = {r.table_name: r.row_count for r in read_table(spark, f"{scratch}/raw", "load_report").collect()}
+    assert counts == {name: read_table(spark, f"{scratch}/raw", name).count() for name in ("electric_bills", "monthly_load")}
     electricity.electricity_marts_build(spark, d, scratch, warn_only=True)
     assert read_table(spark, os.path.join(scratch, "marts"), "borough_yoy").count() == \
         electricity.borough_yoy(spark, d).count()

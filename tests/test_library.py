@@ -8,6 +8,7 @@ import pytest
 
 from quarry.operators import library as ops
 from quarry.plans import library
+from quarry.sources import read_table
 from tests.compare import _norm
 
 
@@ -46,6 +47,7 @@ def test_marts_build_gates_writes_on_checks(spark, data_root, scratch):
     assert len(checks) == 54
     written = os.path.exists(os.path.join(scratch, "marts", "library_summary"))
     assert written == all(checks.values())
+    assert read_table(spark, scratch, "build_report").first().status == ("passed" if written else "failed")
     library.library_marts_build(spark, d, scratch, warn_only=True)
     assert os.path.exists(os.path.join(scratch, "marts", "playlist_profile"))
 

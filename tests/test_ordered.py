@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import library as ops
-from quarry.operators.ordered import group_size, in_ranges, running
+from quarry.operators.ordered import in_ranges, ranked, running
 from quarry.plans import electricity, library
 from quarry.sources import read_table
 
@@ -24,7 +24,7 @@ def test_running_figures_cross_ranges(spark, ranges):
     rows = in_ranges(spark.createDataFrame(data, "k string, i int, v int"), "k", "i", ranges=ranges)
     out = running(rows, ["k"], ["i"], "total", F.col("v"))
     out = running(out, ["k"], ["i"], "high", F.col("v"), "max", before=True)
-    out = group_size(running(out, ["k"], ["i"], "growth", 1 + F.col("v") / 100, "product"), ["k"], "size")
+    out = ranked(running(out, ["k"], ["i"], "growth", 1 + F.col("v") / 100, "product"), ["k"], ["i"])
     groups = collections.defaultdict(list)
     for r in sorted(out.collect(), key=lambda r: r.i):
         before = [v for v in groups[r.k] if v is not None]
@@ -36,7 +36,7 @@ def test_running_figures_cross_ranges(spark, ranges):
             for v in upto:
                 growth *= 1 + v / 100
             assert r.growth == pytest.approx(growth)
-        assert r.size == sum(k == r.k for k, *_ in data)
+        assert (r.rank, r.size) == (len(groups[r.k]), sum(k == r.k for k, *_ in data))
 
 
 @pytest.mark.parametrize("ranges", [1, 7, 60])
