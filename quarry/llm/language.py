@@ -95,7 +95,8 @@ def fit_profiles(docs: DataFrame, length: int = PROFILE_LENGTH,
     named = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     share = named.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = named.join(share, "lang").where(draw < F.col("share"))
+    # One row a language, so that no text is shuffled by its language.
+    chosen = named.join(F.broadcast(share), "lang").where(draw < F.col("share"))
     ranked = (map_texts(chosen.select("text", "lang"), _language_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1)

@@ -27,6 +27,8 @@ BEGINNINGS = (4, 6, 8)
 #: Rows that a model is fitted on, chosen by a hash of their id.
 TOXIC_ROWS, UNLABELLED_ROWS = 4_000, 12_000
 MOST_FEATURES = 4_096
+#: Toxic texts are rare; they count for this share of the risk, so that the model does not pass them over.
+TOXIC_WEIGHT = 0.3
 
 
 def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,18 +87,21 @@ class ToxicityModel:
 
 
 def fit_weights(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray, prior: float,
-                steps: int = 600, rate: float = 0.05, decay: float = 2e-4) -> np.ndarray:
-    """Minimise the non-negative positive-unlabelled logistic risk of a sparse linear model."""
+                weight: float = TOXIC_WEIGHT, steps: int = 600, rate: float = 0.05, decay: float = 2e-4) -> np.ndarray:
+    """Minimise the non-negative positive-unlabelled logistic risk of a sparse linear model.
+
+    ``prior`` is the toxic share of the mixture; ``weight`` is how much of the risk the toxic class counts for.
+    """
     size = int(columns.max()) + 1
     weights, mean, spread = np.zeros(size), np.zeros(size), np.zeros(size)
-    sign = np.where(toxic, prior / max(toxic.sum(), 1), 0)
-    mixture = np.where(toxic, 0, 1 / max((~toxic).sum(), 1))
+    missed = np.where(toxic, weight / max(toxic.sum(), 1), 0)
+    clean = (np.where(toxic, -prior / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1))
+             * (1 - weight) / max(1 - prior, 1e-6))
     for step in range(1, steps + 1):
         total = np.bincount(rows, values * weights[columns], len(toxic))
         called = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-        clean_loss = np.logaddexp(0, total)
-        clean_risk = mixture @ clean_loss - sign @ clean_loss
-        slope = (sign * (called - 1) + (mixture - sign) * called) if clean_risk >= 0 else -(mixture - sign) * called
+        clean_risk = clean @ np.logaddexp(0, total)
+        slope = missed * (called - 1) + clean * called if clean_risk >= 0 else -clean * called
         gradient = np.bincount(columns, values * slope[rows], size) + decay * weights
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient ** 2
@@ -115,11 +120,11 @@ def _sample_counts(known: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS,
                  unlabelled_rows: int = UNLABELLED_ROWS) -> ToxicityModel:
-    """Fit a model on bounded samples of toxic rows and of all other rows.
+    """Fit a model on bounded samples of confirmed toxic rows and of all rows.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1 is confirmed; null
-    and 0 are not used as examples).  The share of toxic texts is that of the
-    labelled rows.  Without a toxic example every text scores 0.5 at most.
+    and 0 are not used as examples).  The unlabelled sample is drawn from all rows, confirmed
+    ones too, so that it has the same share of toxic texts as they: that of the labelled rows.  Without a toxic example every text scores 0.5 at most.
     """
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known, hits = marked.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -127,13 +132,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     if not hits or not total:
         return ToxicityModel(np.zeros(0, np.uint64), np.array([0.0, -5.0]))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = (docs.select("doc_id", "text", draw.alias("draw")).where(F.col("draw") < max(
-                  unlabelled_rows / total, min(1.0, toxic_rows / hits)))
-              .join(marked.where("toxic = 1").select("doc_id", F.lit(True).alias("toxic")), "doc_id", "left")
-              .where(F.when(F.col("toxic"), F.col("draw") < toxic_rows / hits)
-                     .otherwise(F.col("draw") < unlabelled_rows / total))
-              .select("text", F.coalesce("toxic", F.lit(False)).alias("toxic")))
-    chosen = cut_lineage(chosen)
+    confirmed = marked.where("toxic = 1").select("doc_id", F.lit(True).alias("confirmed"))
+    # The ids first: they are few, so that no text needs to be shuffled to them.
+    ids = cut_lineage(docs.select("doc_id", draw.alias("draw")).join(confirmed, "doc_id", "left")
+                      .select("doc_id", F.explode(F.array_compact(F.array(
+                          F.when(F.col("confirmed") & (F.col("draw") < toxic_rows / hits), True),
+                          F.when(F.col("draw") < unlabelled_rows / total, False)))).alias("toxic")).distinct())
+    chosen = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", "toxic"))
     n_toxic, n_other = chosen.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     rare = max(3, n_toxic // 500)
     gap = F.col("n_toxic") / max(n_toxic, 1) - F.col("n_other") / max(n_other, 1)
