@@ -29,7 +29,13 @@ SIMILARITY = 75
 LEADERS = 12
 #: Texts of a slice that have a feature which the order of features counts as common, and how many such features it holds.
 COMMON, MOST_COMMON = 3, 1 << 18
-CELLS = 128
+#: A set's sketch: bits that its features flip, and counts of its features by cell.  Two sets differ in at least as many
+#: features as either part; the bits tell short sets apart, the counts long ones.
+SKETCH_BITS, SKETCH_CELLS = 1024, 128
+#: Crowded groups of a set, the least ones, that the set carries to tell where a pair has been compared before.
+GROUPS_CARRIED = 32
+#: Members of a crowded group that one step compares with as many others.
+BLOCK = 1024
 
 
 def first_features(features: np.ndarray, owner: np.ndarray, sizes: np.ndarray, common: np.ndarray,
@@ -54,16 +60,21 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([W.mix(W.mix(x).sum(keepdims=True) + np.uint64(len(x)))[0] for x in sets], np.uint64)
 
 
+def _sketch(features: np.ndarray) -> bytes:
+    count = np.bincount(features % SKETCH_BITS, minlength=SKETCH_BITS)
+    cells = np.minimum(count.reshape(-1, SKETCH_CELLS).sum(0), 255)
+    return np.packbits(count & 1).tobytes() + cells.astype(np.uint8).tobytes()
+
+
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Size, hash and sketch of each set; the slice's common features stand in its first row."""
     sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
     features = np.sort(np.concatenate([*sets, np.zeros(0, np.uint64)]))
     common = np.unique(features[COMMON - 1:][features[COMMON - 1:] == features[:max(len(features) - COMMON + 1, 0)]])
-    cells = [np.minimum(np.bincount((x >> np.uint64(20)).astype(np.int64) % CELLS, minlength=CELLS), 255)
-             .astype(np.uint8).tobytes() for x in sets]
+    sketches = [_sketch((x >> np.uint64(20)).astype(np.int64)) for x in sets]
     return pa.record_batch({
         "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
-        "set_id": pa.array(_set_ids(sets).view(np.int64)), "cells": pa.array(cells, pa.binary()),
+        "set_id": pa.array(_set_ids(sets).view(np.int64)), "sketch": pa.array(sketches, pa.binary()),
         "common": pa.array([common.view(np.int64)] + [None] * (len(sets) - 1), pa.list_(pa.int64()))})
 
 
@@ -117,44 +128,81 @@ def _candidates(similarity: int, columns: dict[str, np.ndarray]) -> pa.RecordBat
     # A group with two members beyond the leaders has a pair that is still to be compared.
     crowded = np.isin(first, first[place == LEADERS + 1])
     begins = np.flatnonzero(place[crowded] == 0)
-    cuts = pa.array(np.append(begins, crowded.sum()), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(cuts, pa.array(values[crowded]))
-             for name, values in (("set_ids", owner), ("n_left", left), ("n", n))}
+    members = pa.ListArray.from_arrays(pa.array(np.append(begins, crowded.sum()), pa.int32()), pa.array(owner[crowded]))
     return pa.record_batch({
         **{name: pa.concat_arrays([pa.array(pairs[:, i]), pa.nulls(len(begins), pa.int64())])
            for i, name in enumerate("ab")},
-        "feature": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(feature[crowded][begins])]),
-        **{name: pa.concat_arrays([pa.nulls(len(pairs), values.type), values]) for name, values in lists.items()}})
+        "members": pa.concat_arrays([pa.nulls(len(pairs), members.type), members])})
 
 
-def _not_joined(similarity: int, batches):
-    """All pairs of a group's members that are in different components."""
-    for batch in batches:
-        for members in batch.column("members"):
-            members = members.values
-            ids, component, left, n = (members.field(x).to_numpy() for x in ("set_id", "component", "n_left", "n"))
-            if (component == component[0]).all():
-                continue
-            step = max(1, (1 << 22) // len(ids))
-            for low in range(0, len(ids), step):
-                own = slice(low, low + step)
-                a, b = np.nonzero((component[own, None] != component) & (ids[own, None] < ids)
-                                  & _may_be_similar(similarity, left[own, None], left, n[own, None], n))
-                yield pa.record_batch({"a": pa.array(ids[own][a]), "b": pa.array(ids[b])})
-
-
-def _near(similarity: int, batches):
-    """Leave out pairs whose sizes or counts of features by cell already differ too much."""
+def _sketches(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8 + SKETCH_CELLS)
+
+
+def _near(similarity: int, sketch_a, sketch_b, n_a, n_b) -> np.ndarray:
+    """Whether sets can be similar by their sizes and sketches."""
+    bits = SKETCH_BITS // 8
+    apart = np.maximum(
+        np.bitwise_count(sketch_a[..., :bits] ^ sketch_b[..., :bits]).sum(-1, dtype=np.int64),
+        np.abs(sketch_a[..., bits:].astype(np.int16) - sketch_b[..., bits:]).sum(-1, dtype=np.int64))
+    return ((apart * (100 + similarity) <= (n_a + n_b) * (100 - similarity))
+            & (100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)))
+
+
+def _near_pairs(similarity: int, batches):
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
-                for x in ("cells_a", "cells_b"))
-        n_a, n_b = (batch.column(x).to_numpy() for x in ("n_a", "n_b"))
-        apart = np.abs(a - b).sum(1)
-        near = (apart * (100 + similarity) <= (n_a + n_b) * (100 - similarity)) \
-            & (100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b))
+        near = _near(similarity, *(_sketches(batch.column(x)) for x in ("sketch_a", "sketch_b")),
+                     *(batch.column(x).to_numpy() for x in ("n_a", "n_b")))
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def _not_joined(similarity: int, members: pa.Table) -> pa.Table:
+    """Pairs of two blocks of a group that are in different components and can be similar.
+
+    A pair that shares a lesser group is left to that one.
+    """
+    group = members.column("group")[0].as_py()
+    lesser = [frozenset(g for g in groups if g < group) for groups in members.column("groups").to_pylist()]
+    ids, component, n, own, one, other = (members.column(x).to_numpy()
+                                          for x in ("set_id", "component", "n", "block", "one", "other"))
+    sketch = _sketches(members.column("sketch"))
+    left, right = np.flatnonzero(own == one), np.flatnonzero(own == other)
+    found = [np.zeros((2, 0), np.int64)]
+    for at in left:
+        beside = right[(component[right] != component[at]) & ((ids[right] > ids[at]) | (one[0] != other[0]))]
+        beside = beside[_near(similarity, sketch[at], sketch[beside], n[at], n[beside])]
+        beside = np.array([b for b in beside.tolist() if lesser[at].isdisjoint(lesser[b])], np.int64)
+        found.append(np.stack((np.full(len(beside), ids[at]), ids[beside])))
+    a, b = np.sort(np.concatenate(found, 1), 0)
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def _rest(groups: DataFrame, sets: DataFrame, components_: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) of crowded groups' members that are not joined yet and can be similar.
+
+    Many features have the same members, which are compared once.  A group is cut into blocks, and
+    each pair of blocks is a step of its own, so that no step holds more than two blocks.
+    """
+    once = groups.select(F.xxhash64("members").alias("group"), "members").dropDuplicates(["group"])
+    members = (once.select("group", F.ceil(F.size("members") / BLOCK).alias("blocks"), F.explode("members").alias("set_id"))
+               .join(components_.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .withColumn("component", F.coalesce("component", "set_id")))
+    split = (members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("group"))
+    carried = members.groupBy("set_id").agg(
+        F.slice(F.array_sort(F.collect_list("group")), 1, GROUPS_CARRIED).alias("groups"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+
+    def compared(table):
+        return _not_joined(similarity, table)
+
+    return (members.join(split, "group").join(sets.select("set_id", "n", "sketch").join(carried, "set_id"), "set_id")
+            .withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+            .select("group", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block",
+                    "set_id", "component", "n", "sketch", "groups")
+            .groupBy("group", "one", "other").applyInArrow(compared, "a long, b long"))
+
+
 def _shingle_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
     found = pa.record_batch({"set_id": batch.column("set_id"),
@@ -166,9 +214,9 @@ def _shingle_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, path: str, similarity: int) -> DataFrame:
     """The ``pairs`` (a, b) of sets that are similar; intermediate tables are written under ``path``."""
     (pairs.distinct()
-     .join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("cells").alias("cells_a")), "a")
-     .join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("cells").alias("cells_b")), "b")
-     .mapInArrow(partial(_near, similarity), "a long, b long").write.parquet(f"{path}/near"))
+     .join(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a")), "a")
+     .join(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b")), "b")
+     .mapInArrow(partial(_near_pairs, similarity), "a long, b long").write.parquet(f"{path}/near"))
     pairs = docs.sparkSession.read.parquet(f"{path}/near")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     # Written, so that Spark knows its size and need not shuffle all texts when only few are chosen.
@@ -188,31 +236,23 @@ def similar_groups(docs: DataFrame, path: str, similarity: int = SIMILARITY) ->
     Shingles are runs of five lower-cased words; a shorter text is one shingle, and
     a text without words has none and is linked with nothing.  Two texts are linked
     when 100 * intersection >= similarity * union; ``component_id`` is the least
-    doc_id that links reach.  Rows without doc_id keep their row; they link others
-    but have an id only from these.  Other columns are ignored.  Intermediate tables
+    doc_id that links reach.  Rows without doc_id keep their row and link no others.  Other columns are ignored.  Intermediate tables
     are written under ``path``.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    map_texts(docs, _describe, "doc_id long, n_shingles long, set_id long, cells binary, common array<long>") \
+    map_texts(docs, _describe, "doc_id long, n_shingles long, set_id long, sketch binary, common array<long>") \
         .write.parquet(f"{path}/sets")
     rows = spark.read.parquet(f"{path}/sets")
     full = rows.where("n_shingles > 0")
     sets = full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
-                                      F.first("cells").alias("cells"))
+                                      F.first("sketch").alias("sketch"))
     dealt = map_texts(docs, partial(_deal_features, bucket_count(spark), similarity, _common_features(rows)),
                       "bucket int, feature array<long>, set_id array<long>, n_left array<int>, n array<int>")
-    meet(dealt, partial(_candidates, similarity),
-         "a long, b long, feature long, set_ids array<long>, n_left array<long>, n array<long>") \
-        .write.parquet(f"{path}/met")
+    meet(dealt, partial(_candidates, similarity), "a long, b long, members array<long>").write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
     groups = components(_links(docs, sets, met.where("a is not null").select("a", "b"), f"{path}/pairs", similarity))
-    members = (met.where("feature is not null")
-               .select("feature", F.explode(F.arrays_zip(F.col("set_ids").alias("set_id"), "n_left", "n")).alias("of"))
-               .select("feature", "of.*").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .withColumn("component", F.coalesce("component", "set_id")))
-    (members.groupBy("feature").agg(F.collect_list(F.struct("set_id", "component", "n_left", "n")).alias("members"))
-     .mapInArrow(partial(_not_joined, similarity), "a long, b long").write.parquet(f"{path}/rest"))
+    _rest(met.where("members is not null"), sets, groups, similarity).write.parquet(f"{path}/rest")
     rest = spark.read.parquet(f"{path}/rest")
     if not rest.isEmpty():
         more = _links(docs, sets, rest, f"{path}/more_pairs", similarity)
