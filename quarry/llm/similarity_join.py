@@ -29,9 +29,8 @@ SIMILARITY = 75
 LEADERS = 12
 #: Texts of a slice that have a feature which the order of features counts as common, and how many such features it holds.
 COMMON, MOST_COMMON = 3, 1 << 18
-#: A set's sketch: bits that its features flip, and counts of its features by cell.  Two sets differ in at least as many
-#: features as either part; the bits tell short sets apart, the counts long ones.
-SKETCH_BITS, SKETCH_CELLS = 1024, 128
+#: Least bits of a set's sketch, and bits for each feature; the number is rounded up to a power of two.
+LEAST_BITS, BITS_PER_FEATURE = 512, 4
 #: Crowded groups of a set, the least ones, that the set carries to tell where a pair has been compared before.
 GROUPS_CARRIED = 32
 #: Members of a crowded group that one step compares with as many others.
@@ -61,9 +60,9 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketch(features: np.ndarray) -> bytes:
-    count = np.bincount(features % SKETCH_BITS, minlength=SKETCH_BITS)
-    cells = np.minimum(count.reshape(-1, SKETCH_CELLS).sum(0), 255)
-    return np.packbits(count & 1).tobytes() + cells.astype(np.uint8).tobytes()
+    """Bits that the features flip.  Two sets differ in at least as many features as bits."""
+    size = 1 << int(max(LEAST_BITS, BITS_PER_FEATURE * len(features)) - 1).bit_length()
+    return np.packbits((np.bincount(features % size, minlength=size) & 1).astype(bool)).tobytes()
 
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -135,24 +134,30 @@ def _candidates(similarity: int, columns: dict[str, np.ndarray]) -> pa.RecordBat
         "members": pa.concat_arrays([pa.nulls(len(pairs), members.type), members])})
 
 
-def _sketches(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SKETCH_BITS // 8 + SKETCH_CELLS)
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits that differ between rows of sketches; the longer ones are folded to the length of the others."""
+    while a.shape[1] > b.shape[1]:
+        a = a[:, :a.shape[1] // 2] ^ a[:, a.shape[1] // 2:]
+    while b.shape[1] > a.shape[1]:
+        b = b[:, :b.shape[1] // 2] ^ b[:, b.shape[1] // 2:]
+    return np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
 
 
-def _near(similarity: int, sketch_a, sketch_b, n_a, n_b) -> np.ndarray:
-    """Whether sets can be similar by their sizes and sketches."""
-    bits = SKETCH_BITS // 8
-    apart = np.maximum(
-        np.bitwise_count(sketch_a[..., :bits] ^ sketch_b[..., :bits]).sum(-1, dtype=np.int64),
-        np.abs(sketch_a[..., bits:].astype(np.int16) - sketch_b[..., bits:]).sum(-1, dtype=np.int64))
-    return ((apart * (100 + similarity) <= (n_a + n_b) * (100 - similarity))
-            & (100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)))
+def _rows(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)
 
 
 def _near_pairs(similarity: int, batches):
+    """Leave out pairs that cannot be similar by their sizes or sketches."""
     for batch in batches:
-        near = _near(similarity, *(_sketches(batch.column(x)) for x in ("sketch_a", "sketch_b")),
-                     *(batch.column(x).to_numpy() for x in ("n_a", "n_b")))
+        n_a, n_b = (batch.column(x).to_numpy() for x in ("n_a", "n_b"))
+        near = 100 * np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b)
+        a, b = (batch.column(x).to_pylist() for x in ("sketch_a", "sketch_b"))
+        lengths = np.array([(len(x), len(y)) for x, y in zip(a, b)]).reshape(-1, 2)
+        for pair in np.unique(lengths[near], axis=0):
+            at = np.flatnonzero(near & (lengths == pair).all(1))
+            apart = _apart(_rows([a[i] for i in at]), _rows([b[i] for i in at]))
+            near[at] = apart * (100 + similarity) <= (n_a + n_b)[at] * (100 - similarity)
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
@@ -165,12 +170,22 @@ def _not_joined(similarity: int, members: pa.Table) -> pa.Table:
     lesser = [frozenset(g for g in groups if g < group) for groups in members.column("groups").to_pylist()]
     ids, component, n, own, one, other = (members.column(x).to_numpy()
                                           for x in ("set_id", "component", "n", "block", "one", "other"))
-    sketch = _sketches(members.column("sketch"))
+    sketches = members.column("sketch").to_pylist()
+    length = np.array([len(x) for x in sketches])
+    place, rows = np.zeros(len(ids), np.int64), {}
+    for size in np.unique(length):
+        held = np.flatnonzero(length == size)
+        place[held], rows[size] = np.arange(len(held)), _rows([sketches[i] for i in held])
     left, right = np.flatnonzero(own == one), np.flatnonzero(own == other)
     found = [np.zeros((2, 0), np.int64)]
     for at in left:
         beside = right[(component[right] != component[at]) & ((ids[right] > ids[at]) | (one[0] != other[0]))]
-        beside = beside[_near(similarity, sketch[at], sketch[beside], n[at], n[beside])]
+        beside = beside[100 * np.minimum(n[at], n[beside]) >= similarity * np.maximum(n[at], n[beside])]
+        apart = np.zeros(len(beside), np.int64)
+        for size in np.unique(length[beside]):
+            held = length[beside] == size
+            apart[held] = _apart(rows[length[at]][place[at]][None], rows[size][place[beside[held]]])
+        beside = beside[apart * (100 + similarity) <= (n[at] + n[beside]) * (100 - similarity)]
         beside = np.array([b for b in beside.tolist() if lesser[at].isdisjoint(lesser[b])], np.int64)
         found.append(np.stack((np.full(len(beside), ids[at]), ids[beside])))
     a, b = np.sort(np.concatenate(found, 1), 0)
