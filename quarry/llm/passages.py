@@ -1,10 +1,12 @@
-"""Passages that stand in several documents: found sentence by sentence, cut from all but the first.
-
-Paragraphs are sentences and lines, since copied passages often stand amid other
-text.  The smallest hashes of a paragraph's word shingles are its bands; paragraphs
-that share one are compared by exact Jaccard similarity, alike ones form
-components, and each component stays in the document with the least id.  Only runs
-of such paragraphs of some length are cut, so short stock phrases stay.
+"""Passages that stand in several documents: found piece by piece, cut from all but the first.
+
+Copied passages often stand amid other text, so texts are cut into pieces of five
+words or more at places that depend on the words around them only: ends of
+sentences and lines where there are any, other words elsewhere.  The smallest
+hashes of a piece's word shingles are its bands; pieces that share one are compared
+by exact Jaccard similarity, alike ones form components, and each component stays
+in the document with the least id.  Only runs of such pieces of some length are
+cut, so short stock phrases stay.
 """
 
 from __future__ import annotations
@@ -24,11 +26,18 @@ from quarry.llm.keyed import bucket_count, deal, meet, ranks, spread
 
 SIMILARITY = 75
 RECALL = 0.995
-#: Words that a paragraph needs to be looked up.
+#: Least words of a piece.  The first and last of a text, and those after one word said over and over, can have
+#: fewer; they are not looked up.
 LEAST_WORDS = 5
-#: Words that a run of repeated paragraphs needs to be cut.
+#: Words that a run of repeated pieces needs to be cut.
 RUN_WORDS = 30
-LEADERS = 4
+#: Shingles from which a piece can be alike to another without being the same.
+LEAST_SHINGLES = 3
+#: Pieces of one band that are compared in full; more are first parted by their sketches.
+CROWD = 16
+#: An id ends in a sketch of so many four-bit MinHash values, and alike pieces agree in half of them at least.
+SKETCH = 8
+WHOLE = np.uint64(15)
 ENDS = np.zeros(256, bool)
 ENDS[list(b".!?")] = True
 
@@ -44,25 +53,56 @@ class Paragraphs:
     def __init__(self, column):
         self.raw, offsets = W.column_bytes(column)
         self.starts, self.ends, first = W.word_spans(self.raw, offsets)
-        lines = np.concatenate(([0], np.cumsum(self.raw == 10)))
-        new = np.zeros(len(self.starts) + 1, bool)
-        new[1:-1] = ENDS[self.raw[self.ends[:-1] - 1]] | (lines[self.starts[1:]] > lines[self.ends[:-1]])
-        new[first] = True
-        self.first = np.flatnonzero(new)
-        if not len(self.starts):
-            self.first = np.zeros(1, np.int64)
+        hashes = W.span_hashes(self.raw, self.starts, self.ends)
+        self.first = self._borders(hashes, first)
         self.of_text = np.searchsorted(self.first, first)
         self.n_words = np.diff(self.first)
         self.offsets = offsets
-        hashes = W.span_hashes(self.raw, self.starts, self.ends)
         self.shingles, self.begin = W.shingles(hashes, self.first)
 
+    def _borders(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Words that begin a piece: the first of a text, and those that outrank all fewer than five words away.
+
+        A word's rank is a hash of it and the word before; the first word of a sentence or line outranks others.
+        """
+        if not len(hashes):
+            return np.zeros(1, np.int64)
+        lines = np.concatenate(([0], np.cumsum(self.raw == 10)))
+        rank = np.zeros(len(hashes), np.uint64)
+        rank[1:] = W.mix(hashes[:-1] * W.BASE + hashes[1:]) >> np.uint64(1)
+        natural = ENDS[self.raw[self.ends[:-1] - 1]] | (lines[self.starts[1:]] > lines[self.ends[:-1]])
+        rank[1:][natural] |= np.uint64(1 << 63)
+        opens = first[:-1][np.diff(first) > 0]
+        rank[opens] = 0
+        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        new = np.ones(len(hashes) + 1, bool)
+        for away in range(1, LEAST_WORDS):
+            same = text[away:] == text[:-away]
+            new[away:-1] &= ~same | (rank[away:] > rank[:-away])
+            new[:-1 - away] &= ~same | (rank[:-away] >= rank[away:])
+        new[opens] = True
+        # One word over and over has no place that outranks others; any pieces of five are the same there.
+        change = np.flatnonzero(np.concatenate(([True], (rank[1:] != rank[:-1]) | (text[1:] != text[:-1]))))
+        since = np.arange(len(rank)) - np.repeat(change, np.diff(np.append(change, len(rank))))
+        new[:-1] |= (since > 0) & (since % LEAST_WORDS == 0)
+        return np.flatnonzero(new)
+
+    def least(self, salt: int) -> np.ndarray:
+        """Each piece's smallest shingle hash in the order that ``salt`` gives."""
+        if not len(self.shingles):
+            return self.shingles
+        return W.mix(np.minimum.reduceat(W.mix(self.shingles ^ np.uint64(salt * 104729 + 1)), self.begin[:-1]))
+
     def ids(self) -> np.ndarray:
-        """A hash of each paragraph's shingles in order."""
+        """A hash of each piece's shingles in order; its low half is the sketch."""
         if not len(self.shingles):
             return np.zeros(0, np.uint64)
         place = np.arange(len(self.shingles)) - np.repeat(self.begin[:-1], np.diff(self.begin))
-        return W.mix(np.add.reduceat(W.mix(self.shingles + place.astype(np.uint64) * W.BASE), self.begin[:-1]))
+        ids = W.mix(np.add.reduceat(W.mix(self.shingles + place.astype(np.uint64) * W.BASE), self.begin[:-1]))
+        ids &= ~np.uint64(0xFFFFFFFF)
+        for at in range(SKETCH):
+            ids |= (self.least(100 + at) & np.uint64(15)) << np.uint64(4 * at)
+        return ids
 
     def texts(self) -> np.ndarray:
         """The text that each paragraph is in."""
@@ -70,34 +110,63 @@ class Paragraphs:
 
 
 def _deal_bands(bands: int, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Every piece under its own id, and each different one of some length under its bands."""
     found = Paragraphs(batch.column("text"))
     long = found.n_words >= LEAST_WORDS
-    ids, owner = found.ids()[long], batch.column("doc_id").to_numpy()[found.texts()[long]]
-    keys = []
+    ids, owner = found.ids(), batch.column("doc_id").to_numpy()[found.texts()]
+    whole = np.flatnonzero(long)
+    at, dealt = spread(ids[whole], owner[whole], 1)
+    at, keys = [whole[at]], [W.mix(dealt) | WHOLE]
+    _, different = np.unique(ids, return_index=True)
+    different = different[(long & (np.diff(found.begin) >= LEAST_SHINGLES))[different]]
     for band in range(bands):
-        salted = W.mix(found.shingles ^ np.uint64(band * 104729 + 1))
-        least = np.minimum.reduceat(salted, found.begin[:-1])[long] if len(salted) else salted
-        keys.append(W.mix(least) << np.uint64(4) | np.uint64(band))
-    keys = np.concatenate(keys)
-    at, dealt = spread(keys, np.tile(owner, bands), LEADERS)
-    dealt = dealt & ~np.uint64(15) | keys[at] & np.uint64(15)
-    return deal({"key": dealt, "paragraph": np.tile(ids, bands)[at], "doc_id": np.tile(owner, bands)[at]},
-                dealt, buckets)
+        at.append(different)
+        keys.append(found.least(band)[different] & ~WHOLE | np.uint64(band))
+    at, keys = np.concatenate(at), np.concatenate(keys)
+    return deal({"key": keys, "paragraph": ids[at], "doc_id": owner[at]}, keys, buckets)
+
+
+def _close(key: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Pairs of places with equal keys whose sketches agree in half of their values or more.
+
+    Places with the same key and sketch are paired with the first of them only.  A
+    crowded key is parted by each sketch value in turn: a pair that agrees in half
+    of them is still together after as many steps.
+    """
+    by, first, place = ranks(W.mix(key ^ W.mix(sketch)), np.arange(len(key)))
+    pairs = [np.stack((by[place > 0], by[first[place > 0]]))]
+    values = np.stack([sketch >> np.uint64(4 * i) & np.uint64(15) for i in range(SKETCH)])
+    single = by[place == 0]
+    groups = [(key[single], single, 0, 0)]
+    while groups:
+        key, at, start, steps = groups.pop()
+        by, first, place = ranks(key, at)
+        size = np.bincount(first, minlength=len(by))[first] if len(by) else first
+        compared = (size <= CROWD) | (steps == SKETCH // 2)
+        for back in range(1, int(size[compared].max(initial=0))):
+            later = np.flatnonzero(compared & (place >= back))
+            a, b = at[by[later]], at[by[later - back]]
+            close = (values[:, a] == values[:, b]).sum(0) >= SKETCH // 2
+            pairs.append(np.stack((a[close], b[close])))
+        crowded = by[~compared]
+        for i in range(start, SKETCH) if len(crowded) else ():
+            parted = W.mix(key[crowded] ^ W.mix(values[i, at[crowded]] + np.uint64(16 * i + 1)))
+            groups.append((parted, at[crowded], i + 1, steps + 1))
+    return np.concatenate(pairs, 1)
 
 
 def _met(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Places of paragraphs that other documents repeat, and pairs of paragraphs that may be alike."""
+    """Places of pieces that other documents repeat, and pairs of pieces that may be alike."""
     key, ids, owner = columns["key"].view(np.uint64), columns["paragraph"], columns["doc_id"]
-    order, first, place = ranks(W.mix(key ^ ids.view(np.uint64)), owner)
-    whole = np.flatnonzero((place > 0) & (owner[order] > owner[order[first]]) & (key[order] & np.uint64(15) == 0))
-    member, leader = [order[whole]], [order[first[whole]]]
-    single = order[place == 0]
-    by, first, place = ranks(key[single], W.mix(ids[single].view(np.uint64)))
-    for at in range(LEADERS):
-        later = np.flatnonzero(place > at)
-        member.append(single[by[later]])
-        leader.append(single[by[first[later] + at]])
-    member, leader = np.concatenate(member), np.concatenate(leader)
+    whole = np.flatnonzero(key & WHOLE == WHOLE)
+    order, first, place = ranks(key[whole] ^ W.mix(ids[whole].view(np.uint64)), owner[whole])
+    order = whole[order]
+    later = np.flatnonzero((place > 0) & (owner[order] > owner[order[first]]))
+    banded = np.flatnonzero(key & WHOLE != WHOLE)
+    by, _, again = ranks(key[banded] ^ W.mix(ids[banded].view(np.uint64)), owner[banded])
+    single = banded[by[again == 0]]
+    a, b = _close(key[single], ids[single].view(np.uint64) & np.uint64(0xFFFFFFFF))
+    member, leader = np.concatenate((order[later], single[a])), np.concatenate((order[first[later]], single[b]))
     return pa.record_batch({"doc_id": pa.array(owner[member]), "paragraph": pa.array(ids[member]),
                             "other_doc": pa.array(owner[leader]), "other": pa.array(ids[leader])})
 
@@ -164,7 +233,7 @@ def _runs(batch: pa.RecordBatch) -> list[list[tuple[int, int, int]]]:
     for text, gone in enumerate(batch.column("paragraphs").to_pylist()):
         a, b = found.of_text[text], found.of_text[text + 1]
         hit = np.isin(ids[a:b], np.array(gone or [], np.int64))
-        # Paragraphs too short to be looked up do not end a run.
+        # Pieces too short to be looked up do not end a run.
         stays = np.concatenate(([True], ~hit & (found.n_words[a:b] >= LEAST_WORDS), [True]))
         edges = np.flatnonzero(stays)
         spans = []

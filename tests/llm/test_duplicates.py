@@ -7,12 +7,15 @@ import random
 import re
 import sys
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 import texts as T
 
 from quarry.llm import passages, repeated_bytes, similarity_join
+from quarry.llm import words as W
 from quarry.llm.components import components
 
 
@@ -138,6 +141,42 @@ def test_shared_passages_stay_in_the_first_document_only(spark, scratch):
     assert all(passage[len(passage) // 2:] not in after[i] for i in (2, 3))
 
 
+def test_passages_of_any_form_are_found(spark, scratch):
+    rng = random.Random(21)
+    forms = [" ".join(T.words(rng, 60)), "\n".join(" ".join(T.words(rng, 3)) for _ in range(20)),
+             " ".join(f"{w}." for w in T.words(rng, 60)), " ".join(["again"] * 60), T.sentences(rng, 7)]
+    rows = []
+    for i, passage in enumerate(forms):
+        rows += [(10 * i + k, f"{' '.join(T.words(rng, 41 + k))} {passage} {' '.join(T.words(rng, 37 - k))}") for k in range(4)]
+    rows += [(1000 + i, " ".join(T.words(rng, 90))) for i in range(10)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4),
+                                       f"{scratch}/a").collect()
+    assert {r.doc_id for r in found} == {10 * i + k for i in range(len(forms)) for k in (1, 2, 3)}
+
+
+def test_edited_pieces_meet_in_a_crowd_that_shares_a_phrase():
+    rng = random.Random(22)
+    phrase, texts = T.words(rng, 6), []
+    for _ in range(300):
+        own = T.words(rng, 24)
+        texts += [" ".join([*phrase, *own]), " ".join([*phrase, *own[:-1], "edited"])]
+    # One piece for each text, so that only the comparison is tested.
+    hashes = [W.text_shingles(pa.array([text])) for text in texts]
+    sketch = np.zeros(len(texts), np.uint64)
+    for at in range(passages.SKETCH):
+        least = np.array([W.mix(W.mix(h ^ np.uint64(at * 7919 + 5)).min(keepdims=True))[0] for h, _ in hashes])
+        sketch |= (least & np.uint64(15)) << np.uint64(4 * at)
+    pairs = passages._close(np.ones(len(texts), np.uint64), sketch)
+    near = {(min(a, b), max(a, b)) for a, b in pairs.T.tolist()}
+    agree = [sum((int(sketch[a]) >> 4 * i & 15) == (int(sketch[a + 1]) >> 4 * i & 15) for i in range(passages.SKETCH))
+             for a in range(0, len(texts), 2)]
+    firsts = {s: int(np.flatnonzero(sketch == s)[0]) for s in sketch}
+    wanted = {tuple(sorted((firsts[sketch[a]], firsts[sketch[a + 1]])))
+              for a, n in zip(range(0, len(texts), 2), agree) if n >= passages.SKETCH // 2 and sketch[a] != sketch[a + 1]}
+    assert len(wanted) > 20 and wanted <= near
+    assert sum(n >= passages.SKETCH // 2 for n in agree) > 0.97 * len(agree)
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(6)
     links = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)] + [(i, i + 1) for i in range(500, 560)]
