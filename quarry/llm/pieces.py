@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame
 from quarry.llm.batches import Memo, map_texts
 
 SPACE = "▁"
-#: One document in so many is also encoded by the sentencepiece library and compared.
-CHECK_EVERY = 16
 
 
 def ship(docs: DataFrame, path: str) -> str:
@@ -127,16 +125,17 @@ def codec(name: str) -> PieceCodec:
     return PieceCodec(SparkFiles.get(name))
 
 
-def _encoder(name: str, check_every: int):
+def _encoder(name: str):
     pieces = codec(name)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = [text or "" for text in batch.column("text").to_pylist()]
-        ids = [pieces.encode(text) for text in texts]
-        agrees: list[bool | None] = [None] * len(texts)
-        if check_every:
-            told = pieces.library.encode(texts[::check_every], add_bos=True, add_eos=True, num_threads=1)
-            agrees[::check_every] = [mine.tolist() == theirs for mine, theirs in zip(ids[::check_every], told)]
+        ids, agrees = [], []
+        for text in texts:
+            mine = pieces.encode(text)
+            told = np.array(pieces.library.encode(text, add_bos=True, add_eos=True), "<u4")
+            agrees.append(np.array_equal(mine, told))
+            ids.append(told)
         return pa.record_batch({
             "doc_id": batch.column("doc_id"),
             "ids": pa.array([x.view("<i4") for x in ids], pa.list_(pa.int32())),
@@ -146,17 +145,18 @@ def _encoder(name: str, check_every: int):
     return step
 
 
-def encode_decode(docs: DataFrame, model: str, check_every: int = CHECK_EVERY) -> DataFrame:
+def encode_decode(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, ids, decoded, agrees) of every row of ``docs`` (doc_id, text).
 
     ``model`` is a SentencePiece file of the BPE type.  A null text counts as
     empty and has the begin and end ids only; repeated ids keep their rows; other
-    columns are ignored.  ``agrees`` compares one text in ``check_every`` of each
-    Arrow batch with the library's own encoding and is null for the others.
+    columns are ignored.  Every text is also encoded by the sentencepiece library:
+    ``agrees`` says whether both gave the same ids, and where they did not, the
+    library's are returned.
     """
     return map_texts(docs.select("doc_id", "text"), None,
                      "doc_id long, ids array<int>, decoded string, agrees boolean",
-                     prepare=partial(_encoder, ship(docs, model), check_every))
+                     prepare=partial(_encoder, ship(docs, model)))
 
 
 def _digest(batches):

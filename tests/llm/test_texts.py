@@ -115,4 +115,4 @@ def test_texts_without_letters_have_no_language(spark):
 def test_pipeline_runs_every_stage(spark, data_root, size):
     out = corpus_pipeline.run(spark, f"{data_root}/{size}")
     assert 0 < out.count() <= table(spark, f"{data_root}/{size}", "documents").count()
-    assert out.where("agrees = false").count() == 0
+    assert out.where("not agrees or agrees is null").count() == 0

@@ -36,7 +36,7 @@ def test_pieces_equal_the_library(docs):
     for r in pieces.encode_decode(docs, _file("piece_bpe_32k.model")).collect():
         want = library.encode(texts[r.doc_id], add_bos=True, add_eos=True)
         assert (r.ids, r.decoded) == (want, library.decode(want)), repr(texts[r.doc_id][:80])
-        assert r.agrees is not False
+        assert r.agrees
 
 
 def _best_count(text, scores, unknown, longest):
