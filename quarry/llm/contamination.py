@@ -28,6 +28,7 @@ CONTAINMENT = 0.75
 MISS = 1e-9
 #: Shingles of the items that one pass over the documents looks for; larger benchmarks take several passes.
 SHINGLES_PER_PASS = 2_000_000
+WIDTH = 5
 SCHEMA = "item_id long, doc_id long, n_shared long, n_shingles long"
 
 
@@ -41,15 +42,18 @@ def signature(shingles: np.ndarray, containment: float = CONTAINMENT, miss: floa
 
 
 def _item_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = W.distinct_sets(*W.text_shingles(batch.column("text")))
+    sets = W.distinct_sets(*W.text_shingles(batch.column("text"), WIDTH))
+    _, _, first = W.word_spans(*W.column_bytes(batch.column("text")))
     return pa.record_batch({"item_id": batch.column("item_id"), "n": pa.array([len(x) for x in sets], pa.int64()),
+                            "width": pa.array(np.minimum(np.diff(first), WIDTH)),
                             "shingles": pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))})
 
 
 class ItemIndex:
     """Signatures and full shingle sets of one pass's items."""
 
-    def __init__(self, item_ids: list[int], sets: list[np.ndarray], containment: float):
+    def __init__(self, item_ids: list[int], widths: list[int], sets: list[np.ndarray], containment: float):
+        self.widths = sorted(set(widths))
         self.item_ids, self.containment = np.array(item_ids), containment
         self.sizes = np.array([len(x) for x in sets])
         signatures = [signature(x, containment) for x in sets]
@@ -72,11 +76,15 @@ class ItemIndex:
         return np.repeat(np.arange(len(shingles)), count), owner[at]
 
     def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, begin = W.text_shingles(batch.column("text"))
         likely = np.zeros(1 << 20, bool)
         likely[self.all & np.uint64(len(likely) - 1)] = True
-        maybe = np.flatnonzero(likely[hashes & np.uint64(len(likely) - 1)])
-        doc, hashes = np.searchsorted(begin, maybe, "right") - 1, hashes[maybe]
+        docs, found = [], []
+        for width in self.widths:
+            hashes, begin = W.text_shingles(batch.column("text"), width)
+            maybe = np.flatnonzero(likely[hashes & np.uint64(len(likely) - 1)])
+            docs.append(np.searchsorted(begin, maybe, "right") - 1)
+            found.append(hashes[maybe])
+        doc, hashes = np.concatenate(docs), np.concatenate(found)
         order = np.lexsort((hashes, doc))
         doc, hashes = doc[order], hashes[order]
         new = np.ones(len(doc), bool)
@@ -104,14 +112,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CON
     """(item_id, doc_id, n_shared, n_shingles) where a document has the given share of an item's shingles.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Shingles are runs
-    of five lower-cased words; a shorter item is one shingle and is found only as a
-    document of the same words.  Items without words, and null texts, match nothing;
+    of five lower-cased words; a shorter item is one shingle of its own length, so an
+    item of one word is in every document that has the word.  Items without words, and null texts, match nothing;
     repeated rows give one pair for each.  Items are searched in blocks of bounded
     size, so a benchmark of any size is searched whole.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], SCHEMA)
-    block: tuple[list, list] = ([], [])
+    block: tuple[list, list, list] = ([], [], [])
     held = 0
 
     def searched() -> DataFrame:
@@ -119,17 +127,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CON
         return map_texts(docs.select("doc_id", "text"), None, SCHEMA, prepare=partial(_searching, index))
 
     items = map_texts(benchmark.where("item_id is not null and text is not null").select("item_id", "text"),
-                      _item_sets, "item_id long, n long, shingles array<long>").where("n > 0")
+                      _item_sets, "item_id long, n long, width long, shingles array<long>").where("n > 0")
     for row in items.toLocalIterator():
         if held and held + row["n"] > shingles_per_pass:
-            found, block, held = found.unionByName(searched()), ([], []), 0
+            found, block, held = found.unionByName(searched()), ([], [], []), 0
         block[0].append(row["item_id"])
-        block[1].append(np.array(row["shingles"], np.int64).view(np.uint64))
+        block[1].append(row["width"])
+        block[2].append(np.array(row["shingles"], np.int64).view(np.uint64))
         held += row["n"]
     return found.unionByName(searched()) if held else found
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item was found."""
+    """The rows of ``docs`` in which no benchmark item was found; rows without doc_id always stay."""
     return docs.join(contaminated(docs, benchmark, containment).select("doc_id").distinct(), "doc_id", "left_anti") \
                .select(docs.columns)

@@ -19,23 +19,31 @@ from quarry.llm import contamination, language, quality_rules, toxicity
 from quarry.llm.corpus import language_predictions, table, toxicity_scores
 
 
-def _shingles(text):
-    found = [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
-    return {tuple(found[i:i + 5]) for i in range(len(found) - 4)} or ({tuple(found)} if found else set())
+def _words(text):
+    return [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+
+
+def _shingles(text, width=5):
+    found = _words(text)
+    return {tuple(found[i:i + width]) for i in range(len(found) - width + 1)} if width else set()
 
 
 def test_contaminated_pairs_match_brute_force(spark):
     rng = random.Random(8)
-    items = [(i, " ".join(T.words(rng, n))) for i, n in enumerate((3, 6, 12, 40, 90, 300))] + [(90, None), (91, "")]
+    items = [(i, " ".join(T.words(rng, n))) for i, n in enumerate((3, 6, 2, 12, 40, 90, 300))] + [(90, None), (91, "")]
     docs = [(1, None, 0, "en"), (2, "", 0, "en"), (3, items[0][1], 0, "en")]
-    for at, (_, text) in enumerate(items[:6]):
+    for at, (_, text) in enumerate(items[:7]):
         whole = text.split()
         for share in (1.0, 0.9, 0.7, 0.4):
             part = whole[:max(1, int(len(whole) * share))]
             docs.append((len(docs) + 1, " ".join([*T.words(rng, 200), *part, *T.words(rng, 200)]).upper(), 0, "en"))
     docs = [(i, text.replace("É", "é") if text else text, *rest) for i, text, *rest in docs]
-    want = {(i, d) for i, item in items for d, text, *_ in docs
-            if _shingles(item) and len(_shingles(item) & _shingles(text)) >= 0.75 * len(_shingles(item))}
+    docs.append((500, f"The answer: {items[0][1]} of course", 0, "en"))
+    width = {i: min(5, len(_words(item))) for i, item in items}
+    asked = {i: _shingles(item, width[i]) for i, item in items}
+    want = {(i, d) for i in asked for d, text, *_ in docs
+            if asked[i] and len(asked[i] & _shingles(text, width[i])) >= 0.75 * len(asked[i])}
+    assert (0, 500) in want
     frame, bench = spark.createDataFrame(docs, T.SCHEMA), spark.createDataFrame(items, "item_id long, text string")
     for limit in (100, 10_000):  # several passes over the documents, and one
         found = contamination.contaminated(frame, bench, shingles_per_pass=limit).collect()
