@@ -159,11 +159,11 @@ def _met(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Places of pieces that other documents repeat, and pairs of pieces that may be alike."""
     key, ids, owner = columns["key"].view(np.uint64), columns["paragraph"], columns["doc_id"]
     whole = np.flatnonzero(key & WHOLE == WHOLE)
-    order, first, place = ranks(key[whole] ^ W.mix(ids[whole].view(np.uint64)), owner[whole])
+    order, first, place = ranks(W.mix(key[whole] + ids[whole].view(np.uint64)), owner[whole])
     order = whole[order]
     later = np.flatnonzero((place > 0) & (owner[order] > owner[order[first]]))
     banded = np.flatnonzero(key & WHOLE != WHOLE)
-    by, _, again = ranks(key[banded] ^ W.mix(ids[banded].view(np.uint64)), owner[banded])
+    by, _, again = ranks(W.mix(key[banded] + ids[banded].view(np.uint64)), owner[banded])
     single = banded[by[again == 0]]
     a, b = _close(key[single], ids[single].view(np.uint64) & np.uint64(0xFFFFFFFF))
     member, leader = np.concatenate((order[later], single[a])), np.concatenate((order[first[later]], single[b]))
