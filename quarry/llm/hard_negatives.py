@@ -155,7 +155,9 @@ class Search:
 
     def prune(self, tree: SplitTree, sample: tuple) -> None:
         """Raise the least score to what the sample already offers ``k`` times, and mark the leaves in reach."""
-        query, _, score = self.best(*sample)
+        step = max(1, SCORE_CELLS // max(1, len(sample[1])))
+        found = [self.best(*sample, slice(at, at + step)) for at in range(0, max(1, len(self.least)), step)]
+        query, _, score = (np.concatenate(part) for part in zip(*found))
         full = np.bincount(query, minlength=len(self.least)) == self.k
         kth = np.full(len(self.least), np.iinfo(np.int64).max)
         np.minimum.at(kth, query, score)

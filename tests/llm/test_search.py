@@ -9,8 +9,10 @@ import os
 import random
 import re
 import sys
+import tracemalloc
 
 sys.path.insert(0, os.path.dirname(__file__))
+import numpy as np
 import texts as T
 
 from quarry.llm import exact_copies, hard_negatives, ranked_search
@@ -136,3 +138,21 @@ def test_far_subtrees_are_not_read():
     used = np.unique(tree.leaves(rows))
     assert set(tree.leaves(rows[near >= near.max() * 0.9])) <= set(np.flatnonzero(alive))
     assert alive[used].sum() < len(used) / 2
+
+
+def test_many_queries_are_pruned_in_bounded_memory():
+    rng = np.random.default_rng(3)
+    n, rows = 12_000, 4_096
+    sample = rng.integers(-200, 200, (rows, 8)).astype(float), np.arange(rows), rng.integers(0, 10, rows)
+    anchors = {"anchor_id": np.arange(n), "label": rng.integers(0, 10, n),
+               "vector": rng.integers(-200, 200, (n, 8)).astype(float)}
+    search = hard_negatives.Search(anchors, np.full(n, np.iinfo(np.int64).min + 1), np.full(n, np.iinfo(np.int64).max),
+                                   same=True, k=5)
+    some = search.best(*sample, slice(11_990, n))
+    tracemalloc.start()
+    search.prune(hard_negatives.SplitTree(sample[0]), sample)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+    fifth = [sorted(some[2][some[0] == q])[0] for q in range(11_990, n)]
+    assert search.least[11_990:].tolist() == fifth
