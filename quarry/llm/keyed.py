@@ -47,17 +47,29 @@ def spread(key: np.ndarray, order: np.ndarray, few: int) -> tuple[np.ndarray, np
     return np.concatenate((by[held], by[crowded])), np.concatenate((key[by[held]], own[crowded]))
 
 
-def deal(columns: dict[str, np.ndarray], by: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that a slice has entries for, with the entries' columns as lists."""
+def deal(columns: dict[str, np.ndarray], by: np.ndarray, buckets: int,
+         runs: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] | None = None) -> pa.RecordBatch:
+    """One row for each bucket that a slice has entries for, with the entries' columns as lists.
+
+    ``runs`` has columns of several values an entry: the values, and where an entry's begin and how many they are.
+    """
     bucket = ((by >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     begins = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(bucket) else order
-    cuts = pa.array(np.append(begins, len(bucket)), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(cuts, pa.array(_signed(values[order]))) for name, values in columns.items()}
+    cuts = np.append(begins, len(bucket))
+    lists = {name: _lists(cuts, values[order]) for name, values in columns.items()}
+    for name, (values, begin, size) in (runs or {}).items():
+        begin, size = begin[order], size[order]
+        ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+        lists[name] = _lists(ends[cuts], values[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])])
     return pa.record_batch({"bucket": pa.array(bucket[begins], pa.int32()), **lists})
 
 
+def _lists(cuts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(_signed(values)))
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64) if values.dtype == np.uint64 else values
 

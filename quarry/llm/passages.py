@@ -4,8 +4,8 @@ Copied passages often stand amid other text, so texts are cut into pieces of fiv
 words or more at places that depend on the words around them only: ends of
 sentences and lines where there are any, other words elsewhere.  The smallest
 hashes of a piece's word shingles are its bands; pieces that share one are compared
-by exact Jaccard similarity, alike ones form components, and each component stays
-in the document with the least id.  Only runs of such pieces of some length are
+by Jaccard similarity where they meet, alike ones form components, and each component
+stays in the document with the least id.  Only runs of such pieces of some length are
 cut, so short stock phrases stay.
 """
 
@@ -33,10 +33,8 @@ LEAST_WORDS = 5
 RUN_WORDS = 30
 #: Shingles from which a piece can be alike to another without being the same.
 LEAST_SHINGLES = 3
-#: Pieces of one band that are compared in full; more are first parted by their sketches.
-CROWD = 16
-#: An id ends in a sketch of so many four-bit MinHash values, and alike pieces agree in half of them at least.
-SKETCH = 8
+#: Pairs of pieces that one step compares.
+PAIRS_PER_STEP = 1 << 18
 WHOLE = np.uint64(15)
 ENDS = np.zeros(256, bool)
 ENDS[list(b".!?")] = True
@@ -94,15 +92,11 @@ class Paragraphs:
         return W.mix(np.minimum.reduceat(W.mix(self.shingles ^ np.uint64(salt * 104729 + 1)), self.begin[:-1]))
 
     def ids(self) -> np.ndarray:
-        """A hash of each piece's shingles in order; its low half is the sketch."""
+        """A hash of each piece's shingles in order."""
         if not len(self.shingles):
             return np.zeros(0, np.uint64)
         place = np.arange(len(self.shingles)) - np.repeat(self.begin[:-1], np.diff(self.begin))
-        ids = W.mix(np.add.reduceat(W.mix(self.shingles + place.astype(np.uint64) * W.BASE), self.begin[:-1]))
-        ids &= ~np.uint64(0xFFFFFFFF)
-        for at in range(SKETCH):
-            ids |= (self.least(100 + at) & np.uint64(15)) << np.uint64(4 * at)
-        return ids
+        return W.mix(np.add.reduceat(W.mix(self.shingles + place.astype(np.uint64) * W.BASE), self.begin[:-1]))
 
     def texts(self) -> np.ndarray:
         """The text that each paragraph is in."""
@@ -110,7 +104,7 @@ class Paragraphs:
 
 
 def _deal_bands(bands: int, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Every piece under its own id, and each different one of some length under its bands."""
+    """Every piece under its own id, and each different one of some length under its bands, with its shingles."""
     found = Paragraphs(batch.column("text"))
     long = found.n_words >= LEAST_WORDS
     ids, owner = found.ids(), batch.column("doc_id").to_numpy()[found.texts()]
@@ -119,44 +113,102 @@ def _deal_bands(bands: int, buckets: int, batch: pa.RecordBatch) -> pa.RecordBat
     at, keys = [whole[at]], [W.mix(dealt) | WHOLE]
     _, different = np.unique(ids, return_index=True)
     different = different[(long & (np.diff(found.begin) >= LEAST_SHINGLES))[different]]
+    n_whole = len(keys[0])
     for band in range(bands):
         at.append(different)
         keys.append(found.least(band)[different] & ~WHOLE | np.uint64(band))
     at, keys = np.concatenate(at), np.concatenate(keys)
-    return deal({"key": keys, "paragraph": ids[at], "doc_id": owner[at]}, keys, buckets)
-
-
-def _close(key: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """Pairs of places with equal keys whose sketches agree in half of their values or more.
-
-    Places with the same key and sketch are paired with the first of them only.  A
-    crowded key is parted by each sketch value in turn: a pair that agrees in half
-    of them is still together after as many steps.
+    size = np.diff(found.begin)[at].astype(np.int32)
+    size[:n_whole] = 0
+    codes = (found.shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return deal({"key": keys, "paragraph": ids[at], "doc_id": owner[at], "size": size}, keys, buckets,
+                {"codes": (codes, found.begin[at], size)})
+
+
+def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after the groups of each a and b have become one; a label is the group's least place."""
+    while (label[a] != label[b]).any():
+        x, y = label[a], label[b]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def _alike(key: np.ndarray, size: np.ndarray, codes: np.ndarray, similarity: int) -> np.ndarray:
+    """Links (2 x n places) that join all places with the same key and alike sets, directly or through others.
+
+    ``codes`` has the 32-bit shingle hashes of each place in turn, ``size`` of them.  Two sets of given
+    sizes can only be alike if they share one of their first few codes in any common order.
+    With the rarest of a key's codes first, sets that have no more than a frequent phrase in common do
+    not meet.  A set meets those of each other size apart, since few codes suffice for one pair of sizes.
     """
-    by, first, place = ranks(W.mix(key ^ W.mix(sketch)), np.arange(len(key)))
-    pairs = [np.stack((by[place > 0], by[first[place > 0]]))]
-    values = np.stack([sketch >> np.uint64(4 * i) & np.uint64(15) for i in range(SKETCH)])
-    single = by[place == 0]
-    groups = [(key[single], single, 0, 0)]
-    while groups:
-        key, at, start, steps = groups.pop()
-        by, first, place = ranks(key, at)
-        size = np.bincount(first, minlength=len(by))[first] if len(by) else first
-        compared = (size <= CROWD) | (steps == SKETCH // 2)
-        for back in range(1, int(size[compared].max(initial=0))):
-            later = np.flatnonzero(compared & (place >= back))
-            a, b = at[by[later]], at[by[later - back]]
-            close = (values[:, a] == values[:, b]).sum(0) >= SKETCH // 2
-            pairs.append(np.stack((a[close], b[close])))
-        crowded = by[~compared]
-        for i in range(start, SKETCH) if len(crowded) else ():
-            parted = W.mix(key[crowded] ^ W.mix(values[i, at[crowded]] + np.uint64(16 * i + 1)))
-            groups.append((parted, at[crowded], i + 1, steps + 1))
-    return np.concatenate(pairs, 1)
-
-
-def _met(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Places of pieces that other documents repeat, and pairs of pieces that may be alike."""
+    held = np.unique(np.repeat(np.arange(len(key), dtype=np.uint64), size) << np.uint64(32) | codes.view(np.uint32))
+    place = (held >> np.uint64(32)).astype(np.int64)
+    size = np.bincount(place, minlength=len(key))
+    begin = np.cumsum(size) - size
+    token = W.mix(key[place] ^ W.mix(held & np.uint64(0xFFFFFFFF)))
+    _, which, times = np.unique(token, return_inverse=True, return_counts=True)
+    order = np.lexsort((token, times[which], place))
+    token, shared = token[order], times[which][order] > 1
+    rank = np.arange(len(place)) - begin[place]
+    label, links = np.arange(len(key)), [np.zeros((2, 0), np.int64)]
+
+    def compare(a, b):
+        nonlocal label
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+        pair = np.repeat(np.arange(len(a)), size[a])
+        mine = held[np.repeat(begin[a] - np.cumsum(size[a]) + size[a], size[a]) + np.arange(len(pair))]
+        wanted = b[pair].astype(np.uint64) << np.uint64(32) | mine & np.uint64(0xFFFFFFFF)
+        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+        both = np.bincount(pair[found], minlength=len(a))
+        close = 100 * both >= similarity * (size[a] + size[b] - both)
+        links.append(np.stack((a[close], b[close])))
+        label = _join(label, a[close], b[close])
+
+    def first_codes(more, larger):
+        """(token and size of the smaller set, place) where a set can meet others that differ by ``more`` codes."""
+        small = size - more if larger else size
+        need = -(-similarity * (2 * small + more) // (100 + similarity))
+        at = np.flatnonzero(shared & (rank <= (size - need)[place]) & (need <= small)[place])
+        return W.mix(token[at] + small[place[at]].astype(np.uint64)), place[at]
+
+    for more in range(int(size.max(initial=0)) * (100 - similarity) // 100 + 1):
+        mine, a = first_codes(more, False)
+        theirs, b = first_codes(more, True) if more else (mine, a)
+        by = np.argsort(theirs, kind="stable")
+        theirs, b = theirs[by], b[by]
+        low, high = np.searchsorted(theirs, mine), np.searchsorted(theirs, mine, "right")
+        met = high > low
+        mine, a, low, high = mine[met], a[met], low[met], high[met]
+        if not len(a):
+            continue
+        # One set of each meeting is compared with all others first; most large meetings are joined by that.
+        compare(a, b[low])
+        _, first = np.unique(mine, return_index=True)
+        for some in _steps(high[first] - low[first]):
+            compare(a[first][some[0]], b[low[first][some[0]] + some[1]])
+        # What is left are meetings with sets of several groups.
+        changes = np.concatenate(([0], np.cumsum(label[b[1:]] != label[b[:-1]])))
+        split = (changes[high - 1] > changes[low]) | (label[a] != label[b[low]])
+        a, low, high = a[split], low[split], high[split]
+        for some in _steps(high - low):
+            compare(a[some[0]], b[low[some[0]] + some[1]])
+    return np.concatenate(links, 1)
+
+
+def _steps(count: np.ndarray):
+    """(i, j) for every j < count[i], in steps of bounded size."""
+    ends = np.cumsum(count)
+    for start in range(0, int(ends[-1]) if len(ends) else 0, PAIRS_PER_STEP):
+        at = np.arange(start, min(start + PAIRS_PER_STEP, int(ends[-1])))
+        i = np.searchsorted(ends, at, "right")
+        yield i, at - (ends - count)[i]
+
+
+def _met(similarity: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Places of pieces that other documents repeat, and links between alike pieces."""
     key, ids, owner = columns["key"].view(np.uint64), columns["paragraph"], columns["doc_id"]
     whole = np.flatnonzero(key & WHOLE == WHOLE)
     order, first, place = ranks(W.mix(key[whole] + ids[whole].view(np.uint64)), owner[whole])
@@ -165,27 +217,17 @@ def _met(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     banded = np.flatnonzero(key & WHOLE != WHOLE)
     by, _, again = ranks(W.mix(key[banded] + ids[banded].view(np.uint64)), owner[banded])
     single = banded[by[again == 0]]
-    a, b = _close(key[single], ids[single].view(np.uint64) & np.uint64(0xFFFFFFFF))
-    member, leader = np.concatenate((order[later], single[a])), np.concatenate((order[first[later]], single[b]))
+    _, which, times = np.unique(key[single], return_inverse=True, return_counts=True)
+    single = np.sort(single[times[which] > 1])
+    chosen = np.zeros(len(key), bool)
+    chosen[single] = True
+    a, b = single[_alike(key[single], columns["size"][single], columns["codes"][np.repeat(chosen, columns["size"])],
+                         similarity)]
+    member, leader = np.concatenate((order[later], a)), np.concatenate((order[first[later]], b))
     return pa.record_batch({"doc_id": pa.array(owner[member]), "paragraph": pa.array(ids[member]),
                             "other_doc": pa.array(owner[leader]), "other": pa.array(ids[leader])})
 
 
-def _shingles_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = Paragraphs(batch.column("text"))
-    ids, texts = found.ids().view(np.int64), found.texts()
-    wanted = batch.column("paragraphs")
-    cuts = wanted.offsets.to_numpy() - wanted.offsets[0].as_py()
-    pairs = np.stack((np.repeat(np.arange(len(wanted)), np.diff(cuts)), wanted.flatten().to_numpy()), 1)
-    asked = {tuple(x) for x in pairs.tolist()}
-    chosen = {}
-    for at in np.flatnonzero(np.isin(ids, pairs[:, 1])).tolist():
-        if (int(texts[at]), int(ids[at])) in asked:
-            chosen[int(ids[at])] = np.unique(found.shingles[found.begin[at]:found.begin[at + 1]]).view(np.int64)
-    return pa.record_batch({"paragraph": pa.array(list(chosen), pa.int64()),
-                            "shingles": pa.array(list(chosen.values()), pa.list_(pa.int64()))})
-
-
 def _with_paragraphs(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Rows of ``docs`` that have places (doc_id, paragraph), with these as a list."""
     return docs.join(places.groupBy("doc_id").agg(F.collect_set("paragraph").alias("paragraphs")), "doc_id")
@@ -199,24 +241,12 @@ def repeated_paragraphs(docs: DataFrame, path: str, similarity: int = SIMILARITY
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     dealt = map_texts(docs, partial(_deal_bands, band_count(similarity), bucket_count(spark)),
-                      "bucket int, key array<long>, paragraph array<long>, doc_id array<long>")
-    meet(dealt, _met, "doc_id long, paragraph long, other_doc long, other long").write.parquet(f"{path}/met")
+                      "bucket int, key array<long>, paragraph array<long>, doc_id array<long>, size array<int>, "
+                      "codes array<int>")
+    meet(dealt, partial(_met, similarity), "doc_id long, paragraph long, other_doc long, other long") \
+        .write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")
-    pairs = (met.where("paragraph <> other").groupBy(F.least("paragraph", "other").alias("a"),
-                                                     F.greatest("paragraph", "other").alias("b")).agg(
-        F.min(F.when(F.col("paragraph") < F.col("other"), F.col("doc_id")).otherwise(F.col("other_doc"))).alias("in_a"),
-        F.min(F.when(F.col("paragraph") < F.col("other"), F.col("other_doc")).otherwise(F.col("doc_id"))).alias("in_b")))
-    asked = pairs.select(F.explode(F.array(F.struct(F.col("in_a").alias("doc_id"), F.col("a").alias("paragraph")),
-                                           F.struct(F.col("in_b").alias("doc_id"), F.col("b").alias("paragraph"))))
-                         .alias("place")).groupBy("place.paragraph").agg(F.min("place.doc_id").alias("doc_id"))
-    map_texts(_with_paragraphs(docs, asked), _shingles_of, "paragraph long, shingles array<long>") \
-        .write.parquet(f"{path}/shingles")
-    known = spark.read.parquet(f"{path}/shingles").dropDuplicates(["paragraph"])
-    links = (pairs.select("a", "b").join(known.select(F.col("paragraph").alias("a"), F.col("shingles").alias("x")), "a")
-             .join(known.select(F.col("paragraph").alias("b"), F.col("shingles").alias("y")), "b")
-             .withColumn("shared", F.size(F.array_intersect("x", "y")))
-             .where(100 * F.col("shared") >= similarity * (F.size("x") + F.size("y") - F.col("shared"))))
-    groups = components(links.select("a", "b"))
+    groups = components(met.select(F.col("paragraph").alias("a"), F.col("other").alias("b")))
     places = (met.select("doc_id", "paragraph").unionByName(
                   met.select(F.col("other_doc").alias("doc_id"), F.col("other").alias("paragraph"))).distinct()
               .join(groups.withColumnRenamed("node", "paragraph"), "paragraph", "left")

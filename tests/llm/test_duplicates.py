@@ -154,6 +154,12 @@ def test_passages_of_any_form_are_found(spark, scratch):
     assert {r.doc_id for r in found} == {10 * i + k for i in range(len(forms)) for k in (1, 2, 3)}
 
 
+def _linked(sets, key):
+    size = np.array([len(x) for x in sets], np.int32)
+    codes = np.concatenate([np.array(sorted(x), np.uint32).view(np.int32) for x in sets])
+    return [tuple(link) for link in passages._alike(np.array(key, np.uint64), size, codes, passages.SIMILARITY).T.tolist()]
+
+
 def test_edited_pieces_meet_in_a_crowd_that_shares_a_phrase():
     rng = random.Random(22)
     phrase, texts = T.words(rng, 6), []
@@ -161,20 +167,24 @@ def test_edited_pieces_meet_in_a_crowd_that_shares_a_phrase():
         own = T.words(rng, 24)
         texts += [" ".join([*phrase, *own]), " ".join([*phrase, *own[:-1], "edited"])]
     # One piece for each text, so that only the comparison is tested.
-    hashes = [W.text_shingles(pa.array([text])) for text in texts]
-    sketch = np.zeros(len(texts), np.uint64)
-    for at in range(passages.SKETCH):
-        least = np.array([W.mix(W.mix(h ^ np.uint64(at * 7919 + 5)).min(keepdims=True))[0] for h, _ in hashes])
-        sketch |= (least & np.uint64(15)) << np.uint64(4 * at)
-    pairs = passages._close(np.ones(len(texts), np.uint64), sketch)
-    near = {(min(a, b), max(a, b)) for a, b in pairs.T.tolist()}
-    agree = [sum((int(sketch[a]) >> 4 * i & 15) == (int(sketch[a + 1]) >> 4 * i & 15) for i in range(passages.SKETCH))
-             for a in range(0, len(texts), 2)]
-    firsts = {s: int(np.flatnonzero(sketch == s)[0]) for s in sketch}
-    wanted = {tuple(sorted((firsts[sketch[a]], firsts[sketch[a + 1]])))
-              for a, n in zip(range(0, len(texts), 2), agree) if n >= passages.SKETCH // 2 and sketch[a] != sketch[a + 1]}
-    assert len(wanted) > 20 and wanted <= near
-    assert sum(n >= passages.SKETCH // 2 for n in agree) > 0.97 * len(agree)
+    sets = [set((W.text_shingles(pa.array([text]))[0] >> np.uint64(32)).tolist()) for text in texts]
+    near = {(min(a, b), max(a, b)) for a, b in _linked(sets, [1] * len(sets))}
+    assert near == {(a, a + 1) for a in range(0, len(texts), 2)}
+
+
+def test_links_of_alike_pieces_grow_with_the_pieces_and_join_all_of_them():
+    rng = random.Random(23)
+    for _ in range(20):
+        bases = [rng.sample(range(60), rng.randrange(3, 25)) for _ in range(8)]
+        sets = [{*rng.choice(bases), *rng.sample(range(100, 9000), rng.randrange(4))} for _ in range(150)]
+        key = [rng.randrange(3) for _ in sets]
+        alike = [(a, b) for a in range(len(sets)) for b in range(a) if key[a] == key[b] and
+                 100 * len(sets[a] & sets[b]) >= passages.SIMILARITY * len(sets[a] | sets[b])]
+        links = _linked(sets, key)
+        assert {(max(link), min(link)) for link in links} <= set(alike)
+        assert _least_reachable(range(len(sets)), links) == _least_reachable(range(len(sets)), alike)
+    family = [{*range(20), 1000 + i} for i in range(2000)]
+    assert len(_linked(family, [1] * len(family))) < 3 * len(family)
 
 
 def test_components_match_brute_force(spark):
