@@ -13,17 +13,26 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.words import mix
 
 #: Buckets for each shuffle partition; a bucket is what one step holds in memory.
 BUCKETS_PER_PARTITION = 4
+#: Text bytes behind one bucket, so that buckets do not grow with the input.
+BYTES_PER_BUCKET = 1 << 22
 
 
 def bucket_count(spark: SparkSession) -> int:
     return BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def buckets_for(docs: DataFrame) -> int:
+    """Buckets for the entries of ``docs``: more of them for more text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(bucket_count(docs.sparkSession), -(-size // BYTES_PER_BUCKET))
+
+
 def ranks(key: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Indices sorted by key and ``order``; for each, where its key begins and its place there."""
     by = np.lexsort((order, key))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.llm import words as W
 from quarry.llm.batches import map_texts
 from quarry.llm.components import components
-from quarry.llm.keyed import bucket_count, deal, meet, ranks, spread
+from quarry.llm.keyed import buckets_for, deal, meet, ranks, spread
 
 SIMILARITY = 75
 RECALL = 0.995
@@ -240,7 +240,7 @@ def repeated_paragraphs(docs: DataFrame, path: str, similarity: int = SIMILARITY
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    dealt = map_texts(docs, partial(_deal_bands, band_count(similarity), bucket_count(spark)),
+    dealt = map_texts(docs, partial(_deal_bands, band_count(similarity), buckets_for(docs)),
                       "bucket int, key array<long>, paragraph array<long>, doc_id array<long>, size array<int>, "
                       "codes array<int>")
     meet(dealt, partial(_met, similarity), "doc_id long, paragraph long, other_doc long, other long") \

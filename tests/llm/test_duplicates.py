@@ -14,7 +14,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 import texts as T
 
-from quarry.llm import passages, repeated_bytes, similarity_join
+from quarry.llm import keyed, passages, repeated_bytes, similarity_join
 from quarry.llm import words as W
 from quarry.llm.components import components
 
@@ -187,6 +187,13 @@ def test_links_of_alike_pieces_grow_with_the_pieces_and_join_all_of_them():
     assert len(_linked(family, [1] * len(family))) < 3 * len(family)
 
 
+def test_more_text_is_dealt_to_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 100)
+    docs = spark.createDataFrame([(i, "é" * 500) for i in range(40)] + [(None, None)], "doc_id long, text string")
+    assert keyed.buckets_for(docs) == 400
+    assert keyed.buckets_for(docs.limit(0)) == keyed.bucket_count(spark)
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(6)
     links = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)] + [(i, i + 1) for i in range(500, 560)]
