@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from quarry.operators.pairs import all_pairs, shared_item_pairs
+from quarry.operators.pairs import all_pairs, described_pairs, shared_item_pairs
 from quarry.operators.sketches import approx_reach, approx_similar_pairs
 
 
@@ -33,6 +33,25 @@ def test_shared_item_pairs_with_a_hot_item(spark, block):
     assert got == dict(_brute_pairs(members))
 
 
+@pytest.mark.parametrize("every", [False, True])
+def test_described_pairs_by_brute_force_without_a_shuffle_of_pairs(spark, every):
+    rng = random.Random(2)
+    members = {(f"p{rng.randint(0, 40):02d}", f"t{rng.randint(0, 60)}") for _ in range(200)}
+    members |= {(f"p{k:02d}", "hot") for k in range(0, 41, 2)}
+    held = {}
+    for s, i in members:
+        held.setdefault(s, set()).add(i)
+    held["without items"] = set()
+    df = spark.createDataFrame(sorted(members), "s string, i string")
+    sets = spark.createDataFrame([(s, len(items)) for s, items in held.items()], "s string, n int")
+    pairs = described_pairs(df, sets, "s", "i", every, block_size=4)
+    assert "hashpartitioning" not in pairs._jdf.queryExecution().executedPlan().toString()
+    got = [((r.a.s, r.b.s), (r.shared, r.a.n, r.b.n)) for r in pairs.collect()]
+    expected = {(a, b): (len(held[a] & held[b]), len(held[a]), len(held[b]))
+                for a, b in itertools.combinations(sorted(held), 2) if every or held[a] & held[b]}
+    assert len(got) == len(expected) and dict(got) == expected
+
+
 def test_all_pairs_is_the_full_square(spark):
     ids = spark.createDataFrame([(f"x{i}",) for i in range(23)], "id string")
     got = [(r["row_id"], r["col_id"]) for r in all_pairs(ids, "id", block_size=4).collect()]
