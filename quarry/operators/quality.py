@@ -3,7 +3,7 @@
 A rule is (table, column, check[, parent table, parent column]).  run_checks
 computes all rules of a table in as few passes as possible: one aggregate for
 every not-null rule of the table, one grouped count per unique rule and one
-anti join per relationship rule, then unions the single-row results.
+anti join of the counted values per relationship rule, then unions the results.
 """
 
 from __future__ import annotations
@@ -61,6 +61,12 @@ def orphan_rows(child: DataFrame, col: str, parent: DataFrame, field: str) -> Da
             .join(keys, F.col(col) == F.col("_parent_key"), "left_anti"))
 
 
+def orphan_count(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """How many ``orphan_rows`` there are; rows are counted by value first, so only values are shuffled."""
+    values = child.groupBy(col).agg(F.count("*").alias("_rows"))
+    return orphan_rows(values, col, parent, field).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
+
+
 def _result(table: str, column: str, check: str, failures) -> DataFrame:
     return failures.select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
@@ -68,6 +74,14 @@ def _result(table: str, column: str, check: str, failures) -> DataFrame:
         (F.col("failures") == 0).alias("passed"))
 
 
+def _null_results(table: str, columns: list[str], df: DataFrame) -> DataFrame:
+    """The results of all not-null rules of a table, from one aggregate."""
+    return df.agg(F.array(*[F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("failures"))
+                            for c in columns]).alias("r")).select(F.inline("r")).select(
+        F.lit(table).alias("table_name"), "column_name", F.lit("not_null").alias("check_name"),
+        F.col("failures").cast("bigint").alias("failures"), (F.col("failures") == 0).alias("passed"))
+
+
 def run_checks(tables: dict[str, DataFrame], rules: list[tuple]) -> DataFrame:
     """Evaluate ``rules`` over ``tables``: one row per rule with its failure count."""
     parts = []
@@ -75,22 +89,16 @@ def run_checks(tables: dict[str, DataFrame], rules: list[tuple]) -> DataFrame:
     for rule in rules:
         if rule[2] == "not_null":
             not_null.setdefault(rule[0], []).append(rule[1])
-    # All not-null rules of a table share one scan and one aggregate.
-    null_counts = {}
-    for table, cols in not_null.items():
-        null_counts[table] = tables[table].agg(*[
-            F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    for table, columns in not_null.items():
+        parts.append(_null_results(table, columns, tables[table]))
     for rule in rules:
         table, column, check = rule[0], rule[1], rule[2]
         if check == "not_null":
-            i = not_null[table].index(column)
-            failures = null_counts[table].select(F.col(f"n{i}").alias("failures"))
-        elif check == "unique":
+            continue
+        if check == "unique":
             failures = duplicate_values(tables[table], column).agg(F.count(F.lit(1)).alias("failures"))
         elif check == "relationships":
-            parent, field = rule[3], rule[4]
-            failures = orphan_rows(tables[table], column, tables[parent], field) \
-                .agg(F.count(F.lit(1)).alias("failures"))
+            failures = orphan_count(tables[table], column, tables[rule[3]], rule[4])
         else:
             raise ValueError(f"unknown check {check!r}")
         parts.append(_result(table, column, check, failures))

@@ -71,3 +71,14 @@ def test_electricity_marts_written_only_when_checks_pass(spark, data_root, scrat
     electricity.electricity_marts_build(spark, d, scratch, warn_only=True)
     assert read_table(spark, os.path.join(scratch, "marts"), "borough_yoy").count() == \
         electricity.borough_yoy(spark, d).count()
+
+
+def test_checks_read_a_table_once_for_nulls_and_shuffle_counted_values(spark):
+    child = spark.createDataFrame([(1, "a"), (9, None), (9, "b"), (None, None)], "k int, v string")
+    parent = spark.createDataFrame([(1,), (2,)], "k int")
+    nulls = quality.run_checks({"child": child}, [("child", "k", "not_null"), ("child", "v", "not_null")])
+    assert nulls._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert {r.column_name: r.failures for r in nulls.collect()} == {"k": 1, "v": 2}
+    orphans = quality.run_checks({"child": child, "parent": parent}, [("child", "k", "relationships", "parent", "k")])
+    assert orphans.first().failures == 2
+    assert "Aggregate [k" in orphans._jdf.queryExecution().optimizedPlan().toString()
