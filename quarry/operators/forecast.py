@@ -21,8 +21,9 @@ BASE_FEATURES = ["lag_1_kwh", "lag_12_kwh", "rolling_mean_3_kwh", "avg_billing_d
 CATEGORIES = ["borough", "dominant_rate_class"]
 KEYS = ["development_name", "borough", "revenue_month"]
 REGISTRY = ["linear_regression", "ridge", "random_forest", "gradient_boosting", "deep_boosting"]
-# Rows in a partition of the tree learners' training set.
-ROWS_PER_PARTITION = 200_000
+# Partitions of the tree learners' training set: one for each LEAST_ROWS rows up to SPREAD, then
+# no more until each has MOST_ROWS.
+LEAST_ROWS, SPREAD, MOST_ROWS = 10_000, 48, 200_000
 # Largest category vocabulary accepted for one-hot encoding (it is collected).
 MAX_LEVELS = 10_000
 
@@ -228,10 +229,11 @@ def settled_rows(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Training rows in partitions and an order that depend on the rows alone.
 
     Tree learners draw samples by partition and position, so the same rows give the same
-    trees on any cluster.  A partition holds about ROWS_PER_PARTITION rows, since every
-    level and boosting round is a job of its own.
+    trees on any cluster.  Partitions are few, since every level and boosting round is a job of
+    its own, but enough for the cores of a cluster to share the rows.
     """
-    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
+    rows = train.count()
+    parts = max(1, min(-(-rows // LEAST_ROWS), SPREAD), -(-rows // MOST_ROWS))
     return train.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +51,13 @@ def fit_and_score(rows: DataFrame, name: str):
     return model, _predictions(model, test)
 
 
+def fit_and_score_all(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple]:
+    """Each model and its predictions, fitted side by side: the short jobs of one fit leave most cores idle."""
+    fits = [inheritable_thread_target(rows.sparkSession)(partial(fit_and_score, rows, name)) for name in names]
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(lambda fit: fit(), fits)))
+
+
 def lag_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout metrics of three naive predictors, ranked like the model leaderboard."""
     rows = ops.holdout_split(ops.forecast_features(electricity.development_panel(spark, data_dir), True))
@@ -75,9 +85,8 @@ def forecast_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_features(spark, data_dir)
-    parts = []
-    for name in ("gradient_boosting", "deep_boosting"):
-        parts.append(fit_and_score(rows, name)[1].select(F.lit(name).alias("model_name"), *PRED_COLUMNS))
+    parts = [pred.select(F.lit(name).alias("model_name"), *PRED_COLUMNS) for name, (_, pred) in
+             fit_and_score_all(rows, ["gradient_boosting", "deep_boosting"]).items()]
     return parts[0].unionByName(parts[1])
 
 
@@ -93,10 +102,9 @@ def electricity_forecast_train(spark: SparkSession, data_dir: str, out_root: str
     """Fit the five-model suite, publish the leaderboard and winner's predictions, save the winner.
 
     The development panel is written as a mart and everything is fitted on what is read back from
-    it.  Predictions of each model are checkpointed as they are produced, so the
-    leaderboard and the published winner read the same numbers.  The winner is saved with its
-    category levels, since a feature vector means nothing without them.  Rerunning refits
-    and rewrites every output.
+    it.  Predictions of each model are checkpointed, so the leaderboard and the published winner
+    read the same numbers.  The winner is saved with its category levels,
+    since a feature vector means nothing without them.  Rerunning refits and rewrites every output.
     """
     root = output_root(spark, data_dir, out_root)
     write_full_refresh(electricity.development_panel(spark, data_dir), root, "development_panel")
@@ -104,8 +112,7 @@ def electricity_forecast_train(spark: SparkSession, data_dir: str, out_root: str
     levels = ops.all_category_levels(panel)
     rows = cut_lineage(ops.holdout_split(ops.forecast_features(panel, levels=levels)))
     models, preds = {}, []
-    for name in ops.REGISTRY:
-        model, pred = fit_and_score(rows, name)
+    for name, (model, pred) in fit_and_score_all(rows, ops.REGISTRY).items():
         models[name] = model
         preds.append(cut_lineage(pred.select(F.lit(name).alias("model_name"), *PRED_COLUMNS)))
     all_preds = preds[0]

@@ -107,3 +107,9 @@ def test_least_squares_keep_their_digits_far_from_zero(spark):
     y = 3 * x[:, 0] - 2 * x[:, 1] + 5
     rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "features array<double>, label double")
     assert ops.LinearForecast.fit(rows).coefficients == pytest.approx([3, -2], rel=1e-6)
+
+
+def test_training_rows_spread_over_tasks(spark):
+    rows = spark.range(25_000)
+    assert ops.settled_rows(rows, ["id"]).rdd.getNumPartitions() == 3
+    assert ops.settled_rows(rows.limit(10), ["id"]).rdd.getNumPartitions() == 1
