@@ -3,7 +3,7 @@
 Least squares (plain and ridge) is solved from the Gram matrix of
 [1, features, label]: every task reduces its rows to one small matrix, Spark
 sums those partial matrices, and only the (p+2)^2 totals reach the driver,
-whatever the number of rows.  Tree ensembles are MLlib estimators.
+whatever the number of rows.  Tree ensembles are those of ``trees``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.electricity import development_panel
+from quarry.operators.trees import Trees, boosted, forest
 
 BASE_FEATURES = ["lag_1_kwh", "lag_12_kwh", "rolling_mean_3_kwh", "avg_billing_days"]
 CATEGORIES = ["borough", "dominant_rate_class"]
@@ -238,50 +239,39 @@ def settled_rows(train: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class TreeForecast:
-    """An MLlib tree-ensemble regressor over the array<double> feature column."""
+    """A fitted tree ensemble over the array<double> feature column."""
 
     kind = "tree"
 
-    def __init__(self, model):
-        self.model = model
-
-    @staticmethod
-    def estimator(name: str, seed: int = 42):
-        from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-        common = dict(featuresCol="fvec", labelCol="label", predictionCol="prediction", seed=seed)
-        if name == "random_forest":
-            return RandomForestRegressor(numTrees=300, maxDepth=12, featureSubsetStrategy="all",
-                                         bootstrap=True, maxMemoryInMB=1024, **common)
-        if name == "gradient_boosting":
-            return GBTRegressor(maxIter=300, maxDepth=3, stepSize=0.05, lossType="squared", **common)
-        if name == "deep_boosting":
-            return GBTRegressor(maxIter=400, maxDepth=5, stepSize=0.05, lossType="squared", **common)
-        raise ValueError(name)
-
-    @staticmethod
-    def _vectors(df: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import array_to_vector
-        return df.withColumn("fvec", array_to_vector("features"))
+    def __init__(self, trees: Trees):
+        self.trees = trees
 
     @classmethod
     def fit(cls, name: str, train: DataFrame, seed: int = 42) -> "TreeForecast":
-        data = cls._vectors(settled_rows(train, KEYS)).cache()
+        rows = settled_rows(train, KEYS).select("features", "label").cache()
         try:
-            return cls(cls.estimator(name, seed).fit(data))
+            if name == "random_forest":
+                return cls(forest(rows, trees=300, depth=12, seed=seed))
+            if name == "gradient_boosting":
+                return cls(boosted(rows, rounds=300, depth=3, rate=0.05))
+            if name == "deep_boosting":
+                return cls(boosted(rows, rounds=400, depth=5, rate=0.05))
+            raise ValueError(name)
         finally:
-            data.unpersist()
+            rows.unpersist()
 
     def predict(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(self._vectors(df)).drop("fvec")
+        """Add ``prediction``; a model fitted on no rows predicts none."""
+        if not self.trees.edges:
+            return df.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
+        return df.withColumn("prediction", self.trees.score())
 
     def save(self, spark, path: str) -> None:
-        self.model.write().overwrite().save(path)
+        self.trees.save(spark, path)
 
     @classmethod
-    def load(cls, spark, path: str, name: str) -> "TreeForecast":
-        from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-        loader = RandomForestRegressionModel if name == "random_forest" else GBTRegressionModel
-        return cls(loader.load(path))
+    def load(cls, spark, path: str) -> "TreeForecast":
+        return cls(Trees.load(spark, path))
 
 
 def fit_model(name: str, train: DataFrame):
@@ -295,7 +285,7 @@ def fit_model(name: str, train: DataFrame):
 def load_model(spark, path: str, name: str):
     if name in ("linear_regression", "ridge"):
         return LinearForecast.load(spark, path)
-    return TreeForecast.load(spark, path, name)
+    return TreeForecast.load(spark, path)
 
 
 def feature_ablation(split: DataFrame, groups: dict[str, list[int]]) -> DataFrame:

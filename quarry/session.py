@@ -64,7 +64,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 # Layout version of the tables, models and stream checkpoints this package keeps
 # under the shared folder; a change of job plans bumps it so that old state is
 # never resumed by incompatible code.
-LAYOUT_VERSION = "quarry-v2"
+LAYOUT_VERSION = "quarry-v3"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
