@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.forecast import settled_rows
+from quarry.operators.trees import Trees, boosted
 
 META_SIGNALS = ["rsi_14", "sma_20", "momentum_10", "macd"]
 TEST_SHARE = 0.2
@@ -31,31 +32,25 @@ def with_random_split(df: DataFrame, keys: Sequence[str], test_share: float = TE
     return hashed.withColumn("is_test", F.coalesce(F.col("_h") <= cut, F.lit(False))).drop("_h")
 
 
-def _vectors(df: DataFrame, signals: Sequence[str]) -> DataFrame:
-    from pyspark.ml.functions import array_to_vector
-    return df.withColumn("fvec", array_to_vector(F.array(*[F.col(c).cast("double") for c in signals])))
+def _signals(signals: Sequence[str]) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in signals])
 
 
-def train_classifier(labelled: DataFrame, signals: Sequence[str] = META_SIGNALS, seed: int = SEED):
+def train_classifier(labelled: DataFrame, signals: Sequence[str] = META_SIGNALS) -> Trees:
     """Boosted binary classifier: 100 trees of depth 3, learning rate 0.1, log loss."""
-    from pyspark.ml.classification import GBTClassifier
-    est = GBTClassifier(featuresCol="fvec", labelCol="target", maxIter=100, maxDepth=3, stepSize=0.1,
-                        lossType="logistic", seed=seed)
-    rows = settled_rows(labelled.withColumn("target", F.col("target").cast("double")), ["symbol", "bar_ts"])
-    data = _vectors(rows, signals).cache()
+    rows = settled_rows(labelled, ["symbol", "bar_ts"]).select(
+        _signals(signals).alias("features"), F.col("target").cast("double").alias("label")).cache()
     try:
-        return est.fit(data)
+        return boosted(rows, rounds=100, depth=3, rate=0.1, logistic=True)
     finally:
-        data.unpersist()
+        rows.unpersist()
 
 
-def score(df: DataFrame, model, signals: Sequence[str] = META_SIGNALS) -> DataFrame:
+def score(df: DataFrame, model: Trees, signals: Sequence[str] = META_SIGNALS) -> DataFrame:
     """P(up next bar) and the resulting +1/-1 position; missing signals are scored as 0."""
-    from pyspark.ml.functions import vector_to_array
     filled = df.fillna(0.0, subset=list(signals))
-    scored = model.transform(_vectors(filled, signals))
-    prob = F.get(vector_to_array("probability"), 1)
-    return scored.select(*df.columns, prob.alias("predicted_prob")).withColumn(
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-model.score(_signals(signals))))
+    return filled.select(*df.columns, prob.alias("predicted_prob")).withColumn(
         "predicted_position", F.when(F.col("predicted_prob") > 0.5, 1).otherwise(-1).cast("int"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import market as market_ops
 from quarry.operators import meta as ops
+from quarry.operators.trees import Trees
 from quarry.plans import market
 from quarry.session import cut_lineage, work_path
 from quarry.sources import input_version, read_table, write_full_refresh
@@ -30,14 +31,13 @@ def labelled_split(feats: DataFrame) -> DataFrame:
 def fitted_classifier(spark: SparkSession, data_dir: str, feats: DataFrame, out_root: str | None = None,
                       refit: bool = False):
     """The classifier saved for these bars; fitted and saved when there is none yet, or with ``refit``."""
-    from pyspark.ml.classification import GBTClassificationModel
     root = output_root(spark, data_dir, out_root)
     if refit or current_version(spark, root, "classifier") is None:
         model = ops.train_classifier(labelled_split(feats).where(~F.col("is_test")))
-        model.write().overwrite().save(f"{root}/model")
+        model.save(spark, f"{root}/model")
         write_full_refresh(spark.createDataFrame([(f"{root}/model",)], "path string"), root, "classifier")
         return model
-    return GBTClassificationModel.load(read_table(spark, root, "classifier").first().path)
+    return Trees.load(spark, read_table(spark, root, "classifier").first().path)
 
 
 def meta_signal_backtest(spark: SparkSession, data_dir: str, out_root: str | None = None,
