@@ -27,6 +27,8 @@ NO_CUT = 255
 LEAST_WEIGHT = 1e-3
 # Boosted trees after which the scores kept with the rows are brought up to date.
 FRESH_TREES = 10
+# Tasks of a round, and the rows after which there are more; a short task costs more to start than to run.
+ROUND_TASKS, ROUND_ROWS = 8, 300_000
 # Rows of a forest's node that one task may hold to grow the branch below it.
 BRANCH_ROWS = 200_000
 # Tasks that grow branches, and the sampled rows after which there are more of them.
@@ -192,12 +194,14 @@ def boosted(rows: DataFrame, rounds: int, depth: int, rate: float, logistic: boo
     inner = 2 ** depth - 1
     if not edges:
         return Trees([], np.zeros((0, inner), np.int16), np.zeros((0, inner), np.uint8), np.zeros((0, inner + 1)))
-    base = 0.0 if logistic else rows.agg(F.avg("label")).first()[0]
+    count, mean = rows.agg(F.count("*"), F.avg("label")).first()
+    base = 0.0 if logistic else mean
 
     def opened(row) -> tuple[np.ndarray, np.ndarray, float]:
         return *unpacked(row.codes, row.labels), base
 
-    kept = packed(rows, edges).rdd.map(opened).persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(ROUND_TASKS, -(-count // ROUND_ROWS))
+    kept = packed(rows, edges).rdd.map(opened).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
     current: RDD = kept
     grown, fresh = [], []
     try:
