@@ -57,23 +57,14 @@ def _window_runs(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return low, high, hashes[places[cuts[:-1]]], W.span_hashes(raw, low, high + LENGTH, lower=False)
 
 
-def _halves(ids: np.ndarray) -> dict[str, np.ndarray]:
-    """Ids as two columns: the high halves are mostly equal, so they take no room when compressed."""
-    return {"id_low": ids.astype(np.uint32).view(np.int32), "id_high": (ids >> 32).astype(np.int32)}
-
-
-def _whole(columns: dict[str, np.ndarray]) -> np.ndarray:
-    return columns["id_high"].astype(np.int64) << 32 | columns["id_low"].view(np.uint32).astype(np.int64)
-
-
 def _deal_runs(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     raw, offsets = W.column_bytes(batch.column("text"))
     low, _, samples, runs = _window_runs(raw, offsets)
     owner = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, low, "right") - 1]
     at, keys = spread(samples, owner, 2)
     # Half of the sample's hash only finds runs to compare; that of the run decides, so it goes on whole.
-    return deal({"sample": samples[at].astype(np.uint32).view(np.int32), "run": runs[at], **_halves(owner[at])},
-                keys, buckets)
+    return deal({"sample": samples[at].astype(np.uint32).view(np.int32), "run": runs[at]}, keys, buckets,
+                owner=owner[at])
 
 
 def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray) -> pa.RecordBatch:
@@ -88,7 +79,7 @@ def _lists(doc: np.ndarray, columns: dict[str, np.ndarray], **more: np.ndarray)
 
 def _settled_and_open(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Runs of each document that an earlier one has whole, and runs whose sample stands in other runs too."""
-    owner, samples, runs = _whole(columns), columns["sample"], columns["run"].view(np.uint64)
+    owner, samples, runs = columns["owner"], columns["sample"], columns["run"].view(np.uint64)
     order, first, _ = ranks(runs, owner)
     settled = np.zeros(len(owner), bool)
     settled[order] = owner[order] > owner[order[first]]
@@ -121,12 +112,9 @@ def _deal_windows(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     size = (high - low + 1)[run]
     size[len(differ):] *= -1
     count = _byte_count(size)
-    places = np.repeat(low[run] - np.cumsum(count) + count, count) + np.arange(count.sum())
     ids, rows = (batch.column(x).fill_null(0).to_numpy()[text[run]] for x in ("doc_id", "row"))
-    dealt = deal({**_halves(ids), "row": rows, "at": (low[run] - offsets[text[run]]).astype(np.int32),
-                  "size": size.astype(np.int32)}, by, buckets)
-    own_bytes = deal({"bytes": raw[places].view(np.int8)}, np.repeat(by, count), buckets)
-    return dealt.append_column("bytes", own_bytes.column("bytes"))
+    return deal({"row": rows}, by, buckets, {"bytes": (raw.view(np.int8), low[run], count)},
+                {"at": low[run] - offsets[text[run]], "size": size}, ids)
 
 
 def _byte_count(size: np.ndarray) -> np.ndarray:
@@ -148,13 +136,13 @@ def _window_hashes(raw: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _repeated(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Runs of bytes to remove, for each document."""
-    ids, size = _whole(columns), columns["size"].astype(np.int64)
+    ids, size = columns["owner"], columns["size"]
     windows = np.maximum(size, 0)
     run = np.repeat(np.arange(len(size)), windows)
     place = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
     order, first, _ = ranks(_window_hashes(columns["bytes"].view(np.uint8), size), ids[run])
     gone, settled = order[ids[run[order]] > ids[run[order[first]]]], np.flatnonzero(size < 0)
-    at = np.concatenate((columns["at"][run[gone]] + place[gone], columns["at"][settled].astype(np.int64)))
+    at = np.concatenate((columns["at"][run[gone]] + place[gone], columns["at"][settled]))
     size = np.concatenate((np.ones(len(gone), np.int64), -size[settled]))
     run = np.concatenate((run[gone], settled))
     owner, row = ids[run], columns["row"][run].astype(np.int64)
@@ -201,14 +189,13 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text", F.hash("text").alias("row"))
     told = (meet(map_texts(rows.where(f"doc_id is not null and octet_length(text) >= {LENGTH}"),
                            partial(_deal_runs, buckets),
-                           "bucket int, sample array<int>, run array<long>, id_low array<int>, id_high array<int>"),
+                           "bucket int, sample array<int>, run array<long>, owner binary"),
                  _settled_and_open, "doc_id long, told array<long>")
             .groupBy("doc_id").agg(F.flatten(F.collect_list("told")).alias("told")))
     # Both joins read this one shuffle of the texts; outer joins, since a filter on either side would make it two.
     texts = rows.repartition("doc_id")
     runs = (meet(map_texts(texts.join(told, "doc_id", "left"), partial(_deal_windows, buckets),
-                           "bucket int, id_low array<int>, id_high array<int>, row array<int>, at array<int>, "
-                           "size array<int>, bytes array<tinyint>"),
+                           "bucket int, row array<int>, at binary, size binary, owner binary, bytes array<tinyint>"),
                  _repeated, "doc_id long, row long, begins array<int>, ends array<int>")
             .groupBy("doc_id").agg(F.collect_list(F.struct("row", "begins", "ends")).alias("runs")))
     own = F.filter("runs", lambda run: run["row"] == F.col("row"))

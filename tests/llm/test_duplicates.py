@@ -194,6 +194,33 @@ def test_more_text_is_dealt_to_more_buckets(spark, monkeypatch):
     assert keyed.buckets_for(docs.limit(0)) == keyed.bucket_count(spark)
 
 
+def _room(batch: pa.RecordBatch) -> int:
+    """Bytes of a batch's values when compressed as shuffles are."""
+    return sum(len(pa.compress(buffer, "lz4_raw", asbytes=True)) for column in batch.columns[1:]
+               for buffer in (column.flatten() if pa.types.is_list(column.type) else column).buffers()[1:] if buffer)
+
+
+def _words_of(ids):
+    words = np.random.default_rng(5).integers(0, 50_000, (len(ids), 150)).astype(str)
+    return pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "text": pa.array([" ".join(row) for row in words])})
+
+
+def test_runs_travel_with_little_more_than_their_hashes():
+    dealt = repeated_bytes._deal_runs(16, _words_of(range(10, 9010, 9)))
+    assert _room(dealt) < 14 * len(dealt.column("run").flatten())
+
+
+def test_dealt_entries_come_back_as_they_were():
+    rng = np.random.default_rng(3)
+    by, owner = rng.integers(0, 1 << 62, 500).astype(np.uint64), rng.integers(-9, 1 << 40, 500)
+    small = rng.integers(-300, 300, 500)
+    dealt = pa.Table.from_batches([keyed.deal({"by": by}, by, 7, small={"small": small}, owner=owner)] * 2)
+    got = zip(dealt.column("by").combine_chunks().flatten().to_pylist(),
+              keyed._from_planes(dealt.column("small"), False).tolist(),
+              keyed._from_planes(dealt.column("owner"), True).tolist())
+    assert sorted(got) == sorted(2 * list(zip(by.tolist(), small.tolist(), owner.tolist())))
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(6)
     links = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)] + [(i, i + 1) for i in range(500, 560)]
