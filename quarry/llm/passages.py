@@ -121,8 +121,9 @@ def _deal_bands(bands: int, buckets: int, batch: pa.RecordBatch) -> pa.RecordBat
     size = np.diff(found.begin)[at].astype(np.int32)
     size[:n_whole] = 0
     codes = (found.shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    return deal({"key": keys, "paragraph": ids[at], "doc_id": owner[at], "size": size}, keys, buckets,
-                {"codes": (codes, found.begin[at], size)})
+    # The bucket tells keys apart too, and pieces that meet are compared, so half of a key is enough.
+    return deal({"key": keys.astype(np.uint32).view(np.int32), "paragraph": ids[at]}, keys, buckets,
+                {"codes": (codes, found.begin[at], size)}, {"size": size}, owner[at])
 
 
 def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -209,7 +210,7 @@ def _steps(count: np.ndarray):
 
 def _met(similarity: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Places of pieces that other documents repeat, and links between alike pieces."""
-    key, ids, owner = columns["key"].view(np.uint64), columns["paragraph"], columns["doc_id"]
+    key, ids, owner = columns["key"].view(np.uint32).astype(np.uint64), columns["paragraph"], columns["owner"]
     whole = np.flatnonzero(key & WHOLE == WHOLE)
     order, first, place = ranks(W.mix(key[whole] + ids[whole].view(np.uint64)), owner[whole])
     order = whole[order]
@@ -241,8 +242,7 @@ def repeated_paragraphs(docs: DataFrame, path: str, similarity: int = SIMILARITY
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     dealt = map_texts(docs, partial(_deal_bands, band_count(similarity), buckets_for(docs)),
-                      "bucket int, key array<long>, paragraph array<long>, doc_id array<long>, size array<int>, "
-                      "codes array<int>")
+                      "bucket int, key array<int>, paragraph array<long>, size binary, owner binary, codes array<int>")
     meet(dealt, partial(_met, similarity), "doc_id long, paragraph long, other_doc long, other long") \
         .write.parquet(f"{path}/met")
     met = spark.read.parquet(f"{path}/met")

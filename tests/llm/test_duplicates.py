@@ -210,6 +210,12 @@ def test_runs_travel_with_little_more_than_their_hashes():
     assert _room(dealt) < 14 * len(dealt.column("run").flatten())
 
 
+def test_pieces_travel_with_little_more_than_their_hashes():
+    dealt = passages._deal_bands(4, 16, _words_of(range(10, 9010, 9)))
+    entries, codes = (len(dealt.column(name).flatten()) for name in ("paragraph", "codes"))
+    assert _room(dealt) < 15 * entries + 4 * codes
+
+
 def test_dealt_entries_come_back_as_they_were():
     rng = np.random.default_rng(3)
     by, owner = rng.integers(0, 1 << 62, 500).astype(np.uint64), rng.integers(-9, 1 << 40, 500)
