@@ -15,16 +15,23 @@ SLICE_BYTES = 1 << 21
 
 
 class Memo(dict):
-    """Results of ``compute`` by key; emptied when ``limit`` keys are held, so its memory is bounded."""
+    """Results of ``compute`` by key, for ``limit`` keys at most, so its memory is bounded.
+
+    When half of them are new, the older half goes; keys used since then stay.
+    """
 
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half, self.older = compute, limit // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
 
 

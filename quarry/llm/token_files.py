@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from functools import lru_cache, partial
 
 import numpy as np
@@ -17,18 +18,26 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quarry.llm.batches import Memo, map_texts
 from quarry.llm.pieces import LATIN, ship
 
 ORC_OPTIONS = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "1000",
                "orc.stripe.size": str(32 << 20), "compression": "zstd"}
+#: Distinct parts that a worker remembers; to encode one takes far longer than to look it up.
+KNOWN_PARTS = 800_000
 #: Unicode white space, as byte-level vocabularies split it.
 WHITE = r"\t-\r \x85\xa0  -     　"
 #: Parts that encode apart: byte-level pre-tokens take at most one leading space, never go from ink to white space,
 #: and never join letters with other ink.
 PARTS = re.compile(f" ?[{LATIN}]++(?![^\\W\\d_])| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
+LETTERS = re.compile(f" ?[{LATIN}]+")
+#: Byte-level vocabularies write a byte as itself where that is printable, else as a character from 256 on.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = {byte: chr(256 + place) for place, byte in enumerate(sorted({*range(256)} - PRINTED))}
+
 
 class ByteLevelEncoder:
     """Ids of a tokenizers file with byte-level pre-tokens; each distinct part is encoded once per worker."""
@@ -36,7 +45,23 @@ class ByteLevelEncoder:
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
-        self.memo = Memo(lambda part: np.array(self.library.encode(part, add_special_tokens=False).ids, "<u4").tobytes())
+        splits = self.library.pre_tokenizer
+        # A word of Latin letters is one pre-token, so the model can have it at once.
+        self.whole = (LETTERS.fullmatch if self.library.normalizer is None and isinstance(splits, ByteLevel)
+                      and not splits.add_prefix_space
+                      and not any(map(LETTERS.search, self._added())) else lambda part: None)
+        self.memo = Memo(self._ids, KNOWN_PARTS)
+
+    def _added(self) -> list[str]:
+        """Added tokens that may stand in plain text."""
+        return [token.content for token in self.library.get_added_tokens_decoder().values() if not token.special]
+
+    def _ids(self, part: str) -> bytes:
+        if self.whole(part):
+            ids = [token.id for token in self.library.model.tokenize(part.encode().decode("latin-1").translate(BYTES))]
+        else:
+            ids = self.library.encode(part, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.memo.__getitem__, PARTS.findall(text)))
@@ -98,9 +123,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def _checksums(batches):
     for batch in batches:
         ids = batch.column("ids")
+        raw, cuts = memoryview(ids.values.to_numpy().tobytes()), (ids.offsets.to_numpy().astype("int64") * 4).tolist()
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "start": batch.column("start"), "n_tokens": batch.column("n_tokens"),
-            "ids_crc32": pa.array([zlib.crc32(x.values.to_numpy().tobytes()) for x in ids], pa.int64())})
+            "ids_crc32": pa.array([zlib.crc32(raw[a:b]) for a, b in zip(cuts, cuts[1:])], pa.int64())})
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:

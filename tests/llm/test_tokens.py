@@ -15,6 +15,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 import texts as T
 
 from quarry.llm import pieces, token_counts, token_files
+from quarry.llm.batches import Memo
 
 ODD = ["  two  spaces ", "▁▁ border ▁x", "ﬁne ① ＡＢ", "​­", "naïve café", "áë", "🙂🙂 ok", "<s> </s> <unk>",
        "<|endoftext|>", "don't we'll I'M", "12345 6,7", "\r\n\r\n  x\ty ", "क्षत्रिय नमस्ते", "ab" * 3000, "0x1F_foo(bar);"]
@@ -84,3 +85,12 @@ def test_checksums_follow_the_ids(spark):
     rows = spark.createDataFrame([(1, 0, 2, [5, 2]), (2, 2, 1, [2])], "doc_id long, start long, n_tokens long, ids array<int>")
     assert [r.ids_crc32 for r in token_files.token_checksums(rows).orderBy("doc_id").collect()] == \
         [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ([5, 2], [2])]
+
+
+def test_frequent_keys_are_computed_once_among_many_rare_ones():
+    computed = []
+    memo = Memo(lambda key: computed.append(key) or str(key), limit=100)
+    for rare in range(1000):
+        assert memo["frequent"] == "frequent" and memo[rare] == str(rare)
+        assert len(memo) + len(memo.older) <= 100
+    assert computed.count("frequent") == 1
